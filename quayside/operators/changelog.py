@@ -45,17 +45,17 @@ def upsert(table: DataFrame, rows: DataFrame, key: str | list[str],
         rows = latest_by_key(rows, keys, order)
         rows = rows.drop(*[c for c in _keys(order) if c not in table.columns])
     rows = rows.select(*table.columns)
-    kept = table.join(rows.select(*keys), keys, "left_anti")
+    kept = table.join(rows.select(*keys), keys, "left_anti").select(*table.columns)
     return kept.unionByName(rows)
 
 
 def delete_keys(table: DataFrame, keys_df: DataFrame, key: str | list[str]) -> DataFrame:
     """``table`` without rows whose key is in ``keys_df``; unknown keys are fine."""
     keys = _keys(key)
-    return table.join(keys_df.select(*keys).distinct(), keys, "left_anti")
+    return table.join(keys_df.select(*keys).distinct(), keys, "left_anti").select(*table.columns)
 
 
 def semi_lookup(table: DataFrame, keys_df: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``table`` whose key is in ``keys_df`` (each at most once)."""
     keys = _keys(key)
-    return table.join(keys_df.select(*keys).distinct(), keys, "left_semi")
+    return table.join(keys_df.select(*keys).distinct(), keys, "left_semi").select(*table.columns)
