@@ -34,3 +34,12 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     if fits_broadcast(rows, broadcast_limit(fact)):
         dim = F.broadcast(dim)
     return fact.join(dim, key, how)
+
+
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of ``totals``, a global aggregate (exactly one row), to
+    every row of ``df``. The one-row side is broadcast."""
+    key = "__one"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(totals.withColumn(key, F.lit(1))), key)
+            .drop(key))
