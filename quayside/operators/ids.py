@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import shared_dir
+
 
 def dense_ids(keys: DataFrame, key: str, id_col: str = "id",
               partitions: int | None = None) -> DataFrame:
     """``key, id_col``: one row per distinct non-null key, ids 0..n-1 in key order."""
     spark = keys.sparkSession
+    shared_dir(spark)  # checkpoints go to the shared folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keys.select(key).filter(F.col(key).isNotNull()).distinct()
     ranged = (distinct.repartitionByRange(n, key)

@@ -42,14 +42,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their checkpoints, stream state and intermediate tables below
     it, so they survive the loss of an executor. On a cluster the setting
-    must already be set; raising here avoids silently falling back to a
-    machine-local folder.
+    must already be set: raising avoids silently falling back to a
+    machine-local folder. Only a single-machine ``local`` session without the
+    setting gets a fresh temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
+        import tempfile
+        value = tempfile.mkdtemp(prefix="quayside-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
