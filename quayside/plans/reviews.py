@@ -83,6 +83,20 @@ def busiest_business_name(spark: SparkSession, folder: str) -> str:
     return row["business_name"] if row else ""
 
 
+def enriched_reviews_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews enriched with the business and user versions current at their
+    arrival: the table rows as first versions, then the changelog messages of
+    the 'businesses' and 'users' topics."""
+    from pyspark.sql import functions as F
+
+    from quayside.operators import dimensions as D
+    messages = inputs.feed_messages(spark, folder)
+    biz = D.business_versions(inputs.businesses(spark, folder),
+                              messages.filter(F.col("topic") == "businesses"))
+    usr = D.user_versions(inputs.users(spark, folder), messages.filter(F.col("topic") == "users"))
+    return D.enrich_asof(inputs.reviews(spark, folder), biz, usr)
+
+
 def training_ratings(spark: SparkSession, folder: str, min_useful: int = 3,
                      after: str = "2007-01-01") -> DataFrame:
     return R.training_ratings(inputs.reviews(spark, folder), min_useful, after)
@@ -141,6 +155,45 @@ FROM (SELECT r.arrived_at, r.stars, b.business_name
 GROUP BY 1, 2
 """
 
+def _versions_sql(topic: str, key: str, cols: list[str], table: str) -> str:
+    spec = ", ".join(f'"{c}": "{t}"' for c, t in cols)
+    names = ", ".join(c for c, _ in cols)
+    return f"""(
+  SELECT {key}, -9223372036854775807 AS vt, -1 AS vo, true AS present, {names}
+  FROM (SELECT DISTINCT {key}, {names} FROM {table})
+  UNION ALL
+  SELECT decode(key) AS {key}, epoch_us(timestamp) AS vt, "offset" AS vo, value IS NOT NULL AS present,
+         {", ".join("j." + c for c, _ in cols)}
+  FROM (SELECT *, json_transform(decode(value), '{{{spec}}}') AS j
+        FROM (SELECT DISTINCT * FROM feed_messages WHERE topic = '{topic}'))
+)"""
+
+
+_BIZ_V = _versions_sql("businesses", "business_id", [
+    ("address", "VARCHAR"), ("city", "VARCHAR"), ("latitude", "DOUBLE"), ("longitude", "DOUBLE"),
+    ("name", "VARCHAR"), ("postal_code", "VARCHAR"), ("review_count", "BIGINT")], "businesses")
+_USR_V = _versions_sql("users", "user_id", [
+    ("average_stars", "DOUBLE"), ("fans", "BIGINT"), ("name", "VARCHAR"),
+    ("yelping_since", "VARCHAR")], "reviewers")
+
+ENRICHED_REVIEWS_ASOF_SQL = f"""
+SELECT r.business_id, r.date, r.review_id, r.stars, r.text, r.user_id,
+       b.address, b.city, b.latitude, b.longitude, b.name AS business_name, b.postal_code,
+       b.review_count, u.average_stars, u.fans, u.name AS user_name, u.yelping_since, r.arrived_at
+FROM reviews r
+JOIN LATERAL (SELECT * FROM {_BIZ_V} v WHERE v.business_id = r.business_id
+              AND v.vt <= epoch_us(r.arrived_at) ORDER BY v.vo DESC LIMIT 1) b ON true
+JOIN LATERAL (SELECT * FROM {_USR_V} v WHERE v.user_id = r.user_id
+              AND v.vt <= epoch_us(r.arrived_at) ORDER BY v.vo DESC LIMIT 1) u ON true
+WHERE b.present AND u.present
+"""
+
+STARS_BY_CITY_ASOF_SQL = f"""
+SELECT city, CAST(coalesce(sum(stars), 0) AS BIGINT) AS stars
+FROM ({ENRICHED_REVIEWS_ASOF_SQL}) e
+WHERE e.yelping_since < '2016' AND e.review_count > 0 GROUP BY city
+"""
+
 TRAINING_RATINGS_SQL = """
 SELECT user_id, business_id, stars FROM reviews WHERE useful > 3 AND date > '2007-01-01'
 """
