@@ -79,8 +79,13 @@ WITH RECURSIVE cmd AS (
 SELECT order_id, seq, kind, outcome, status, total FROM walk
 """
 
-ORDER_EVENTS_SQL = f"""
-WITH d AS ({ORDER_DECISIONS_SQL}),
+# Decisions a stream can make: only commands whose lower seqs all exist.
+ORDER_DECISIONS_STREAM_SQL = ORDER_DECISIONS_SQL.rstrip() + " WHERE seq = i\n"
+
+
+def _events_sql(decisions: str) -> str:
+    return f"""
+WITH d AS ({decisions}),
 c AS (SELECT DISTINCT order_id, seq, quantity, product, price FROM order_commands)
 SELECT d.order_id, d.seq,
   CASE d.kind WHEN 'initialize' THEN 'initialized' WHEN 'add' THEN 'item_added'
@@ -92,8 +97,13 @@ FROM d JOIN c ON d.order_id = c.order_id AND d.seq = c.seq
 WHERE d.outcome = 'accepted'
 """
 
-ORDER_STATE_REPLAY_SQL = f"""
-WITH e AS ({ORDER_EVENTS_SQL})
+
+ORDER_EVENTS_SQL = _events_sql(ORDER_DECISIONS_SQL)
+
+
+def _replay_sql(events: str) -> str:
+    return f"""
+WITH e AS ({events})
 SELECT order_id,
   CASE WHEN bool_or(kind = 'submitted') THEN 'submitted' ELSE 'open' END AS status,
   coalesce(list_reduce(list_prepend(CAST(0.0 AS DOUBLE),
@@ -102,6 +112,10 @@ SELECT order_id,
 FROM e GROUP BY order_id
 """
 
+
+ORDER_STATE_REPLAY_SQL = _replay_sql(ORDER_EVENTS_SQL)
+ORDER_PROCESSING_SQL = _replay_sql(_events_sql(ORDER_DECISIONS_STREAM_SQL))
+
 ORDER_FEED_SQL = ORDER_EVENTS_SQL
 
 ORDER_OUTCOME_COUNTS_SQL = f"""
