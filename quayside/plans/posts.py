@@ -7,6 +7,8 @@ decoded, an independent route to the same rows as the XML reader.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +142,70 @@ def count_by_type(spark: SparkSession, folder: str, posttype: str = "Question")
     return O.count_by_type(stored_posts(spark, folder), posttype)
 
 
+POSTS_TABLE = "tagged_posts"
+MONTH_QUERY = (f"SELECT postid, year_month(creationdate) AS month FROM {POSTS_TABLE} "
+               "WHERE year_month(creationdate) = :month")
+
+
+def posts_sql_view(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Tagged posts registered for SQL with a ``year_month`` function, and a
+    month query whose month is bound as a parameter."""
+    from quayside.functions.sql import register_functions, register_table, sql
+    register_functions(spark)
+    register_table(_tagged(spark, folder), POSTS_TABLE)
+    return sql(spark, MONTH_QUERY, month=month)
+
+
+@dataclass
+class DumpReport:
+    posts: DataFrame
+    rejected: DataFrame
+    month_total: DataFrame
+    tag_total: DataFrame
+    timeline: DataFrame
+    busiest: DataFrame
+
+
+def dump_report(lines: DataFrame, output: str, month: str, tag: str | None = None) -> DumpReport:
+    """Parse a dump once, store its posts, and report on the stored posts.
+
+    Accepted posts are written as a new Parquet snapshot of ``output`` (the
+    newest snapshot is the current one, so a rerun replaces what readers
+    see without deleting anything); rejected record lines go to
+    ``output/rejected``. The reports read the stored posts, not the XML.
+    """
+    from quayside.sources.keyed_table import KeyedTable
+    from quayside import schemas
+    spark = lines.sparkSession
+    parsed = O.parse_records(lines)
+    store = KeyedTable(spark, f"{output}/posts", schemas.TAGGED_POST, "postid")
+    store.write(parsed.filter("accepted").select(
+        "postid", "typeid", O.split_tags("raw_tags").alias("tags"), "creationdate"))
+    rejects = KeyedTable(spark, f"{output}/rejected", schemas.POST_LINE, "line_no")
+    rejects.write(parsed.filter(~F.col("accepted")).select(
+        "line_no", "value", *(["arrived_at"] if "arrived_at" in lines.columns else
+                              [F.lit(None).cast("timestamp").alias("arrived_at")])))
+    posts = store.read()
+    tag = _tag_or_default(posts, tag)
+    timeline = O.tag_timeline(posts, tag)
+    return DumpReport(
+        posts=posts, rejected=rejects.read(),
+        month_total=O.posts_in_month(posts, month).agg(F.count(F.lit(1)).alias("n")),
+        tag_total=O.questions_with_tag(posts, tag).agg(F.count(F.lit(1)).alias("n")),
+        timeline=timeline, busiest=O.busiest_month(timeline))
+
+
+def post_dump_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
+                     tag: str | None = None, output: str | None = None) -> DataFrame:
+    """Whole batch job over a dump; returns the stored posts."""
+    from quayside.session import new_work_dir
+    report = dump_report(inputs.post_lines(spark, folder), output or new_work_dir(spark, "dump"),
+                         month, tag)
+    for side in (report.month_total, report.tag_total, report.timeline, report.busiest):
+        side.collect()
+    return report.posts
+
+
 def _decoded(x: str) -> str:
     return (f"replace(replace(replace(replace(replace({x}, '&lt;', '<'), '&gt;', '>'), "
             f"'&quot;', '\"'), '&apos;', ''''), '&amp;', '&')")
@@ -236,5 +302,8 @@ LOOKUP_POSTS_SQL = STORED_POSTS_SQL
 SEARCH_TITLES_SQL = POSTS_BASE_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY postid) AS INTEGER) AS rank, *
 FROM store WHERE contains(upper(title), 'HOW') ORDER BY postid LIMIT 10"""
+POST_DUMP_REPORT_SQL = TAGGED_POSTS_SQL
+POSTS_SQL_VIEW_SQL = POSTS_BASE_SQL + f"""
+SELECT postid, month FROM posts WHERE month = '{DEFAULT_MONTH}'"""
 COUNT_BY_TYPE_SQL = POSTS_BASE_SQL + """
 SELECT 'Question' AS posttype, count(*) AS n FROM store WHERE posttype = 'Question'"""
