@@ -171,3 +171,15 @@ FROM f WHERE schema_id IN (1, 2) AND j IS NOT NULL
 """
 
 READ_TOPIC_SQL = "SELECT key, value, topic, \"partition\", \"offset\", timestamp FROM feed_messages WHERE topic = 'users'"
+
+_BIZ_SPEC = _json_spec(schemas.BUSINESS)
+DECODE_BUSINESS_MESSAGES_SQL = f"""
+SELECT j.address, CASE WHEN len(j.attributes) > 0 THEN j.attributes END AS attributes,
+       j.business_id, CASE WHEN len(j.categories) > 0 THEN j.categories END AS categories,
+       j.city, CASE WHEN len(j.hours) > 0 THEN j.hours END AS hours, j.is_open, j.latitude,
+       j.longitude, j.name, j.neighborhood, j.postal_code, j.review_count, j.stars, j.state,
+       j.type, "offset"
+FROM (SELECT *, try(json_transform(decode(value), '{_BIZ_SPEC}')) AS j
+      FROM feed_messages WHERE topic = 'businesses' AND value IS NOT NULL)
+WHERE j IS NOT NULL
+"""

@@ -307,3 +307,6 @@ POSTS_SQL_VIEW_SQL = POSTS_BASE_SQL + f"""
 SELECT postid, month FROM posts WHERE month = '{DEFAULT_MONTH}'"""
 COUNT_BY_TYPE_SQL = POSTS_BASE_SQL + """
 SELECT 'Question' AS posttype, count(*) AS n FROM store WHERE posttype = 'Question'"""
+
+STREAM_TAGGED_POSTS_SQL = POSTS_BASE_SQL + "SELECT line_no, postid, typeid, tags, creationdate FROM posts"
+RUNNING_TAG_COUNTS_SQL = f"SELECT * FROM ({TAG_COUNTS_SQL}) WHERE n > 30"

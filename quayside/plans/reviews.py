@@ -201,3 +201,23 @@ SELECT user_id, business_id, stars FROM reviews WHERE useful > 3 AND date > '200
 RECENT_REVIEW_TEXTS_SQL = """
 SELECT review_id, text FROM reviews WHERE date > '2016-07-01'
 """
+
+BUSINESS_STARS_RANGE_SQL = f"""
+WITH top AS (
+  SELECT business_name FROM (
+    SELECT b.business_name, count(*) AS c
+    FROM reviews r JOIN {_BIZ} b ON r.business_id = b.business_id
+    GROUP BY b.business_name) ORDER BY c DESC, business_name NULLS LAST LIMIT 1)
+SELECT * FROM ({STARS_BY_BUSINESS_WINDOW_SQL}) w
+WHERE w.business_name = (SELECT business_name FROM top)
+  AND w.window_start BETWEEN TIMESTAMP '2017-06-01 00:00:00' AND TIMESTAMP '2017-06-08 23:59:59'
+"""
+
+FIRST_N_REVIEWS_SQL = """
+SELECT business_id, cool, date, funny, review_id, stars, text, type, useful, user_id, arrived_at
+FROM reviews
+ORDER BY arrived_at NULLS FIRST, review_id NULLS FIRST, business_id NULLS FIRST, cool NULLS FIRST,
+         date NULLS FIRST, funny NULLS FIRST, stars NULLS FIRST, text NULLS FIRST,
+         type NULLS FIRST, useful NULLS FIRST, user_id NULLS FIRST
+LIMIT 10000
+"""
