@@ -61,3 +61,13 @@ def letters_only(text: Column | str) -> Column:
 def contains_ci(text: Column | str, keyword: str) -> Column:
     """Literal, case-insensitive substring test (no wildcards)."""
     return F.upper(_c(text)).contains(F.upper(F.lit(keyword)))
+
+
+def to_document(*cols: str) -> Column:
+    """The given columns (all when none) as one JSON object text."""
+    return F.to_json(F.struct(*(cols or ["*"])))
+
+
+def from_document(text: Column | str, schema) -> Column:
+    """Parse a JSON object text into a struct of ``schema``."""
+    return F.from_json(_c(text), schema)

@@ -5,7 +5,7 @@ row positions or partitioning and come out the same on every run. Nothing is
 numbered in a single task: keys are range-partitioned, each partition counts
 its keys, the (one row per partition) counts become offsets, and every
 partition numbers its own sorted keys from its offset. The ranged keys are
-checkpointed to the shared checkpoint folder first, which both fixes the
+written to the shared checkpoint folder first, which both fixes the
 partition assignment between the two passes and cuts the lineage.
 """
 
@@ -14,19 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import shared_dir
+from quayside.session import materialize
 
 
 def dense_ids(keys: DataFrame, key: str, id_col: str = "id",
               partitions: int | None = None) -> DataFrame:
     """``key, id_col``: one row per distinct non-null key, ids 0..n-1 in key order."""
     spark = keys.sparkSession
-    shared_dir(spark)  # checkpoints go to the shared folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keys.select(key).filter(F.col(key).isNotNull()).distinct()
-    ranged = (distinct.repartitionByRange(n, key)
-              .withColumn("__part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(distinct.repartitionByRange(n, key)
+                         .withColumn("__part", F.spark_partition_id()), "dense-ids")
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # One row per range partition: a tiny table, numbered in one place.
     offsets = counts.select(

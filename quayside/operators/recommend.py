@@ -50,7 +50,7 @@ def indexed_businesses(businesses: DataFrame, business_idx: DataFrame) -> DataFr
 def fit(ratings: DataFrame, seed: int = SEED) -> ALSModel:
     als = ALS(rank=RANK, regParam=REG_PARAM, alpha=ALPHA, maxIter=MAX_ITER, seed=seed,
               implicitPrefs=True, userCol="user", itemCol="item", ratingCol="rating",
-              coldStartStrategy="drop", nonnegative=False)
+              coldStartStrategy="drop", nonnegative=False, checkpointInterval=2)
     return als.fit(ratings)
 
 
@@ -82,3 +82,9 @@ def rerank(recs: DataFrame) -> DataFrame:
     """Ranks 1..n by score within each user (ties by business id)."""
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("business_id"))
     return recs.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def indexed_users(users: DataFrame, user_idx: DataFrame) -> DataFrame:
+    """User name and join date keyed by the users' dense ids."""
+    details = users.select("user_id", "name", "yelping_since").dropDuplicates(["user_id"])
+    return user_idx.join(details, "user_id").select("user", "user_id", "name", "yelping_since")

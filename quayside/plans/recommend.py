@@ -51,6 +51,11 @@ def indexed_businesses(spark: SparkSession, folder: str) -> DataFrame:
     return R.indexed_businesses(businesses, R.business_ids(businesses))
 
 
+def indexed_users(spark: SparkSession, folder: str) -> DataFrame:
+    users = inputs.users(spark, folder)
+    return R.indexed_users(users, R.user_ids(users))
+
+
 def fit_recommender_model(spark: SparkSession, folder: str, seed: int = R.SEED) -> Recommender:
     key = (spark.sparkContext.applicationId, folder, seed)
     if key not in _FITTED:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import lsa as L
 from quayside.operators import text as X
 from quayside.plans import inputs
-from quayside.session import new_work_dir
+from quayside.session import materialize, new_work_dir
 
 DEFAULT_AFTER = "2016-07-01"
 DEFAULT_QUERIES = [("q1", "good service")]
@@ -39,6 +39,7 @@ def multi_term_documents(spark: SparkSession, folder: str, after: str = DEFAULT_
 
 def _matrix_parts(spark, folder, after, size):
     _docs, positions = _positions(spark, folder, after)
+    positions = materialize(positions, "terms")  # feeds the document filter, vocabulary, weights
     matrix_docs = X.multi_term(positions)
     vocab = X.vocabulary(positions, matrix_docs, size)
     doc_ids = X.matrix_documents(matrix_docs)

@@ -64,3 +64,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str = "table"):
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Used where an expensive intermediate (tokenised texts, ranged keys)
+    feeds several later steps: it is computed once, its lineage is cut, and
+    a lost executor costs a re-read of the written table, not a
+    recomputation from the source.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -21,3 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path``, optionally partitioned (for
+    example by month, so a month filter reads only its folder).
+
+    The default refuses to replace an existing table; keyed tables that
+    must be replaced safely use ``sources.keyed_table`` snapshots.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
