@@ -75,3 +75,44 @@ def test_svd_and_search_match_numpy(spark, tmp_path):
     assert hits[0]["score"] == pytest.approx(scores[0])
     assert hits[0]["score"] == pytest.approx(2 * np.log(1.5) ** 2)
     assert hits[1]["score"] == pytest.approx(0.0, abs=1e-12)
+
+
+def test_lsa_matches_numpy_on_review_matrix(spark, sf_mid):
+    model = P.fit_model(spark, sf_mid)
+    matrix = P.tfidf_matrix(spark, sf_mid).collect()
+    n_docs = P.multi_term_documents(spark, sf_mid).count()
+    n_terms = model.vocab.count()
+    dense = np.zeros((n_docs, n_terms))
+    ids = {}
+    for r in matrix:
+        dense[r["doc_id"], r["term_id"]] = r["weight"]
+        ids[r["doc_id"]] = r["review_id"]
+    u, s, vt = np.linalg.svd(dense, full_matrices=False)
+    got = [r["singular_value"] for r in model.singular_values.orderBy("concept").collect()]
+    assert len(got) == min(50, int((s > 1e-9 * s[0]).sum()))
+    assert np.allclose(got, s[:len(got)], rtol=1e-6)
+    # Document scores for a query equal the brute-force (A V)(V^T q).
+    weights = P.query_vectors(spark, sf_mid).collect()
+    q = np.zeros(n_terms)
+    term_ids = {r["term"]: r["term_id"] for r in model.vocab.collect()}
+    for r in weights:
+        q[term_ids[r["term"]]] = r["weight"]
+    v = model.v
+    scores = dense @ v @ (v.T @ q)
+    hits = P.lsa_search(spark, sf_mid).orderBy("rank").collect()
+    order = sorted(range(n_docs), key=lambda i: (-scores[i], ids.get(i, "")))
+    top = [i for i in order if i in ids][:len(hits)]
+    assert [h["score"] for h in hits] == pytest.approx([scores[i] for i in top], rel=1e-6, abs=1e-9)
+
+
+def test_concept_terms_are_top_signed_weights(spark, sf_mid):
+    model = P.fit_model(spark, sf_mid)
+    rows = P.concept_terms(spark, sf_mid).collect()
+    vocab = {r["term_id"]: r["term"] for r in model.vocab.collect()}
+    for c in range(min(10, model.v.shape[1])):
+        col = model.v[:, c]
+        want = sorted(range(len(col)), key=lambda t: (-col[t], vocab[t]))[:10]
+        got = [r["term"] for r in sorted((r for r in rows if r["concept"] == c), key=lambda r: r["rank"])]
+        assert got == [vocab[t] for t in want]
+        lead = np.argmax(np.abs(col))
+        assert col[lead] > 0
