@@ -43,12 +43,12 @@ def term_positions(docs: DataFrame, stopwords: DataFrame, lemmas: DataFrame | No
                    doc_col: str = "review_id", text_col: str = "text") -> DataFrame:
     """``doc_col, pos, term``: the kept terms of each document, in text order.
 
-    Runs are lower-cased (so a text's case never changes its terms), mapped
+    Each run is lower-cased (so a text's case never changes its terms), mapped
     to their lemma when the lemma table has the run as a form, and kept when
     longer than two characters, letters only and not a stop word.
     """
-    runs = docs.select(doc_col, F.posexplode(
-        F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(RUN_PATTERN), 0)).alias("pos", "run"))
+    runs = docs.select(doc_col, F.posexplode(F.transform(
+        F.regexp_extract_all(F.col(text_col), F.lit(RUN_PATTERN), 0), F.lower)).alias("pos", "run"))
     if lemmas is not None:
         table = lemma_table(lemmas)
         runs = join_dimension(runs, table, "run", how="left", dim_rows=lemmas.count())

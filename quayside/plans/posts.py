@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.operators import posts as O
 from quayside.operators.changelog import latest_by_key, semi_lookup
 from quayside.plans import inputs
+from quayside.session import materialize
 
 DEFAULT_MONTH = "2014-07"
 
@@ -31,6 +32,15 @@ def _tag_or_default(posts: DataFrame, tag: str | None) -> str:
     return found if found is not None else ""
 
 
+def _posts_and_tag(spark, folder, tag, keep=None) -> tuple[DataFrame, str]:
+    """Parsed posts and the tag to report on. When the tag must be derived
+    from the posts, they are parsed once and kept in the shared folder."""
+    posts = _tagged(spark, folder, keep)
+    if tag is None:
+        posts = materialize(posts, "posts")
+    return posts, _tag_or_default(posts, tag)
+
+
 def tagged_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Record lines parsed into tagged posts."""
     return _tagged(spark, folder)
@@ -51,13 +61,13 @@ def posts_in_month(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH)
 
 
 def questions_with_tag(spark: SparkSession, folder: str, tag: str | None = None) -> DataFrame:
-    posts = _tagged(spark, folder)
-    return O.questions_with_tag(posts, _tag_or_default(posts, tag))
+    posts, tag = _posts_and_tag(spark, folder, tag)
+    return O.questions_with_tag(posts, tag)
 
 
 def tag_timeline(spark: SparkSession, folder: str, tag: str | None = None) -> DataFrame:
-    posts = _tagged(spark, folder)
-    return O.tag_timeline(posts, _tag_or_default(posts, tag))
+    posts, tag = _posts_and_tag(spark, folder, tag)
+    return O.tag_timeline(posts, tag)
 
 
 def busiest_month(spark: SparkSession, folder: str, tag: str | None = None) -> DataFrame:
@@ -86,8 +96,8 @@ def post_type_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_posts_by_tag(spark: SparkSession, folder: str, tag: str | None = None,
                         n: int = 5) -> DataFrame:
-    posts = _tagged(spark, folder)
-    return O.search_by_tag(posts, _tag_or_default(posts, tag), n)
+    posts, tag = _posts_and_tag(spark, folder, tag)
+    return O.search_by_tag(posts, tag, n)
 
 
 def search_posts_by_month(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
@@ -97,8 +107,8 @@ def search_posts_by_month(spark: SparkSession, folder: str, month: str = DEFAULT
 
 def sliding_tag_months(spark: SparkSession, folder: str, tag: str | None = None,
                        size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
-    posts = _tagged(spark, folder, keep=["arrived_at"])
-    return O.sliding_tag_months(posts, _tag_or_default(posts, tag), size=size, slide=slide)
+    posts, tag = _posts_and_tag(spark, folder, tag, keep=["arrived_at"])
+    return O.sliding_tag_months(posts, tag, size=size, slide=slide)
 
 
 def trending_tags(spark: SparkSession, folder: str, size: str = "60 seconds",

@@ -119,7 +119,8 @@ WITH docs AS (
            ORDER BY arrived_at DESC, text DESC NULLS LAST) AS rn
     FROM reviews WHERE date > '2016-07-01') WHERE rn = 1
 ), arrs AS (
-  SELECT review_id, regexp_extract_all(lower(text), '[\p{L}\p{N}'']+') AS arr FROM docs
+  SELECT review_id, list_transform(regexp_extract_all(text, '[\p{L}\p{N}'']+'), lambda x: lower(x)) AS arr
+  FROM docs
 ), runs AS (
   SELECT review_id, unnest(arr) AS run, generate_subscripts(arr, 1) AS pos FROM arrs
 ), lem AS (
