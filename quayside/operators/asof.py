@@ -2,12 +2,14 @@
 
 A dimension is a set of versions ``(key, time, order, present, payload)``:
 the version a fact at time t uses is the one greatest by ``order`` among
-those with time <= t (a version with ``present`` false is a delete). Facts
-and versions meet in windows partitioned by ``(key, time bucket)`` instead of
-by key alone, so a key holding a large share of the facts is spread over as
-many tasks as it has buckets. Each bucket starts from a carry-in row holding
-the version in force at the bucket's start, found on the much smaller table
-of (key, bucket) pairs.
+those with time <= t (a version with ``present`` false is a delete). The
+versions are first turned into validity intervals per key. When those fit
+the broadcast limit the facts join them in place, without a shuffle. When
+they do not, facts and versions meet in windows partitioned by
+``(key, time bucket)`` instead of by key alone, so a key holding a large
+share of the facts is spread over as many tasks as it has buckets; each
+bucket starts from a carry-in row holding the version in force at its start,
+found on the much smaller table of (key, bucket) pairs.
 """
 
 from __future__ import annotations
@@ -15,9 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import broadcast_limit
+from quayside.session import materialize
+
 # Time of a base version that holds from the beginning of time.
 BEGINNING = -(1 << 62)
 DEFAULT_BUCKET_SECONDS = 3600
+# A key with more validity intervals than this is split by time bucket.
+HOT_KEY_INTERVALS = 16
 
 
 def effective_versions(versions: DataFrame, key: str, time_us: str, order: str,
@@ -33,17 +40,82 @@ def effective_versions(versions: DataFrame, key: str, time_us: str, order: str,
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time_us: str,
               order: str, payload: list[str], present: str = "present",
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+              max_broadcast_rows: int | None = None) -> DataFrame:
     """Facts with the ``payload`` columns of the version each one sees.
 
     Facts whose key has no version yet, or whose version is a delete, are
     dropped (an inner lookup). ``versions`` must hold ``key``,
     ``version_time_us`` (epoch microseconds; ``BEGINNING`` for a base row),
     ``order``, ``present`` and the ``payload`` columns.
+
+    When the validity intervals of the versions fit the broadcast limit
+    (counted, not guessed) they are broadcast and the facts are never
+    shuffled; otherwise facts and versions meet in (key, time bucket)
+    windows.
     """
-    width = int(bucket_seconds) * 1_000_000
     cols = [present] + [c for c in payload if c != present]
     eff = effective_versions(versions, key, version_time_us, order, cols)
+    limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(facts)
+    joined = _broadcast_intervals(facts, eff, key, fact_time, version_time_us, bucket_seconds,
+                                  limit)
+    if joined is None:
+        joined = _bucket_windows(facts, eff, key, fact_time, version_time_us, bucket_seconds)
+    fact_cols = facts.columns
+    return (joined.filter(F.col(f"__v.{present}"))
+            .select(*[F.col(c) for c in fact_cols],
+                    *[F.col(f"__v.{c}").alias(c) for c in payload if c != present]))
+
+
+def _broadcast_intervals(facts: DataFrame, eff: DataFrame, key: str, fact_time: str,
+                         version_time_us: str, bucket_seconds: int, limit: int):
+    """Facts joined to broadcast validity intervals, or None when too large.
+
+    A key with few intervals joins on the key alone plus a time-range test;
+    a key with many (a frequently updated one) has its intervals split by
+    time bucket and joins on (key, bucket), so every fact tests only the few
+    intervals of its own bucket.
+    """
+    width = int(bucket_seconds) * 1_000_000
+    by_key = Window.partitionBy(key)
+    intervals = materialize(eff.select(
+        key, F.col(version_time_us).alias("__from"),
+        F.lead(version_time_us).over(by_key.orderBy(version_time_us)).alias("__to"),
+        F.count(F.lit(1)).over(by_key).alias("__nv"),
+        F.col("eff").alias("__v")), "asof-intervals")
+    is_hot = F.col("__nv") > HOT_KEY_INTERVALS
+    sizes = {r["hot"]: r["n"] for r in
+             intervals.groupBy(is_hot.alias("hot")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_cold = sizes.get(False, 0)
+    if n_cold > limit:
+        return None
+    cold = intervals.filter(~is_hot).drop("__nv")
+    f = facts.withColumn("__t", F.unix_micros(F.col(fact_time)))
+    in_range = (F.col("__t") >= F.col("__from")) & (F.col("__to").isNull() | (F.col("__t") < F.col("__to")))
+    out = f.join(F.broadcast(cold), key).filter(in_range)
+    if sizes.get(True, 0):
+        span = f.agg(F.min("__t").alias("lo"), F.max("__t").alias("hi")).first()
+        if span["lo"] is None:
+            return out.drop("__t", "__from", "__to")
+        lo, hi = span["lo"] // width, span["hi"] // width
+        first_b = F.greatest(F.floor(F.col("__from") / width), F.lit(lo))
+        last_b = F.least(F.floor((F.coalesce(F.col("__to"), F.lit(1 << 62)) - 1) / width), F.lit(hi))
+        hot = intervals.filter(is_hot & (first_b <= last_b)).drop("__nv")
+        n_split = hot.agg(F.sum(last_b - first_b + 1)).first()[0] or 0
+        if n_cold + n_split > limit:
+            return None
+        split = hot.withColumn("__b", F.explode(F.sequence(first_b, last_b)))
+        facts_b = f.withColumn("__b", F.floor(F.col("__t") / width))
+        out = out.unionByName(facts_b.join(F.broadcast(split), [key, "__b"]).filter(in_range)
+                              .drop("__b"))
+    return out.drop("__t", "__from", "__to")
+
+
+def _bucket_windows(facts: DataFrame, eff: DataFrame, key: str, fact_time: str,
+                    version_time_us: str, bucket_seconds: int) -> DataFrame:
+    """Facts with the version they see (``__v``), through windows per
+    (key, time bucket) started by a carry-in row; no broadcast needed."""
+    width = int(bucket_seconds) * 1_000_000
     fact_cols = facts.columns
     f = (facts.withColumn("__t", F.unix_micros(F.col(fact_time)))
          .withColumn("__b", F.floor(F.col("__t") / width)))
@@ -74,10 +146,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, v
     w = (Window.partitionBy(key, "__b").orderBy("__t", "__k")
          .rowsBetween(Window.unboundedPreceding, 0))
     seen = (unioned.withColumn("__v", F.last("eff", ignorenulls=True).over(w))
-            .filter((F.col("__k") == 2) & F.col("__v").isNotNull()
-                    & F.col(f"__v.{present}")))
-    return seen.select(*[F.col(f"__fact.{c}").alias(c) for c in fact_cols],
-                       *[F.col(f"__v.{c}").alias(c) for c in payload if c != present])
+            .filter((F.col("__k") == 2) & F.col("__v").isNotNull()))
+    return seen.select(*[F.col(f"__fact.{c}").alias(c) for c in fact_cols], "__v")
 
 
 def base_versions(rows: DataFrame, key: str, payload: list[str]) -> DataFrame:

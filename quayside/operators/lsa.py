@@ -196,9 +196,17 @@ def search(model: LsaModel, query_weights: DataFrame, n: int = 10) -> DataFrame:
                 scores = vals @ qv.T  # docs × queries
                 ids = pdf["review_id"].to_numpy()
                 for j, qid in enumerate(chunk):
-                    order = np.lexsort((ids, -scores[:, j]))[:n]
+                    col = scores[:, j]
+                    if len(col) > n:
+                        # Everything tied with the n-th best stays in, so ties
+                        # are broken by review id below, as in the final ranking.
+                        cut = np.partition(col, len(col) - n)[len(col) - n]
+                        keep = np.nonzero(col >= cut)[0]
+                    else:
+                        keep = np.arange(len(col))
+                    order = keep[np.lexsort((ids[keep], -col[keep]))][:n]
                     yield pd.DataFrame({"query_id": qid, "review_id": ids[order],
-                                        "score": scores[order, j]})
+                                        "score": col[order]})
 
         results.append(model.documents.mapInPandas(score, out_schema))
     if not results:

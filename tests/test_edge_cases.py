@@ -126,3 +126,29 @@ def test_business_list_fields_round_trip(spark):
     assert bad.count() == 0
     got = {r["business_id"]: r["categories"] for r in back.collect()}
     assert got == {"b1": None, "b2": None, "b3": ["a"]}
+
+
+def test_asof_paths_agree(spark):
+    from quayside.operators import asof
+    # Made-up versions: key k1 changes often (a hot key), k2 twice, k3 is deleted.
+    base = [("k1", asof.BEGINNING, -1, True, "k1-base"), ("k2", asof.BEGINNING, -1, True, "k2-base")]
+    msgs = [("k1", i * 1_000_000, i, True, f"k1-v{i}") for i in range(1, 40)]
+    msgs += [("k1", 5_000_000, 100, True, "k1-late"),  # newest offset, older time
+             ("k2", 30_000_000, 3, True, "k2-v3"), ("k2", 20_000_000, 7, False, None),
+             ("k3", 0, 1, True, "k3-v1"), ("k3", 10_000_000, 2, False, None)]
+    versions = spark.createDataFrame(base + msgs, "k string, __vt bigint, __vo bigint, present boolean, p string")
+    epoch = dt.datetime(1970, 1, 1)
+    facts = spark.createDataFrame(
+        [(f"f{i}", k, epoch + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(
+            [(k, s) for k in ("k1", "k2", "k3", "k9") for s in (0, 4, 5, 12, 25, 35, 100)])],
+        "fid string, k string, at timestamp")
+    fast = asof.asof_join(facts, versions, "k", "at", "__vt", "__vo", ["p"], bucket_seconds=7)
+    slow = asof.asof_join(facts, versions, "k", "at", "__vt", "__vo", ["p"], bucket_seconds=7,
+                          max_broadcast_rows=0)
+    got = sorted(map(tuple, fast.collect()))
+    assert got == sorted(map(tuple, slow.collect()))
+    seen = {(r[1], int((r[2] - epoch).total_seconds())): r[3] for r in got}
+    assert seen[("k1", 4)] == "k1-v4" and seen[("k1", 5)] == "k1-late" and seen[("k1", 100)] == "k1-late"
+    assert seen[("k2", 12)] == "k2-base" and ("k2", 25) not in seen and ("k2", 35) not in seen
+    assert seen[("k3", 4)] == "k3-v1" and ("k3", 12) not in seen
+    assert not any(k == "k9" for k, _ in seen)
