@@ -10,6 +10,9 @@ orders are independent, so the work spreads over all tasks by order id.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ INITIALIZE, ADD, SUBMIT, STOP = "initialize", "add", "submit", "stop"
 # Event kind written to the journal for each accepted command kind.
 EVENT_KINDS = {INITIALIZE: "initialized", ADD: "item_added", SUBMIT: "submitted"}
 DEFAULT_BUDGET = 100.0
+# Orders with more commands than this are folded as a sorted stream instead
+# of as one in-memory list.
+DEFAULT_MAX_FOLD = 10_000
+DECISION_ROW = ("order_id string, seq bigint, kind string, outcome string, status string, "
+                "total double")
 
 DECISION_TYPE = ("array<struct<seq:bigint,kind:string,outcome:string,status:string,"
                  "total:double>>")
@@ -51,17 +59,89 @@ def next_state(status: Column, total: Column, kind: Column, quantity: Column, pr
     return new_status, new_total
 
 
+def is_missing(x) -> bool:
+    return x is None or (isinstance(x, float) and math.isnan(x))
+
+
+def decide_one(status: str, total: float, kind: str, quantity, price, budget: float):
+    """Outcome, status and total after one command, for code that folds
+    commands one at a time (live streams, very long orders)."""
+    if kind == STOP:
+        return STOPPED, status, total
+    if status == SUBMITTED:
+        return ALREADY_SUBMITTED, status, total
+    if status == NEW:
+        if kind == INITIALIZE:
+            return ACCEPTED, OPEN, total
+        if kind in (ADD, SUBMIT):
+            return UNKNOWN_ORDER, status, total
+        return IGNORED, status, total
+    if kind == ADD:
+        if is_missing(quantity) or is_missing(price):
+            return OVER_BUDGET, status, total
+        added = total + int(quantity) * float(price)
+        if added <= budget:
+            return ACCEPTED, status, added
+        return OVER_BUDGET, status, total
+    if kind == SUBMIT:
+        return (ACCEPTED, SUBMITTED, total) if total > 0 else (IGNORED, status, total)
+    return IGNORED, status, total
+
+
 def distinct_commands(commands: DataFrame) -> DataFrame:
     """Rows sharing (order_id, seq) are copies of one command."""
     return commands.dropDuplicates(["order_id", "seq"])
 
 
-def decide(commands: DataFrame, budget: float = DEFAULT_BUDGET) -> DataFrame:
+def _order_sizes(cmds: DataFrame, max_fold: int) -> DataFrame:
+    """Ids of orders with more than ``max_fold`` commands (partial counts)."""
+    return (cmds.groupBy("order_id").agg(F.count(F.lit(1)).alias("__n"))
+            .filter(F.col("__n") > max_fold).select("order_id"))
+
+
+def _split_by_size(cmds: DataFrame, max_fold: int) -> tuple[DataFrame, DataFrame]:
+    large_ids = _order_sizes(cmds, max_fold)
+    small = cmds.join(large_ids, "order_id", "left_anti")
+    large = cmds.join(large_ids, "order_id", "left_semi")
+    return small, large
+
+
+def _stream_fold(budget: float):
+    """Fold sorted commands batch by batch, carrying one order's state."""
+    def fold(batches):
+        current, status, total = None, NEW, 0.0
+        for pdf in batches:
+            rows = []
+            for oid, seq, kind, qty, price in zip(pdf["order_id"], pdf["seq"], pdf["kind"],
+                                                  pdf["quantity"], pdf["price"]):
+                if oid != current:
+                    current, status, total = oid, NEW, 0.0
+                outcome, status, total = decide_one(status, total, kind, qty, price, budget)
+                rows.append((oid, int(seq), kind, outcome, status, total))
+            yield pd.DataFrame(rows, columns=["order_id", "seq", "kind", "outcome", "status",
+                                              "total"])
+    return fold
+
+
+def decide(commands: DataFrame, budget: float = DEFAULT_BUDGET,
+           max_fold: int = DEFAULT_MAX_FOLD) -> DataFrame:
     """Each distinct command with its outcome and the order's state after it.
 
-    Columns: order_id, seq, kind, outcome, status, total.
+    Columns: order_id, seq, kind, outcome, status, total. Orders with at most
+    ``max_fold`` commands are folded in the JVM over their sorted command
+    list. Longer orders are never gathered into one list: their commands are
+    sorted by (order, seq) within tasks and folded as a stream, one command
+    at a time, with constant memory.
     """
     cmds = distinct_commands(commands)
+    small, large = _split_by_size(cmds, max_fold)
+    folded_large = (large.select("order_id", "seq", "kind", "quantity", "price")
+                    .repartition("order_id").sortWithinPartitions("order_id", "seq")
+                    .mapInPandas(_stream_fold(budget), DECISION_ROW))
+    return _decide_lists(small, budget).unionByName(folded_large)
+
+
+def _decide_lists(cmds: DataFrame, budget: float) -> DataFrame:
     grouped = cmds.groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", "kind", "quantity", "price"))).alias("cmds"))
 
@@ -99,12 +179,44 @@ def events(decisions: DataFrame, commands: DataFrame) -> DataFrame:
                     F.when(is_add, F.col("price")).alias("price")))
 
 
-def replay(journal: DataFrame) -> DataFrame:
+def _replay_stream(batches):
+    current, submitted, total = None, False, 0.0
+    out = []
+    for pdf in batches:
+        for oid, kind, qty, price in zip(pdf["order_id"], pdf["kind"], pdf["quantity"],
+                                         pdf["price"]):
+            if oid != current:
+                if current is not None:
+                    out.append((current, SUBMITTED if submitted else OPEN, total))
+                current, submitted, total = oid, False, 0.0
+            if kind == EVENT_KINDS[SUBMIT]:
+                submitted = True
+            elif kind == EVENT_KINDS[ADD]:
+                total = total + int(qty) * float(price)
+        if len(out) > 10_000:
+            yield pd.DataFrame(out, columns=["order_id", "status", "total"])
+            out = []
+    if current is not None:
+        out.append((current, SUBMITTED if submitted else OPEN, total))
+    yield pd.DataFrame(out, columns=["order_id", "status", "total"])
+
+
+def replay(journal: DataFrame, max_fold: int = DEFAULT_MAX_FOLD) -> DataFrame:
     """Current status and total of each order from its events alone.
 
     The total adds item amounts in seq order, as the decisions did, so the
-    doubles agree bit for bit; the budget is not checked again.
+    doubles agree bit for bit; the budget is not checked again. Orders with
+    more than ``max_fold`` events are summed as a sorted stream rather than
+    gathered into one list.
     """
+    small, large = _split_by_size(journal, max_fold)
+    streamed = (large.select("order_id", "seq", "kind", "quantity", "price")
+                .repartition("order_id").sortWithinPartitions("order_id", "seq")
+                .mapInPandas(_replay_stream, "order_id string, status string, total double"))
+    return _replay_lists(small).unionByName(streamed)
+
+
+def _replay_lists(journal: DataFrame) -> DataFrame:
     item = F.when(F.col("kind") == EVENT_KINDS[ADD],
                   F.struct("seq", (F.col("quantity") * F.col("price")).alias("amount")))
     grouped = journal.groupBy("order_id").agg(

@@ -11,7 +11,6 @@ submitted orders stay in state to keep rejecting later commands.
 from __future__ import annotations
 
 import json
-import math
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,34 +30,6 @@ DECISION_ROW = T.StructType(schemas.ORDER_DECISION.fields + [
 DECISION_COLUMNS = schemas.ORDER_DECISION.fieldNames()
 
 
-def _missing(x) -> bool:
-    return x is None or (isinstance(x, float) and math.isnan(x))
-
-
-def decide_one(status: str, total: float, kind: str, quantity, price, budget: float):
-    """Outcome, status and total after one command (the rules of ``orders``)."""
-    if kind == O.STOP:
-        return O.STOPPED, status, total
-    if status == O.SUBMITTED:
-        return O.ALREADY_SUBMITTED, status, total
-    if status == O.NEW:
-        if kind == O.INITIALIZE:
-            return O.ACCEPTED, O.OPEN, total
-        if kind in (O.ADD, O.SUBMIT):
-            return O.UNKNOWN_ORDER, status, total
-        return O.IGNORED, status, total
-    if kind == O.ADD:
-        if _missing(quantity) or _missing(price):
-            return O.OVER_BUDGET, status, total
-        added = total + int(quantity) * float(price)
-        if added <= budget:
-            return O.ACCEPTED, status, added
-        return O.OVER_BUDGET, status, total
-    if kind == O.SUBMIT:
-        return (O.ACCEPTED, O.SUBMITTED, total) if total > 0 else (O.IGNORED, status, total)
-    return O.IGNORED, status, total
-
-
 def _decider(budget: float):
     out_cols = DECISION_ROW.fieldNames()
 
@@ -75,13 +46,13 @@ def _decider(budget: float):
                 seq = int(seq)
                 if seq < next_seq or str(seq) in pending:
                     continue
-                pending[str(seq)] = [kind, None if _missing(qty) else int(qty),
-                                     None if _missing(product) else product,
-                                     None if _missing(price) else float(price)]
+                pending[str(seq)] = [kind, None if O.is_missing(qty) else int(qty),
+                                     None if O.is_missing(product) else product,
+                                     None if O.is_missing(price) else float(price)]
         rows = []
         while str(next_seq) in pending:
             kind, qty, product, price = pending.pop(str(next_seq))
-            outcome, status, total = decide_one(status, total, kind, qty, price, budget)
+            outcome, status, total = O.decide_one(status, total, kind, qty, price, budget)
             rows.append((order_id, next_seq, kind, outcome, status, total, qty, product, price))
             next_seq += 1
         state.update((status, total, next_seq, json.dumps(pending)))

@@ -71,3 +71,13 @@ def test_transitions(spark):
     state = {r["order_id"]: (r["status"], round(r["total"], 6))
              for r in O.replay(O.events(O.decide(cmds, 100.0), cmds)).collect()}
     assert state == EXPECTED_STATE
+
+
+def test_long_orders_fold_as_a_stream(spark, odd_dir):
+    cmds = P.inputs.order_commands(spark, odd_dir)
+    listed = sorted(map(tuple, O.decide(cmds, 100.0).collect()))
+    streamed = sorted(map(tuple, O.decide(cmds, 100.0, max_fold=2).collect()))
+    assert streamed == listed
+    events = O.events(O.decide(cmds, 100.0), cmds)
+    assert sorted(map(tuple, O.replay(events, max_fold=2).collect())) == \
+        sorted(map(tuple, O.replay(events).collect()))
