@@ -169,8 +169,15 @@ def search_by_month(posts: DataFrame, month: str, n: int = 5) -> DataFrame:
 
 
 def sliding_tag_months(posts: DataFrame, tag: str, time_col: str = "arrived_at",
-                       size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
-    """Questions with ``tag`` per sliding arrival window and creation month."""
+                       size: str = "60 seconds", slide: str = "10 seconds",
+                       watermark: str | None = None) -> DataFrame:
+    """Questions with ``tag`` per sliding arrival window and creation month.
+
+    On a stream, windows stay open (and in state) for late rows unless a
+    ``watermark`` delay is given.
+    """
+    if watermark:
+        posts = posts.withWatermark(time_col, watermark)
     q = with_month(questions_with_tag(posts, tag))
     w = F.window(time_col, size, slide)
     return (q.groupBy(w.alias("w"), "month").agg(F.count(F.lit(1)).alias("n"))
@@ -179,8 +186,14 @@ def sliding_tag_months(posts: DataFrame, tag: str, time_col: str = "arrived_at",
 
 
 def trending_tags(posts: DataFrame, time_col: str = "arrived_at", size: str = "60 seconds",
-                  slide: str = "10 seconds", at_least: int = 10) -> DataFrame:
-    """Tags seen at least ``at_least`` times within a sliding arrival window."""
+                  slide: str = "10 seconds", at_least: int = 10,
+                  watermark: str | None = None) -> DataFrame:
+    """Tags seen at least ``at_least`` times within a sliding arrival window.
+
+    On a stream, late rows still count unless a ``watermark`` delay is given.
+    """
+    if watermark:
+        posts = posts.withWatermark(time_col, watermark)
     tags = explode_tags(posts, keep=[time_col])
     w = F.window(time_col, size, slide)
     return (tags.groupBy(w.alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
