@@ -99,8 +99,15 @@ def _order_sizes(cmds: DataFrame, max_fold: int) -> DataFrame:
             .filter(F.col("__n") > max_fold).select("order_id"))
 
 
-def _split_by_size(cmds: DataFrame, max_fold: int) -> tuple[DataFrame, DataFrame]:
+def _split_by_size(cmds: DataFrame, max_fold: int) -> tuple[DataFrame, DataFrame | None]:
+    """Orders folded as lists, and long orders (None when there are none).
+
+    The check is one grouped count over the commands; without long orders
+    the plan stays a single JVM fold with no Python stage.
+    """
     large_ids = _order_sizes(cmds, max_fold)
+    if not large_ids.limit(1).count():
+        return cmds, None
     small = cmds.join(large_ids, "order_id", "left_anti")
     large = cmds.join(large_ids, "order_id", "left_semi")
     return small, large
@@ -135,6 +142,8 @@ def decide(commands: DataFrame, budget: float = DEFAULT_BUDGET,
     """
     cmds = distinct_commands(commands)
     small, large = _split_by_size(cmds, max_fold)
+    if large is None:
+        return _decide_lists(small, budget)
     folded_large = (large.select("order_id", "seq", "kind", "quantity", "price")
                     .repartition("order_id").sortWithinPartitions("order_id", "seq")
                     .mapInPandas(_stream_fold(budget), DECISION_ROW))
@@ -210,6 +219,8 @@ def replay(journal: DataFrame, max_fold: int = DEFAULT_MAX_FOLD) -> DataFrame:
     gathered into one list.
     """
     small, large = _split_by_size(journal, max_fold)
+    if large is None:
+        return _replay_lists(small)
     streamed = (large.select("order_id", "seq", "kind", "quantity", "price")
                 .repartition("order_id").sortWithinPartitions("order_id", "seq")
                 .mapInPandas(_replay_stream, "order_id string, status string, total double"))
