@@ -18,14 +18,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="quayside-tests-")
     builder = (SparkSession.builder.master("local[*]")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")))
+               .config("spark.sql.shuffle.partitions", "8"))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # The installation names no shared checkpoint folder: use a fresh one.
+        scratch = tempfile.mkdtemp(prefix="quayside-tests-")
+        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
