@@ -82,3 +82,23 @@ def test_keyed_table_create_never_destroys(spark, tmp_path):
     table.upsert(rows)
     assert table.create(replace=True) is True
     assert table.read().count() == 0
+
+
+def test_sliding_windows_stream_equals_batch(spark, tmp_path, sf_small):
+    from quayside.operators import posts as O
+    from quayside.plans import inputs
+    lines = inputs.post_lines(spark, sf_small)
+    source = str(tmp_path / "src")
+    lines.write.parquet(source)
+    stream = O.tagged_posts(read_files_stream(spark, source, schemas.POST_LINE),
+                            keep=["arrived_at"])
+    windows = O.trending_tags(stream, at_least=1)
+    query = (windows.writeStream.outputMode("complete").format("memory")
+             .queryName("trending_check").option("checkpointLocation", str(tmp_path / "ck"))
+             .start())
+    query.processAllAvailable()
+    query.stop()
+    got = sorted(map(tuple, spark.table("trending_check").collect()))
+    want = sorted(map(tuple, O.trending_tags(O.tagged_posts(lines, keep=["arrived_at"]),
+                                             at_least=1).collect()))
+    assert got == want and got
