@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.session import ship_package
+
 DEFAULT_K = 50
 RELATIVE_CUTOFF = 1e-9
 # Largest number of queries scored in one pass; more are taken in chunks.
@@ -63,6 +65,7 @@ def gramian(rows: DataFrame, n_terms: int) -> np.ndarray:
         i, j = np.nonzero(np.triu(g))
         yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "v": g[i, j]})
 
+    ship_package(rows.sparkSession)
     parts = rows.select("term_ids", "weights").mapInPandas(partial, "i int, j int, v double")
     # At most n_terms² entries reach the driver.
     total = parts.groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
@@ -110,6 +113,7 @@ def project(rows: DataFrame, v: np.ndarray, doc_col: str = "review_id") -> DataF
                                 "values": list(coords)})
 
     schema = f"doc_id bigint, {doc_col} string, values array<double>"
+    ship_package(rows.sparkSession)
     return rows.mapInPandas(apply, schema)
 
 
@@ -173,6 +177,7 @@ def document_concepts(model: LsaModel) -> DataFrame:
 def search(model: LsaModel, query_weights: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` documents per query by Σ_c (U·S)[d,c] · (Vᵀq)[c], ties by review_id."""
     spark = model.documents.sparkSession
+    ship_package(spark)
     v = model.v
     term_index = {r["term"]: r["term_id"] for r in model.vocab.select("term", "term_id").collect()}
     out_schema = "query_id string, review_id string, score double"

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import ship_package
+
 NEW, OPEN, SUBMITTED = "new", "open", "submitted"
 ACCEPTED, UNKNOWN_ORDER, OVER_BUDGET = "accepted", "unknown_order", "over_budget"
 IGNORED, ALREADY_SUBMITTED, STOPPED = "ignored", "already_submitted", "stopped"
@@ -144,6 +146,7 @@ def decide(commands: DataFrame, budget: float = DEFAULT_BUDGET,
     small, large = _split_by_size(cmds, max_fold)
     if large is None:
         return _decide_lists(small, budget)
+    ship_package(cmds.sparkSession)
     folded_large = (large.select("order_id", "seq", "kind", "quantity", "price")
                     .repartition("order_id").sortWithinPartitions("order_id", "seq")
                     .mapInPandas(_stream_fold(budget), DECISION_ROW))
@@ -221,6 +224,7 @@ def replay(journal: DataFrame, max_fold: int = DEFAULT_MAX_FOLD) -> DataFrame:
     small, large = _split_by_size(journal, max_fold)
     if large is None:
         return _replay_lists(small)
+    ship_package(journal.sparkSession)
     streamed = (large.select("order_id", "seq", "kind", "quantity", "price")
                 .repartition("order_id").sortWithinPartitions("order_id", "seq")
                 .mapInPandas(_replay_stream, "order_id string, status string, total double"))

@@ -78,3 +78,34 @@ def materialize(df, purpose: str = "table"):
     path = new_work_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Steps that run pandas code inside tasks refer to functions of this
+    package, so the workers must be able to import it. The package is zipped
+    once per application and added with ``addPyFile``, the same mechanism as
+    ``spark-submit --py-files``.
+    """
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    handle, archive = tempfile.mkstemp(prefix="quayside-code-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

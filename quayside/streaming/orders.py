@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quayside import schemas
 from quayside.operators import orders as O
+from quayside.session import ship_package
 from quayside.sources.keyed_table import KeyedTable
 from quayside.streaming.common import append_batch, read_batches, run_available, start
 
@@ -65,6 +66,7 @@ def _decider(budget: float):
 
 def decide_stream(commands: DataFrame, budget: float = O.DEFAULT_BUDGET) -> DataFrame:
     """Decisions (plus the item fields) for a stream of commands."""
+    ship_package(commands.sparkSession)
     cmds = commands.select("order_id", "seq", "kind", "quantity", "product", "price")
     return cmds.groupBy("order_id").applyInPandasWithState(
         _decider(budget), DECISION_ROW, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
