@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside import schemas
 from quayside.operators import dimensions as D
 from quayside.operators import reviews as R
 from quayside.operators.messages import decode_values
 from quayside.sources.keyed_table import KeyedTable
-from quayside.streaming.common import append_batch, read_batches, run_available, start
+from quayside.streaming.common import (append_batch, batch_path, read_batches, run_available,
+                                       start)
 
 CITY_TOTAL = T.StructType([T.StructField("city", T.StringType()),
                            T.StructField("stars", T.LongType())])
@@ -88,7 +90,6 @@ def dimension_history_job(messages: DataFrame, kind: str, history_path: str, che
 
 
 def _kind(kind: str):
-    from quayside import schemas
     if kind == "businesses":
         return schemas.BUSINESS, "business_id", D.BUSINESS_PAYLOAD
     return schemas.USER, "user_id", D.USER_PAYLOAD
@@ -123,7 +124,6 @@ def review_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFram
         biz = history(spark, businesses, "businesses", business_history)
         usr = history(spark, users, "users", user_history)
         append_batch(D.enrich_asof(batch, biz, usr), enriched_path, batch_id)
-        from quayside.streaming.common import batch_path
         enriched = spark.read.parquet(batch_path(enriched_path, batch_id))
         city_delta = R.stars_by_city(R.established_reviews(enriched))
         cities.write(add_totals(cities.read(), city_delta, ["city"]), batch_id + 1)
