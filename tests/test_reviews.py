@@ -22,3 +22,24 @@ def test_matches_sql(spark, job, sql, folder):
     import os
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, path), duck(path), sql)
+
+
+def test_shuffle_fallback_on_skewed_reviews(spark, sf_small):
+    from quayside.operators import reviews as R
+    from quayside.operators.joins import BROADCAST_CONF
+    from quayside.plans import inputs
+    from pyspark.sql import functions as F
+    reviews = inputs.reviews(spark, sf_small)
+    hot = reviews.first()["business_id"]
+    # Made-up skew: the reviews again, all moved onto one business.
+    skewed = reviews.unionByName(reviews.withColumn("business_id", F.lit(hot)))
+    businesses, users = inputs.businesses(spark, sf_small), inputs.users(spark, sf_small)
+    broadcast = sorted(map(tuple, R.stars_by_city(R.established_reviews(
+        R.enrich(skewed, businesses, users))).collect()))
+    spark.conf.set(BROADCAST_CONF, "0")
+    try:
+        shuffled = sorted(map(tuple, R.stars_by_city(R.established_reviews(
+            R.enrich(skewed, businesses, users))).collect()))
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
+    assert shuffled == broadcast
