@@ -149,3 +149,14 @@ def batch_counts_job(messages: DataFrame, schema, table_path: str, checkpoint: s
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """Every enriched review written so far (columns of the enriched rows)."""
     return spark.read.parquet(path).drop("batch")
+
+
+def lookup_city(spark: SparkSession, city_path: str, city: str) -> DataFrame:
+    """Point lookup in the city totals kept by a job: one row, 0 when unknown."""
+    return R.city_total(city_table(spark, city_path).read(), city)
+
+
+def lookup_windows(spark: SparkSession, windows_path: str, name: str, lo, hi) -> DataFrame:
+    """Range lookup in the business-name windows kept by a job: windows of
+    ``name`` whose start lies in [lo, hi], in start order."""
+    return R.business_stars_range(window_table(spark, windows_path).read(), name, lo, hi)
