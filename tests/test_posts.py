@@ -35,3 +35,18 @@ CASES = [
 def test_matches_sql(spark, job, sql, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, path), duck(path), sql)
+
+
+def test_dump_report_side_reports(spark, sf_small, tmp_path):
+    from quayside.plans.inputs import post_lines
+    con = duck(sf_small)
+    report = P.dump_report(post_lines(spark, sf_small), str(tmp_path / "dump"), "2014-07")
+    posts = con.execute(P.TAGGED_POSTS_SQL).fetchall()
+    month_n = con.execute(P.POSTS_IN_MONTH_SQL).fetchall()
+    assert report.month_total.first()["n"] == len(month_n)
+    assert report.tag_total.first()["n"] == len(con.execute(P.QUESTIONS_WITH_TAG_SQL).fetchall())
+    assert [tuple(r) for r in report.timeline.collect()] == sorted(
+        con.execute(P.TAG_TIMELINE_SQL).fetchall())
+    assert [tuple(r) for r in report.busiest.collect()] == con.execute(P.BUSIEST_MONTH_SQL).fetchall()
+    assert report.posts.count() == len(posts)
+    assert report.rejected.count() == len(con.execute(P.REJECTED_POST_LINES_SQL).fetchall())

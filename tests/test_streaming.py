@@ -122,3 +122,27 @@ def test_lookups_on_kept_tables(spark, tmp_path):
     none = SR.lookup_windows(spark, windows.path, "Cafe", start + dt.timedelta(seconds=1),
                              start + dt.timedelta(seconds=9))
     assert none.count() == 0
+
+
+def test_order_stream_in_scrambled_order_equals_batch(spark, tmp_path, sf_small):
+    import random
+    from quayside.operators import orders as O
+    from quayside.plans import inputs
+    cmds = inputs.order_commands(spark, sf_small)
+    rows = cmds.collect()
+    rng = random.Random(7)
+    scrambled = rows + rng.sample(rows, len(rows) // 10)  # some delivered twice
+    rng.shuffle(scrambled)
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    third = len(scrambled) // 3
+    for part in (scrambled[:third], scrambled[third:2 * third], scrambled[2 * third:]):
+        spark.createDataFrame(part, schemas.ORDER_COMMAND).write.mode("append").parquet(source)
+        SO.decisions_job(read_files_stream(spark, source, schemas.ORDER_COMMAND), out, ckpt)
+    got = sorted(map(tuple, SO.read_decisions(spark, out).collect()))
+    want = O.decide(cmds, 100.0).collect()
+    # Only commands whose lower seqs all exist can be decided by the stream.
+    seqs = {}
+    for r in cmds.select("order_id", "seq").distinct().collect():
+        seqs.setdefault(r["order_id"], set()).add(r["seq"])
+    decidable = [tuple(r) for r in want if all(s in seqs[r["order_id"]] for s in range(1, r["seq"]))]
+    assert got == sorted(decidable)
