@@ -146,3 +146,24 @@ def test_order_stream_in_scrambled_order_equals_batch(spark, tmp_path, sf_small)
         seqs.setdefault(r["order_id"], set()).add(r["seq"])
     decidable = [tuple(r) for r in want if all(s in seqs[r["order_id"]] for s in range(1, r["seq"]))]
     assert got == sorted(decidable)
+
+
+def test_keyed_table_changes_and_compaction(spark, tmp_path):
+    ordered = KeyedTable(spark, str(tmp_path / "o"), SP.STORED_POST, "postid", order="line_no",
+                         compact_every=3)
+    ordered.create()
+
+    def post(pid, title, line):
+        return (pid, "Question", title, 0, line)
+
+    def rows(*r):
+        return spark.createDataFrame(list(r), SP.STORED_POST)
+
+    ordered.upsert(rows(post(1, "B", 20), post(2, "X", 5)), order="line_no", number=1)
+    ordered.upsert(rows(post(1, "A", 10)), order="line_no", number=2)  # older line arrives late
+    ordered.upsert(rows(post(1, "A", 10)), order="line_no", number=2)  # a replayed batch
+    assert sorted((r["postid"], r["title"]) for r in ordered.read().collect()) == [(1, "B"), (2, "X")]
+    ordered.delete(spark.createDataFrame([(1,)], "postid bigint"), number=3)  # compacts
+    assert ordered.snapshots()[-1] == 3
+    ordered.upsert(rows(post(1, "C", 1)), order="line_no", number=4)  # re-inserted after delete
+    assert sorted((r["postid"], r["title"]) for r in ordered.read().collect()) == [(1, "C"), (2, "X")]
