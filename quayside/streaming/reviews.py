@@ -33,12 +33,15 @@ def _run(stream, checkpoint, write, trigger, output_mode="append"):
     return start(stream, checkpoint, batch_fn=write, output_mode=output_mode, trigger=trigger)
 
 
-def city_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, CITY_TOTAL, "city")
+def city_table(spark: SparkSession, path: str, additive: bool = False) -> KeyedTable:
+    """City totals keyed by city; ``additive`` tables take per-batch deltas."""
+    return KeyedTable(spark, path, CITY_TOTAL, "city", additive="stars" if additive else None)
 
 
-def window_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, WINDOW_TOTAL, ["window_start", "business_name"])
+def window_table(spark: SparkSession, path: str, additive: bool = False) -> KeyedTable:
+    """Business-name window totals keyed by (window_start, business_name)."""
+    return KeyedTable(spark, path, WINDOW_TOTAL, ["window_start", "business_name"],
+                      additive="stars" if additive else None)
 
 
 def city_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFrame, table_path: str,
@@ -102,10 +105,6 @@ def history(spark: SparkSession, base: DataFrame, kind: str, history_path: str)
     return first.unionByName(read_batches(spark, history_path, first.schema))
 
 
-def add_totals(old: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    return old.unionByName(delta).groupBy(*keys).agg(F.sum("stars").cast("bigint").alias("stars"))
-
-
 def review_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFrame,
                       business_history: str, user_history: str, enriched_path: str,
                       city_path: str, windows_path: str, checkpoint: str,
@@ -113,10 +112,12 @@ def review_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFram
     """Enrich each batch of reviews against the dimension versions current at
     each review's arrival, write the enriched rows once, then add the batch's
     qualifying stars to the city totals and its stars to the business-name
-    windows. Each table write is keyed by the batch id, so a replayed batch
-    adds nothing twice; stored totals are never cleared on start."""
+    windows (both additive tables: a batch appends only its deltas). Each
+    write is keyed by the batch id, so a replayed batch adds nothing twice;
+    stored totals are never cleared on start."""
     spark = reviews.sparkSession
-    cities, windows = city_table(spark, city_path), window_table(spark, windows_path)
+    cities = city_table(spark, city_path, additive=True)
+    windows = window_table(spark, windows_path, additive=True)
     cities.create()
     windows.create()
 
@@ -125,11 +126,8 @@ def review_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFram
         usr = history(spark, users, "users", user_history)
         append_batch(D.enrich_asof(batch, biz, usr), enriched_path, batch_id)
         enriched = spark.read.parquet(batch_path(enriched_path, batch_id))
-        city_delta = R.stars_by_city(R.established_reviews(enriched))
-        cities.write(add_totals(cities.read(), city_delta, ["city"]), batch_id + 1)
-        win_delta = R.stars_by_business_window(enriched, size=size)
-        windows.write(add_totals(windows.read(), win_delta, ["window_start", "business_name"]),
-                      batch_id + 1)
+        cities.add(R.stars_by_city(R.established_reviews(enriched)), batch_id + 1)
+        windows.add(R.stars_by_business_window(enriched, size=size), batch_id + 1)
 
     return _run(reviews, checkpoint, write, trigger)
 
@@ -151,12 +149,12 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
-def lookup_city(spark: SparkSession, city_path: str, city: str) -> DataFrame:
+def lookup_city(cities: KeyedTable, city: str) -> DataFrame:
     """Point lookup in the city totals kept by a job: one row, 0 when unknown."""
-    return R.city_total(city_table(spark, city_path).read(), city)
+    return R.city_total(cities.read(), city)
 
 
-def lookup_windows(spark: SparkSession, windows_path: str, name: str, lo, hi) -> DataFrame:
+def lookup_windows(windows: KeyedTable, name: str, lo, hi) -> DataFrame:
     """Range lookup in the business-name windows kept by a job: windows of
     ``name`` whose start lies in [lo, hi], in start order."""
-    return R.business_stars_range(window_table(spark, windows_path).read(), name, lo, hi)
+    return R.business_stars_range(windows.read(), name, lo, hi)

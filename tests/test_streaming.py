@@ -106,20 +106,22 @@ def test_sliding_windows_stream_equals_batch(spark, tmp_path, sf_small):
 
 def test_lookups_on_kept_tables(spark, tmp_path):
     from quayside.streaming import reviews as SR
-    cities = SR.city_table(spark, str(tmp_path / "cities"))
+    cities = SR.city_table(spark, str(tmp_path / "cities"), additive=True)
     cities.create()
-    cities.upsert(spark.createDataFrame([("Leeds", 7)], SR.CITY_TOTAL), number=1)
-    assert [tuple(r) for r in SR.lookup_city(spark, cities.path, "Leeds").collect()] == [("Leeds", 7)]
-    assert [tuple(r) for r in SR.lookup_city(spark, cities.path, "York").collect()] == [("York", 0)]
+    cities.add(spark.createDataFrame([("Leeds", 5)], SR.CITY_TOTAL), number=1)
+    cities.add(spark.createDataFrame([("Leeds", 2)], SR.CITY_TOTAL), number=2)
+    cities.add(spark.createDataFrame([("Leeds", 2)], SR.CITY_TOTAL), number=2)  # replayed
+    assert [tuple(r) for r in SR.lookup_city(cities, "Leeds").collect()] == [("Leeds", 7)]
+    assert [tuple(r) for r in SR.lookup_city(cities, "York").collect()] == [("York", 0)]
     windows = SR.window_table(spark, str(tmp_path / "windows"))
     windows.create()
     start = dt.datetime(1970, 1, 1)
     rows = [(start, "Cafe", 9), (start + dt.timedelta(seconds=10), "Cafe", 5),
             (start, "Deli", 1)]
     windows.upsert(spark.createDataFrame(rows, SR.WINDOW_TOTAL), number=1)
-    both = SR.lookup_windows(spark, windows.path, "Cafe", start, start + dt.timedelta(seconds=10))
+    both = SR.lookup_windows(windows, "Cafe", start, start + dt.timedelta(seconds=10))
     assert [r["stars"] for r in both.collect()] == [9, 5]
-    none = SR.lookup_windows(spark, windows.path, "Cafe", start + dt.timedelta(seconds=1),
+    none = SR.lookup_windows(windows, "Cafe", start + dt.timedelta(seconds=1),
                              start + dt.timedelta(seconds=9))
     assert none.count() == 0
 
