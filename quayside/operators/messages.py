@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.operators.changelog import latest_by_key
+
 CORRUPT = "_corrupt_value"
 MAGIC_BYTE = b"\x00"
 
@@ -137,3 +139,17 @@ def from_versioned_messages(messages: DataFrame, schemas: dict[int, T.StructType
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Rows equal in (topic, partition, offset) are one delivered message."""
     return messages.dropDuplicates(["topic", "partition", "offset"])
+
+
+def latest_entities(messages: DataFrame, schema: T.StructType, key_field: str) -> DataFrame:
+    """Newest message per key by offset; tombstones remove the key.
+
+    Only the newest value of each key is decoded. The key field comes from
+    the message key; offset and timestamp of the message are kept.
+    """
+    keyed = (distinct_messages(messages)
+             .select(text("key").alias("__key"), "offset", "value", "timestamp"))
+    newest = latest_by_key(keyed, "__key", "offset", deleted=F.col("value").isNull())
+    rows, _quarantine = decode_values(newest, schema, keep=["__key", "offset", "timestamp"])
+    cols = [F.col("__key").alias(f) if f == key_field else F.col(f) for f in schema.fieldNames()]
+    return rows.select(*cols, "offset", "timestamp")

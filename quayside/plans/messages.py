@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from quayside import schemas
 from quayside.operators import messages as M
-from quayside.operators.changelog import latest_by_key
 from quayside.plans import inputs
+from quayside.session import new_work_dir
 from quayside.sources.topics import read_topic as read_topic_source
 from quayside.sources.topics import write_topic
 
@@ -54,15 +54,21 @@ def publish_entities(spark: SparkSession, folder: str, target: str | None = None
                      fmt: str = "parquet") -> DataFrame:
     """Publish business, review and user records, one topic per kind.
 
-    With a ``target`` (a topic folder location, or Kafka servers with
-    ``fmt="kafka"``) each kind is appended to its topic with acknowledgement
-    from all replicas. Returns the published messages.
+    Each kind is appended to its topic at ``target`` (a topic folder location
+    or, with ``fmt="kafka"``, the Kafka servers; writes require
+    acknowledgement from all replicas). Without a target the topics go to a
+    new folder under the shared checkpoint folder. Returns what the topics
+    hold afterwards (``topic, key, value``); for Kafka, the messages sent.
     """
     messages = entity_messages(spark, folder)
-    if target is not None:
-        for topic in ENTITY_TOPICS:
-            write_topic(messages.filter(F.col("topic") == topic), target, topic, fmt)
-    return messages
+    location = target or new_work_dir(spark, "published")
+    for topic in ENTITY_TOPICS:
+        write_topic(messages.filter(F.col("topic") == topic), location, topic, fmt)
+    if fmt == "kafka":
+        return messages
+    parts = [read_topic_source(spark, location, topic).select("topic", "key", "value")
+             for topic in ENTITY_TOPICS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def _topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
@@ -83,26 +89,12 @@ def business_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return M.decode_entities(values, schemas.BUSINESS)[1]
 
 
-def latest_entities(messages: DataFrame, schema: T.StructType, key_field: str) -> DataFrame:
-    """Newest message per key by offset; tombstones remove the key.
-
-    Only the newest value of each key is decoded. The key field comes from
-    the message key; offset and timestamp of the message are kept.
-    """
-    keyed = (M.distinct_messages(messages)
-             .select(M.text("key").alias("__key"), "offset", "value", "timestamp"))
-    newest = latest_by_key(keyed, "__key", "offset", deleted=F.col("value").isNull())
-    rows, _quarantine = M.decode_values(newest, schema, keep=["__key", "offset", "timestamp"])
-    cols = [F.col("__key").alias(f) if f == key_field else F.col(f) for f in schema.fieldNames()]
-    return rows.select(*cols, "offset", "timestamp")
-
-
 def latest_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_entities(_topic(spark, folder, "businesses"), schemas.BUSINESS, "business_id")
+    return M.latest_entities(_topic(spark, folder, "businesses"), schemas.BUSINESS, "business_id")
 
 
 def latest_users(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_entities(_topic(spark, folder, "users"), schemas.USER, "user_id")
+    return M.latest_entities(_topic(spark, folder, "users"), schemas.USER, "user_id")
 
 
 def decode_employees(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,13 +131,15 @@ def _json_spec(schema: T.StructType) -> str:
     return "{" + ", ".join(f'"{f.name}": {names[f.dataType]}' for f in schema.fields) + "}"
 
 
-def _latest_sql(topic: str, schema: T.StructType, key_field: str) -> str:
+def _latest_sql(topic: str, schema: T.StructType, key_field: str,
+                with_timestamp: bool = True) -> str:
     cols = ", ".join(f"decode(key) AS {f}" if f == key_field else f"j.{f}"
                      for f in schema.fieldNames())
+    stamp = ", timestamp" if with_timestamp else ""
     return f"""
 WITH m AS (SELECT DISTINCT * FROM feed_messages WHERE topic = '{topic}'),
 l AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn FROM m)
-SELECT {cols}, "offset", timestamp
+SELECT {cols}, "offset"{stamp}
 FROM (SELECT *, json_transform(decode(value), '{_json_spec(schema)}') AS j
       FROM l WHERE rn = 1 AND value IS NOT NULL)
 """
@@ -153,6 +147,9 @@ FROM (SELECT *, json_transform(decode(value), '{_json_spec(schema)}') AS j
 
 LATEST_BUSINESSES_SQL = _latest_sql("businesses", schemas.BUSINESS, "business_id")
 LATEST_USERS_SQL = _latest_sql("users", schemas.USER, "user_id")
+# The latest-business table a streaming job keeps holds the offset, not the time.
+LATEST_BUSINESSES_TABLE_SQL = _latest_sql("businesses", schemas.BUSINESS, "business_id",
+                                          with_timestamp=False)
 
 _EMP = _json_spec(schemas.EMPLOYEE_V2)
 DECODE_VERSIONED_EMPLOYEES_SQL = f"""

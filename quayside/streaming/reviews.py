@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from quayside import schemas
 from quayside.operators import dimensions as D
 from quayside.operators import reviews as R
-from quayside.operators.messages import decode_values
+from quayside.operators.messages import decode_values, distinct_messages
+from quayside.operators.messages import text as decode_text
 from quayside.sources.keyed_table import KeyedTable
 from quayside.streaming.common import (append_batch, batch_path, read_batches, run_available,
                                        start)
@@ -80,14 +81,33 @@ def business_windows_job(reviews: DataFrame, businesses: DataFrame, users: DataF
     return _run(windows, checkpoint, write, trigger, "update")
 
 
+def latest_table(spark: SparkSession, kind: str, path: str) -> KeyedTable:
+    """The latest record per key of a dimension topic, with its offset."""
+    schema, key, _payload = _kind(kind)
+    stored = T.StructType(schema.fields + [T.StructField("offset", T.LongType())])
+    return KeyedTable(spark, path, stored, key, order="offset")
+
+
 def dimension_history_job(messages: DataFrame, kind: str, history_path: str, checkpoint: str,
-                          trigger: dict | None = None):
+                          latest_path: str | None = None, trigger: dict | None = None):
     """Append the versions carried by a changelog topic ('businesses' or
-    'users') to a history table, once per micro-batch."""
+    'users') to a history table, once per micro-batch; with ``latest_path``,
+    also keep the latest record per key (tombstones delete the key)."""
     schema, key, payload = _kind(kind)
+    latest = latest_table(messages.sparkSession, kind, latest_path) if latest_path else None
+    if latest is not None:
+        latest.create()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(D.changelog_versions(batch, schema, key, payload), history_path, batch_id)
+        if latest is not None:
+            records, _quarantine = decode_values(
+                distinct_messages(batch).filter(F.col("value").isNotNull()), schema,
+                keep=[decode_text("key").alias("__key"), "offset"])
+            records = records.withColumn(key, F.col("__key")).drop("__key")
+            tombstones = (distinct_messages(batch).filter(F.col("value").isNull())
+                          .select(decode_text("key").alias(key), "offset"))
+            latest.merge(records, tombstones, order="offset", number=batch_id + 1)
 
     return _run(messages, checkpoint, write, trigger)
 

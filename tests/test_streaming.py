@@ -169,3 +169,28 @@ def test_keyed_table_changes_and_compaction(spark, tmp_path):
     assert ordered.snapshots()[-1] == 3
     ordered.upsert(rows(post(1, "C", 1)), order="line_no", number=4)  # re-inserted after delete
     assert sorted((r["postid"], r["title"]) for r in ordered.read().collect()) == [(1, "C"), (2, "X")]
+
+
+def test_latest_table_orders_tombstones_by_offset(spark, tmp_path):
+    from quayside.streaming import reviews as SR
+    source = str(tmp_path / "src")
+    at = dt.datetime(2017, 6, 1)
+
+    def msgs(rows):
+        # Made-up changelog messages: (key, value or None for a tombstone, offset).
+        return spark.createDataFrame(
+            [(k.encode(), None if v is None else v.encode(), "businesses", 0, o, at)
+             for k, v, o in rows], schemas.MESSAGE)
+
+    doc = '{{"business_id": "{k}", "name": "{n}", "type": "business"}}'
+    msgs([("b1", doc.format(k="b1", n="new"), 10), ("b2", doc.format(k="b2", n="x"), 3)]) \
+        .write.mode("append").parquet(source)
+    job = SR.dimension_history_job
+    job(read_files_stream(spark, source, schemas.MESSAGE), "businesses", str(tmp_path / "h"),
+        str(tmp_path / "ck"), latest_path=str(tmp_path / "latest"))
+    # A late tombstone for b1 (older offset) and a newer one for b2.
+    msgs([("b1", None, 5), ("b2", None, 4)]).write.mode("append").parquet(source)
+    job(read_files_stream(spark, source, schemas.MESSAGE), "businesses", str(tmp_path / "h"),
+        str(tmp_path / "ck"), latest_path=str(tmp_path / "latest"))
+    rows = SR.latest_table(spark, "businesses", str(tmp_path / "latest")).read().collect()
+    assert [(r["business_id"], r["name"], r["offset"]) for r in rows] == [("b1", "new", 10)]
