@@ -28,14 +28,39 @@ HOT_KEY_INTERVALS = 16
 
 
 def effective_versions(versions: DataFrame, key: str, time_us: str, order: str,
-                       payload: list[str]) -> DataFrame:
-    """``key, time_us, eff``: the version in force from each version time on
-    (the greatest ``order`` among versions at or before that time)."""
-    w = (Window.partitionBy(key).orderBy(time_us)
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    eff = F.max(F.struct(F.col(order).alias("__order"), *[F.col(c) for c in payload])).over(w)
-    return (versions.select(key, time_us, eff.alias("eff"))
-            .dropDuplicates([key, time_us]))
+                       payload: list[str],
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``key, time_us, eff, __next``: the version in force from each version
+    time on (the greatest ``order`` among versions at or before that time)
+    and the next version time of the key (null for the last).
+
+    "Greatest so far" is a running maximum, so it is computed per (key, time
+    bucket) and joined with a carry-in from the key's earlier buckets: a key
+    with a very long history is spread over its buckets, and only the small
+    table of per-bucket maxima is ordered per key.
+    """
+    width = int(bucket_seconds) * 1_000_000
+    version = F.struct(F.col(order).alias("__order"), *[F.col(c) for c in payload])
+    vb = versions.select(key, time_us, version.alias("__ver"),
+                         F.floor(F.col(time_us) / width).alias("__b"))
+    per_bucket = vb.groupBy(key, "__b").agg(F.max("__ver").alias("__bmax"),
+                                            F.min(time_us).alias("__bfirst"))
+    earlier = Window.partitionBy(key).orderBy("__b")
+    carry = per_bucket.select(
+        key, "__b",
+        F.max("__bmax").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
+        F.lead("__bfirst").over(earlier).alias("__next_bucket_first"))
+    within = (Window.partitionBy(key, "__b").orderBy(time_us)
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    times = Window.partitionBy(key, "__b").orderBy(time_us)
+    local = (vb.withColumn("__run", F.max("__ver").over(within))
+             .dropDuplicates([key, "__b", time_us])
+             .withColumn("__lead", F.lead(time_us).over(times)))
+    joined = local.join(carry, [key, "__b"])
+    eff = F.when(F.col("__carry").isNull(), F.col("__run")).otherwise(
+        F.greatest(F.col("__carry"), F.col("__run")))
+    nxt = F.coalesce(F.col("__lead"), F.col("__next_bucket_first"))
+    return joined.select(key, time_us, eff.alias("eff"), nxt.alias("__next"))
 
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time_us: str,
@@ -55,7 +80,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, v
     windows.
     """
     cols = [present] + [c for c in payload if c != present]
-    eff = effective_versions(versions, key, version_time_us, order, cols)
+    eff = effective_versions(versions, key, version_time_us, order, cols, bucket_seconds)
     limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(facts)
     joined = _broadcast_intervals(facts, eff, key, fact_time, version_time_us, bucket_seconds,
                                   limit)
@@ -77,12 +102,12 @@ def _broadcast_intervals(facts: DataFrame, eff: DataFrame, key: str, fact_time:
     intervals of its own bucket.
     """
     width = int(bucket_seconds) * 1_000_000
-    by_key = Window.partitionBy(key)
-    intervals = materialize(eff.select(
-        key, F.col(version_time_us).alias("__from"),
-        F.lead(version_time_us).over(by_key.orderBy(version_time_us)).alias("__to"),
-        F.count(F.lit(1)).over(by_key).alias("__nv"),
-        F.col("eff").alias("__v")), "asof-intervals")
+    # Intervals per key, counted with a grouped (partial) aggregation.
+    counts = eff.groupBy(key).agg(F.count(F.lit(1)).alias("__nv"))
+    intervals = materialize(
+        eff.join(counts, key).select(key, F.col(version_time_us).alias("__from"),
+                                     F.col("__next").alias("__to"), "__nv",
+                                     F.col("eff").alias("__v")), "asof-intervals")
     is_hot = F.col("__nv") > HOT_KEY_INTERVALS
     sizes = {r["hot"]: r["n"] for r in
              intervals.groupBy(is_hot.alias("hot")).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -121,22 +146,26 @@ def _bucket_windows(facts: DataFrame, eff: DataFrame, key: str, fact_time: str,
          .withColumn("__b", F.floor(F.col("__t") / width)))
     buckets = f.select(key, "__b").distinct()
 
-    # Carry-in: the version in force at each (key, bucket) start.
-    starts = buckets.select(key, (F.col("__b") * width).alias("__t"), F.col("__b"),
-                            F.lit(1).alias("__k"), F.lit(None).alias("eff"))
-    marks = eff.select(key, F.col(version_time_us).alias("__t"), F.lit(None).cast("bigint").alias("__b"),
-                       F.lit(0).alias("__k"), "eff")
-    w_key = Window.partitionBy(key).orderBy("__t", "__k").rowsBetween(Window.unboundedPreceding, 0)
-    carry = (marks.unionByName(starts.withColumn("eff", F.lit(None).cast(marks.schema["eff"].dataType)))
-             .withColumn("__c", F.last("eff", ignorenulls=True).over(w_key))
-             .filter(F.col("__k") == 1)
-             .select(key, "__b", "__t", F.lit(0).alias("__k"), F.col("__c").alias("eff")))
+    # Carry-in: the version in force at each (key, bucket) start, the
+    # greatest of the per-bucket maxima of the key's earlier buckets. Only
+    # one row per (key, bucket) is ordered per key, however long the history.
+    eff_type = eff.schema["eff"].dataType
+    maxima = (eff.withColumn("__b", F.floor(F.col(version_time_us) / width))
+              .groupBy(key, "__b").agg(F.max("eff").alias("eff"))
+              .withColumn("__k", F.lit(1)))
+    wanted = buckets.select(key, "__b", F.lit(None).cast(eff_type).alias("eff"),
+                            F.lit(0).alias("__k"))
+    w_key = Window.partitionBy(key).orderBy("__b", "__k").rowsBetween(Window.unboundedPreceding, 0)
+    carry = (maxima.unionByName(wanted)
+             .withColumn("__c", F.max("eff").over(w_key))
+             .filter(F.col("__k") == 0)
+             .select(key, "__b", (F.col("__b") * width).alias("__t"), F.lit(0).alias("__k"),
+                     F.col("__c").alias("eff")))
 
     # Versions starting inside a bucket that has facts.
     inside = (eff.withColumn("__b", F.floor(F.col(version_time_us) / width))
               .join(buckets, [key, "__b"], "left_semi")
               .select(key, "__b", F.col(version_time_us).alias("__t"), F.lit(1).alias("__k"), "eff"))
-    eff_type = carry.schema["eff"].dataType
     fact_rows = f.select(key, "__b", "__t", F.lit(2).alias("__k"),
                          F.lit(None).cast(eff_type).alias("eff"),
                          F.struct(*[F.col(c) for c in fact_cols]).alias("__fact"))
