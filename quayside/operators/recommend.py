@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.ids import dense_ids
+from quayside.operators.joins import join_dimension
 
 # Model settings: implicit preferences from star ratings.
 RANK, REG_PARAM, ALPHA, MAX_ITER, SEED = 10, 0.01, 1.0, 5, 42
@@ -35,9 +36,12 @@ def surrogate_ids(business_idx: DataFrame, user_idx: DataFrame) -> DataFrame:
 
 def indexed_ratings(ratings: DataFrame, user_idx: DataFrame, business_idx: DataFrame) -> DataFrame:
     """``user, item, rating``: ratings of known users and businesses with stars."""
-    return (ratings.filter(F.col("stars").isNotNull())
-            .join(user_idx, "user_id").join(business_idx, "business_id")
-            .select("user", "item", F.col("stars").cast("double").alias("rating")))
+    rated = ratings.filter(F.col("stars").isNotNull()).select("user_id", "business_id", "stars")
+    # Id tables have one row per key; broadcast after a row count, so a
+    # business with a large share of the ratings never lands in one task.
+    with_user = join_dimension(rated, user_idx, "user_id")
+    with_item = join_dimension(with_user, business_idx, "business_id")
+    return with_item.select("user", "item", F.col("stars").cast("double").alias("rating"))
 
 
 def indexed_businesses(businesses: DataFrame, business_idx: DataFrame) -> DataFrame:
