@@ -194,3 +194,29 @@ def test_latest_table_orders_tombstones_by_offset(spark, tmp_path):
         str(tmp_path / "ck"), latest_path=str(tmp_path / "latest"))
     rows = SR.latest_table(spark, "businesses", str(tmp_path / "latest")).read().collect()
     assert [(r["business_id"], r["name"], r["offset"]) for r in rows] == [("b1", "new", 10)]
+
+
+def test_late_review_updates_its_window(spark, tmp_path):
+    from quayside.plans.inputs import REVIEW_TABLE
+    from quayside.streaming import reviews as SR
+    businesses = spark.createDataFrame([("b1", "Cafe", "Leeds", 5)],
+                                       "business_id string, name string, city string, review_count bigint")
+    for c, t in (("address", "string"), ("latitude", "double"), ("longitude", "double"),
+                 ("postal_code", "string")):
+        businesses = businesses.withColumn(c, F.lit(None).cast(t))
+    users = spark.createDataFrame([("u1", "2015-01-01", 4.0, 1, "someone")],
+                                  "user_id string, yelping_since string, average_stars double, fans bigint, name string")
+    start = dt.datetime(2017, 6, 1)
+
+    def reviews(rows):
+        return spark.createDataFrame(
+            [("b1", 0, "2017-01-01", 0, rid, stars, "t", "review", 0, "u1", start + dt.timedelta(seconds=s))
+             for rid, stars, s in rows], REVIEW_TABLE)
+
+    source, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "ck")
+    reviews([("r1", 5, 1), ("r2", 4, 25)]).write.mode("append").parquet(source)
+    SR.business_windows_job(read_files_stream(spark, source, REVIEW_TABLE), businesses, users, table, ckpt)
+    reviews([("r3", 3, 2)]).write.mode("append").parquet(source)  # arrives late for window 0
+    SR.business_windows_job(read_files_stream(spark, source, REVIEW_TABLE), businesses, users, table, ckpt)
+    got = sorted((r["window_start"], r["stars"]) for r in SR.window_table(spark, table).read().collect())
+    assert got == [(start, 8), (start + dt.timedelta(seconds=20), 4)]
