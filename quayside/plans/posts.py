@@ -136,11 +136,11 @@ def stored_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_posts(spark: SparkSession, folder: str, ids: list[int] | None = None) -> DataFrame:
-    """Stored posts for a list of ids. Without ids, every accepted Id of the
-    dump is looked up, so all stored posts come back."""
+    """Stored posts for a list of ids. Without ids, every stored id is looked
+    up, so all stored posts come back."""
     store = stored_posts(spark, folder)
     if ids is None:
-        keys = _tagged(spark, folder).select("postid")
+        keys = store.select("postid")
     else:
         keys = spark.createDataFrame([(int(i),) for i in ids], "postid bigint")
     return semi_lookup(store, keys, "postid")
