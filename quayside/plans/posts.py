@@ -187,6 +187,8 @@ def dump_report(lines: DataFrame, output: str, month: str, tag: str | None = Non
     ``output/rejected``. The reports read the stored posts, not the XML.
     """
     spark = lines.sparkSession
+    if "line_no" not in lines.columns:  # a raw text dump carries no line numbers
+        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
     parsed = O.parse_records(lines)
     store = KeyedTable(spark, f"{output}/posts", schemas.TAGGED_POST, "postid")
     store.write(parsed.filter("accepted").select(

@@ -50,3 +50,15 @@ def test_dump_report_side_reports(spark, sf_small, tmp_path):
     assert [tuple(r) for r in report.busiest.collect()] == con.execute(P.BUSIEST_MONTH_SQL).fetchall()
     assert report.posts.count() == len(posts)
     assert report.rejected.count() == len(con.execute(P.REJECTED_POST_LINES_SQL).fetchall())
+
+
+def test_dump_report_reads_a_text_dump(spark, tmp_path):
+    from quayside.sources.files import read_lines
+    from tests.test_edge_cases import DUMP
+    path = tmp_path / "dump.xml"
+    path.write_text("\n".join(DUMP) + "\n", encoding="utf-8")
+    report = P.dump_report(read_lines(spark, str(path)), str(tmp_path / "out"), "2014-07", "storm")
+    assert sorted(r["postid"] for r in report.posts.collect()) == [1, 2, 3, 4, 5, 6]
+    assert report.month_total.first()["n"] == 2
+    assert [tuple(r) for r in report.busiest.collect()] == [("2014-08", 2)]
+    assert report.rejected.count() == 5
