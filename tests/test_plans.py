@@ -62,3 +62,15 @@ def test_no_test_folder_names_in_library():
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), encoding="utf-8") as fh:
                     assert "testdata" not in fh.read(), name
+
+
+def test_library_and_tests_stand_alone():
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for top in ("quayside", "tests"):
+        for folder, _dirs, files in os.walk(os.path.join(root, top)):
+            for name in files:
+                if name.endswith(".py"):
+                    with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                        text = fh.read()
+                    for banned in ("import _checks", "from _checks", "__spark_entry__"):
+                        assert banned not in text or name == "test_plans.py", (name, banned)
