@@ -33,7 +33,7 @@ def build_session(master: str | None = None, app_name: str = "quayside",
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the session settings that results depend on (time zone, ANSI)."""
+    """Pin the setting that results depend on: dates are read and written in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
