@@ -62,3 +62,10 @@ def test_dense_ids_match_sorted_order(spark):
     want = {k: i for i, k in enumerate(sorted({k for k in keys if k is not None},
                                                key=lambda s: s.encode()))}
     assert got == want
+
+
+def test_load_signups_splits_all_requests(spark, odd_dir):
+    added, rejected = P.load_signups(spark, odd_dir)
+    total = P.inputs.signups(spark, odd_dir).count()
+    assert added.count() + rejected.count() == total
+    assert added.count() == P.append_signups(spark, odd_dir).count()
