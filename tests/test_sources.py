@@ -76,3 +76,20 @@ def test_sql_binds_parameters(spark):
     q = "SELECT postid, year_month(creationdate) AS month FROM posts_check WHERE year_month(creationdate) = :m"
     assert [tuple(r) for r in sql(spark, q, m="2014-07").collect()] == [(1, "2014-07")]
     assert sql(spark, q, m="2014-07' OR '1'='1").count() == 0
+
+
+def test_topic_stream_resumes_after_restart(spark, tmp_path):
+    from quayside.streaming.common import append_batch, read_batches, run_available
+    from quayside.schemas import MESSAGE
+    location, out, ckpt = str(tmp_path / "topics"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_topic(_messages(spark, 6), location, "t4", partitions=2)
+
+    def copy(batch, batch_id):
+        append_batch(batch, out, batch_id)
+
+    run_available(read_topic(spark, location, "t4", stream=True), ckpt, batch_fn=copy)
+    write_topic(_messages(spark, 4, "more"), location, "t4", partitions=2)
+    run_available(read_topic(spark, location, "t4", stream=True), ckpt, batch_fn=copy)
+    seen = read_batches(spark, out, MESSAGE)
+    assert seen.count() == 7 + 5
+    assert seen.select("partition", "offset").distinct().count() == 12
