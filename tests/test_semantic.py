@@ -116,3 +116,15 @@ def test_concept_terms_are_top_signed_weights(spark, sf_mid):
         assert got == [vocab[t] for t in want]
         lead = np.argmax(np.abs(col))
         assert col[lead] > 0
+
+
+def test_document_concepts_unit_rows(spark, sf_mid):
+    from pyspark.sql import functions as F
+    rows = P.document_concepts(spark, sf_mid)
+    norms = rows.groupBy("review_id").agg(F.sum(F.col("unit_value") ** 2).alias("n2"),
+                                          F.sum(F.col("value") ** 2).alias("v2")).collect()
+    assert norms
+    for r in norms:
+        assert (r["v2"] == 0 and r["n2"] == 0) or abs(r["n2"] - 1.0) < 1e-9
+    k = P.fit_model(spark, sf_mid).v.shape[1]
+    assert rows.count() == P.multi_term_documents(spark, sf_mid).count() * k
