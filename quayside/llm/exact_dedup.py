@@ -17,7 +17,8 @@ one decision. A row without ``doc_id`` never stays when a copy has one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,24 @@ from pyspark.sql import functions as F
 from quayside.session import materialize, new_work_dir
 from quayside.sources.tables import read_table
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many partitions hold little state each; do not reserve megabytes of disk for all of them.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def sha256(body: Column) -> Column:
@@ -45,20 +62,17 @@ def remember(stream: DataFrame, checkpoint: str) -> None:
     state = stream.groupBy("digest").agg(
         F.max(F.struct("doc_id", "locator")).alias("keeper"),
         F.count(F.lit(1)).alias("copies"))
-    before = spark.conf.get(PROVIDER_CONF)
-    spark.conf.set(PROVIDER_CONF, STATE_STORE)
-    try:
+    with _state_on_disk(spark):
         query = (state.writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(PROVIDER_CONF, before)
     query.awaitTermination()
 
 
 def known_digests(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The state as a table: digest, keep_id, locator and group_size."""
-    state = spark.read.format("statestore").load(checkpoint)
+    """The state, written as a table: digest, keep_id, locator and group_size."""
+    with _state_on_disk(spark):
+        state = materialize(spark.read.format("statestore").load(checkpoint), "digests")
     keeper, copies = (F.col("value")[name] for name in state.schema["value"].dataType.names)
     return state.select(F.col("key.digest").alias("digest"), keeper["doc_id"].alias("keep_id"),
                         keeper["locator"].alias("locator"), copies.alias("group_size"))
@@ -91,7 +105,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     arrivals(docs, digest).write.parquet(inbox)
     arrived = spark.read.parquet(inbox)
     remember(spark.readStream.schema(arrived.schema).parquet(inbox), checkpoint)
-    known = materialize(known_digests(spark, checkpoint), "digests")
+    known = known_digests(spark, checkpoint)
     decided = arrived.drop("locator").join(known, "digest")
     colliding = materialize(_colliding(docs, known, digest), "collisions")
     if not colliding.isEmpty():
