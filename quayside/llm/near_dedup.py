@@ -7,6 +7,9 @@ bands give 256 tables, for an eighth of the hashing. Two documents are
 candidates if any left and any right band agree, which documents with a
 similarity of 0.75 miss with a probability of 0.0003, those with 0.85 with
 less than 0.000001. Candidates are confirmed on their full shingle sets.
+Where a bucket holds several components, a pair must also agree in at least
+``MIN_AGREEING`` of its MinHash values, which similar pairs miss with a
+probability of 0.00003.
 
 Documents with equal sets are merged first. Within a table, members are then
 compared with the smallest one; only members still outside the bucket's main
@@ -24,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -37,6 +40,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 16       # in each of the two collections
 BAND_HASHES = 3  # MinHash values in a band
+MIN_AGREEING = 55  # of all 96 MinHash values
 
 _RANDOM = np.random.default_rng(20240)
 _POSITION = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -46,7 +50,7 @@ _ADD = _RANDOM.integers(0, 2**63, 2 * BANDS * BAND_HASHES, dtype=np.uint64)
 _CHUNK = 1 << 16  # shingles hashed at a time, so they stay in the CPU's cache
 
 SIGNATURE = ("doc_id long, n_shingles long, set_key binary, "
-             "left_bands array<long>, right_bands array<long>")
+             "left_bands array<long>, right_bands array<long>, sketch array<long>")
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -81,9 +85,9 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
+def _bands(values: np.ndarray) -> np.ndarray:
     """The keys of all left and right bands, told apart by their number."""
-    values = min_hashes(sets).reshape(len(sets), 2 * BANDS, BAND_HASHES)
+    values = values.reshape(len(values), 2 * BANDS, BAND_HASHES)
     keys = (_mixed(values) * _MULTIPLY[:BAND_HASHES]).sum(axis=2, dtype=np.uint64)
     return _mixed(keys + np.arange(2 * BANDS, dtype=np.uint64)).view(np.int64)
 
@@ -92,15 +96,19 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         full = [s for s in sets if len(s)]
-        bands = _bands(full) if full else np.empty((0, 2 * BANDS), np.int64)
-        ends = np.cumsum([0] + [BANDS * (len(s) > 0) for s in sets]).astype(np.int32)
+        values = min_hashes(full)
+        bands = _bands(values)
+        filled = np.cumsum([0] + [len(s) > 0 for s in sets]).astype(np.int32)
+        # Six well mixed bits of each value, in a byte.
+        sketch = (_mixed(values) & np.uint64(63)).astype(np.uint8).view(np.int64)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id").cast(pa.int64()),
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            pa.ListArray.from_arrays(ends, np.ascontiguousarray(bands[:, :BANDS]).ravel()),
-            pa.ListArray.from_arrays(ends, np.ascontiguousarray(bands[:, BANDS:]).ravel()),
-        ], ["doc_id", "n_shingles", "set_key", "left_bands", "right_bands"])
+            pa.ListArray.from_arrays(filled * BANDS, bands[:, :BANDS].ravel()),
+            pa.ListArray.from_arrays(filled * BANDS, bands[:, BANDS:].ravel()),
+            pa.ListArray.from_arrays(filled * sketch.shape[1], sketch.ravel()),
+        ], ["doc_id", "n_shingles", "set_key", "left_bands", "right_bands", "sketch"])
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +160,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(rows.select("a", "b", "x", "y"), _similar, "a long, b long", "links")
 
 
-def _across(buckets: DataFrame, components: DataFrame) -> DataFrame:
+def _agreeing(a: str, b: str) -> Column:
+    """Number of MinHash values in which two sketches agree, that is of equal bytes.
+
+    Adding 63 to a byte of six bits sets its seventh bit unless the byte is zero.
+    """
+    differing = [F.bit_count((F.col(a)[i].bitwiseXOR(F.col(b)[i]) + F.lit(0x3F3F3F3F3F3F3F3F))
+                             .bitwiseAND(F.lit(0x4040404040404040))) for i in range(len(_MULTIPLY) // 8)]
+    return F.lit(len(_MULTIPLY)) - sum(differing[1:], differing[0])
+
+
+def _across(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs within a bucket that are not yet in one component.
 
     One side always lies outside the component that holds most of the bucket.
@@ -164,11 +182,13 @@ def _across(buckets: DataFrame, components: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
                                 F.count(F.lit(1)).alias("parts"))
             .filter("parts > 1").drop("parts"))
-    members = materialize(members.join(main, "key"), "open-buckets")
+    members = materialize(members.join(main, "key").join(sets.select("member", "sketch"), "member"),
+                          "open-buckets")
     strays = members.filter("component <> main").select(
         "key", F.col("member").alias("stray"), F.col("n").alias("stray_n"),
-        F.col("component").alias("stray_component"))
-    return _pairs(strays.join(members, "key").filter("component <> stray_component"),
+        F.col("component").alias("stray_component"), F.col("sketch").alias("stray_sketch"))
+    return _pairs(strays.join(members, "key").filter("component <> stray_component")
+                  .filter(_agreeing("sketch", "stray_sketch") >= MIN_AGREEING),
                   "stray", "stray_n", "member", "n")
 
 
@@ -184,7 +204,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialize(
         signatures.filter("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
         .agg(F.min("doc_id").alias("member"), F.first("n_shingles").alias("n"),
-             F.first("left_bands").alias("left_bands"), F.first("right_bands").alias("right_bands")),
+             F.first("left_bands").alias("left_bands"), F.first("right_bands").alias("right_bands"),
+             F.first("sketch").alias("sketch")),
         "shingle-sets")
     buckets = _buckets(sets)
     linked = materialize(buckets.select(F.col("member").alias("doc_id")).distinct(), "members")
@@ -193,7 +214,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = materialize(_pairs(buckets.filter("member <> lowest.member"),
                               "member", "n", "lowest.member", "lowest.n"), "pairs")
     links = _confirmed(near, shingles)
-    further = _across(buckets, connected_components(links)).join(near, ["a", "b"], "left_anti")
+    further = _across(buckets, connected_components(links), sets).join(near, ["a", "b"], "left_anti")
     components = connected_components(links.unionByName(_confirmed(further, shingles)))
     labels = (sets.select("set_key", "member")
               .join(components.withColumnRenamed("node", "member"), "member", "left")
