@@ -60,5 +60,7 @@ def fit_in_one_task(rows: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes:
         table = pa.Table.from_batches(list(batches))
         yield pa.RecordBatch.from_arrays([pa.array([fit(table)], pa.binary())], ["model"])
 
+    if rows.isEmpty():
+        return fit(rows.toArrow())
     ship_package(rows.sparkSession)
     return bytes(rows.coalesce(1).mapInArrow(step, "model binary").first()[0])

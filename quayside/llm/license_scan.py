@@ -45,7 +45,7 @@ EQUIVALENT = [("licence", "license"), ("licenced", "licensed"), ("v2", "version
 def canonical_lines(text: str) -> Column:
     """The lines of a text in canonical form, without copyright lines and empty ones."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    lines = F.transform(F.split(plain, r"\s*\n\s*"), F.trim)
+    lines = F.transform(F.split(plain, r"\s*\n\s*"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(
         r"^(copyright|c) .*\d{4}|^copyright |^all rights reserved$"))
 

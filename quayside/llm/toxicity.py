@@ -12,8 +12,8 @@ chance explains among so many terms, and those that do so among the documents
 holding one of the former: words that matter only next to another one.
 
 Defined results: null, empty and unknown texts have no terms and get the
-model's base rate. Without two classes to learn from, every score is the
-share of toxic training documents.
+model's base rate. Without two classes to learn from, every score is about
+the share of toxic training documents; without labels, nothing is rejected.
 """
 
 from __future__ import annotations
@@ -116,7 +116,7 @@ def _telling(term: np.ndarray, document: np.ndarray, toxic: np.ndarray, terms: i
 
 def train(documents: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
     """Fit a machine on term hashes (uint64) and labels (0 or 1) with AdaGrad."""
-    rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    rate = (toxic.sum() + 0.5) / (len(toxic) + 2)  # below one half without documents
     random = np.random.default_rng(7)
     hashes, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *documents]), return_inverse=True)
     document = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
