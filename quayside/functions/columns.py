@@ -36,9 +36,10 @@ def month_bounds_ms(month: str) -> tuple[Column, Column]:
     """Half-open [start, end) of a ``yyyy-MM`` month, in epoch ms literals.
 
     Filtering a month as a range on the raw column lets the predicate reach
-    the Parquet scan as min/max statistics.
+    the Parquet scan as min/max statistics. Both are null for a text that is no
+    month, so no row lies between them.
     """
-    start = F.to_timestamp(F.lit(f"{month}-01"), "yyyy-MM-dd")
+    start = F.try_to_timestamp(F.lit(f"{month}-01"), F.lit("yyyy-MM-dd"))
     return F.unix_millis(start), F.unix_millis(F.add_months(start, 1).cast("timestamp"))
 
 

@@ -9,6 +9,8 @@ the reason, never silently into the output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +27,9 @@ def utf8(col: Column | str) -> Column:
 
 
 def text(col: Column | str) -> Column:
+    """Bytes read as UTF-8; null where they are something else."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.decode(c, "UTF-8")
+    return F.try_validate_utf8(c.cast("string"))
 
 
 def null_to_empty(col: str) -> Column:
@@ -59,9 +62,10 @@ def decode_values(messages: DataFrame, schema: T.StructType, value: Column | Non
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     body = text("value") if value is None else value
-    parsed = messages.withColumn(
-        "__doc", F.from_json(body, with_corrupt,
-                             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
+    doc = F.from_json(body, with_corrupt,
+                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # A generated column is computed once, however many fields are read from it.
+    parsed = messages.withColumn("__doc", F.explode(F.array(doc)))
     bad = F.col("__doc").isNull() | F.col(f"__doc.{CORRUPT}").isNotNull()
     rows = parsed.filter(~bad).select(*[F.col(f"__doc.{f}").alias(f) for f in schema.fieldNames()],
                                       *(keep or []))
@@ -100,6 +104,18 @@ def to_versioned_messages(df: DataFrame, schema_id: Column, schemas: dict[int, T
                      schema_id.cast("int").alias("schema_id"))
 
 
+def _reader_of(written: T.StructType, target: T.StructType) -> Callable[[Column], Column]:
+    """Turn a record written with one schema into the fields of another."""
+    names = set(written.fieldNames())
+
+    def read(doc: Column) -> Column:
+        fields = [(doc[f.name] if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in target.fields]
+        return F.when(doc.isNotNull(), F.struct(*fields, doc[CORRUPT].alias(CORRUPT)))
+
+    return read
+
+
 def from_versioned_messages(messages: DataFrame, schemas: dict[int, T.StructType],
                             target: T.StructType, keep: list[str] | None = None
                             ) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +127,7 @@ def from_versioned_messages(messages: DataFrame, schemas: dict[int, T.StructType
     """
     v = F.col("value")
     magic_ok = (F.length(v) >= 5) & (F.substring(v, 1, 1) == F.lit(MAGIC_BYTE))
-    sid = F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("int")
+    sid = F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).try_cast("int")
     body = text(F.substring(v, 6, 1 << 30))
     framed = messages.withColumn("schema_id", F.when(magic_ok, sid))
     parsed = None
@@ -119,18 +135,15 @@ def from_versioned_messages(messages: DataFrame, schemas: dict[int, T.StructType
         with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
         doc = F.from_json(body, with_corrupt,
                           {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-        names = set(schema.fieldNames())
-        as_target = F.struct(*[(doc[f.name] if f.name in names else F.lit(None))
-                               .cast(f.dataType).alias(f.name) for f in target.fields],
-                             doc[CORRUPT].alias(CORRUPT))
+        as_target = F.transform(F.array(doc), _reader_of(schema, target))[0]
         cond = F.col("schema_id") == schema_id
         parsed = F.when(cond, as_target) if parsed is None else parsed.when(cond, as_target)
-    out = framed.withColumn("__doc", parsed)
+    out = framed.withColumn("__doc", F.explode(F.array(parsed)))
     bad = F.col("__doc").isNull() | F.col(f"__doc.{CORRUPT}").isNotNull()
     rows = out.filter(~bad).select(*(keep or []), "schema_id",
                                    *[F.col(f"__doc.{f}").alias(f) for f in target.fieldNames()])
     reason = (F.when(~F.coalesce(magic_ok, F.lit(False)), F.lit("bad header"))
-              .when(~F.col("schema_id").isin(*schemas.keys()), F.lit("unknown schema id"))
+              .when(~F.coalesce(F.col("schema_id").isin(*schemas.keys()), F.lit(False)), F.lit("unknown schema id"))
               .otherwise(F.lit("undecodable body")))
     quarantine = out.filter(bad).select(*messages.columns, reason.alias("reason"))
     return rows, quarantine
@@ -147,7 +160,7 @@ def latest_entities(messages: DataFrame, schema: T.StructType, key_field: str) -
     Only the newest value of each key is decoded. The key field comes from
     the message key; offset and timestamp of the message are kept.
     """
-    keyed = (distinct_messages(messages)
+    keyed = (messages
              .select(text("key").alias("__key"), "offset", "value", "timestamp"))
     newest = latest_by_key(keyed, "__key", "offset", deleted=F.col("value").isNull())
     rows, _quarantine = decode_values(newest, schema, keep=["__key", "offset", "timestamp"])

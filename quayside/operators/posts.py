@@ -16,11 +16,11 @@ from quayside.functions.columns import (POST_DATE_PATTERN, contains_ci, month_bo
                                         split_tags, to_epoch_ms, year_month)
 
 RECORD_MARK = "<row "
-# One element on the line, self-closing or with plain text content. Attribute
-# values hold no raw '<' in well-formed XML, so a second element or a cut-off
+# One element on the line, self-closing or with content of any kind. Attribute
+# values hold no raw '<' in well-formed XML, so a second row element or a cut-off
 # line fails this test.
-ONE_ELEMENT = r"^\s*<row\s[^<]*(/>|>[^<]*</row>)\s*$"
-DECIMAL = r"^-?[0-9]+$"
+ONE_ELEMENT = r"(?s)^\s*<row\s[^<]*(/>|[^</]>((?!<row\s|</row>).)*</row>)\s*\z"
+DECIMAL = r"^-?[0-9]+\z"
 ROW_ATTRIBUTES = "_Id STRING, _PostTypeId STRING, _CreationDate STRING, _Tags STRING, _Title STRING"
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
@@ -40,7 +40,8 @@ def parse_records(lines: DataFrame, col: str = "value") -> DataFrame:
     and ``accepted``; the input columns are kept.
     """
     attrs = F.from_xml(F.col(col), ROW_ATTRIBUTES, XML_OPTIONS)
-    parsed = record_lines(lines, col).withColumn("__r", attrs)
+    # A generated column is computed once, however many fields are read from it.
+    parsed = record_lines(lines, col).withColumn("__r", F.explode(F.array(attrs)))
     r = F.col("__r")
     postid = F.when(r["_Id"].rlike(DECIMAL), r["_Id"].try_cast("bigint"))
     typeid = F.when(r["_PostTypeId"].rlike(DECIMAL), r["_PostTypeId"].try_cast("int"))

@@ -30,7 +30,10 @@ def read_entity(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, D
     lines = spark.read.text(path).filter(F.trim("value") != "")
     parsed = lines.withColumn("__r", F.from_json(
         "value", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}))
-    bad_row = F.col("__r").isNull() | F.col(f"__r.{CORRUPT_RECORD}").isNotNull()
+    # As the only element of a list, a record can have no text after it.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<string>")) == 1
+    bad_row = (F.col("__r").isNull() | F.col(f"__r.{CORRUPT_RECORD}").isNotNull()
+               | ~F.coalesce(alone, F.lit(False)))
     good = parsed.filter(~bad_row).select(*[F.col(f"__r.{c}").alias(c) for c in schema.fieldNames()])
     bad = parsed.filter(bad_row).select("value")
     return good, bad

@@ -4,8 +4,8 @@ With ``fmt="kafka"`` these use Spark's Kafka source and sink (the connector
 package must be on the classpath). Otherwise a topic is stored as files with
 the message columns: either one message table holding many topics (a
 ``*.parquet`` path) or a folder per topic below ``location``, where every
-append is one ``batch=<id>`` sub-folder committed by Spark's ``_SUCCESS``
-marker. A streaming append writes sub-folder ``batch=<batch id>`` and skips a
+append is one ``batch=<name>`` sub-folder committed by Spark's ``_SUCCESS``
+marker. A streaming append names it by stream and micro-batch and skips a
 batch already committed, so a restart neither loses nor repeats messages.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.schemas import MESSAGE
+from quayside.streaming.common import batch_names
 
 MESSAGE_COLUMNS = MESSAGE.fieldNames()
 # Partitions of a topic folder when none is given.
@@ -31,17 +32,21 @@ def _topic_path(location: str, topic: str) -> str:
 def read_topic(spark: SparkSession, location: str, topic: str, start: str = "earliest",
                stream: bool = False, fmt: str = "parquet",
                options: dict[str, str] | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               checkpoint: str | None = None) -> DataFrame:
     """Messages of ``topic`` from the ``earliest`` or ``latest`` position.
 
     For Kafka, ``location`` is the bootstrap server list. A stored topic
     stream that starts at ``latest`` sees only messages whose offset is above
-    the highest stored offset of their partition when the stream is defined.
-    A batch read from ``latest`` is empty.
+    the highest stored offset of their partition when the stream is first defined.
+    With the stream's ``checkpoint`` folder given, those offsets are kept beside it,
+    so a restart also sees what was added while the stream was down. A batch read from ``latest`` is empty.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         reader = spark.readStream if stream else spark.read
+        if not stream and start == "latest":
+            return spark.createDataFrame([], MESSAGE)
         reader = (reader.format("kafka").option("kafka.bootstrap.servers", location)
                   .option("subscribe", topic).option("startingOffsets", start))
         if not stream:
@@ -62,6 +67,11 @@ def read_topic(spark: SparkSession, location: str, topic: str, start: str = "ear
     if start == "latest":
         seen = (spark.read.schema(MESSAGE).format(fmt).load(path).filter(of_topic)
                 .groupBy("partition").agg(F.max("offset").alias("__start")))
+        if checkpoint is not None:
+            kept = f"{checkpoint.rstrip('/')}.start-offsets"
+            if not _committed(spark, kept):
+                seen.write.mode("overwrite").parquet(kept)
+            seen = spark.read.parquet(kept)
         # One row per topic partition: small by construction.
         messages = (messages.join(F.broadcast(seen), "partition", "left")
                     .filter(F.col("__start").isNull() | (F.col("offset") > F.col("__start")))
@@ -86,10 +96,11 @@ def _frame(messages: DataFrame, topic: str, partitions: int, base_offset: int) -
 
 
 def _next_offset(spark: SparkSession, path: str, fmt: str) -> int:
-    try:
-        row = spark.read.schema(MESSAGE).format(fmt).load(path).agg(F.max("offset")).first()
-    except Exception:  # nothing stored yet
+    jvm = spark.sparkContext._jvm
+    stored = jvm.org.apache.hadoop.fs.Path(path)
+    if not stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(stored):
         return 0
+    row = spark.read.schema(MESSAGE).format(fmt).load(path).agg(F.max("offset")).first()
     return 0 if row[0] is None else int(row[0]) + 1
 
 
@@ -136,8 +147,10 @@ def write_topic_stream(messages: DataFrame, location: str, topic: str, checkpoin
                   .option("kafka.bootstrap.servers", location).option("topic", topic)
                   .option("kafka.acks", "all").option("checkpointLocation", checkpoint))
     else:
+        name = batch_names(messages.sparkSession, checkpoint)
+
         def append(batch: DataFrame, batch_id: int) -> None:
-            write_topic(batch, location, topic, fmt, partitions, batch_id=f"s{batch_id:012d}")
+            write_topic(batch, location, topic, fmt, partitions, batch_id=name(batch_id))
         writer = (messages.select("key", "value").writeStream.foreachBatch(append)
                   .option("checkpointLocation", checkpoint))
     if trigger:

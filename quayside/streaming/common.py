@@ -2,13 +2,15 @@
 
 Every job runs on Structured Streaming with a checkpoint location, so its
 source offsets and operator state survive a stop or the loss of an executor.
-Sinks written from ``foreachBatch`` key each write by the micro-batch id: a
-batch replayed after a failure finds its output already committed and skips
-it, which turns Spark's at-least-once batch calls into exactly-once output.
+Sinks written from ``foreachBatch`` name each write by the stream that makes it
+and its micro-batch: a batch replayed after a failure finds its output already
+committed and skips it, which turns Spark's at-least-once batch calls into
+exactly-once output, while other streams can write to the same place.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +32,33 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
-def batch_path(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
+def batch_names(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
+    """Names for the micro-batches of the stream that keeps its state at ``checkpoint``.
+
+    Spark stores an id with every checkpoint. It survives restarts and differs
+    between checkpoints, also between two that used the same path.
+    """
+    stream: list[str] = []
+
+    def name(batch_id: int) -> str:
+        if not stream:
+            stored = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+            stream.append(json.loads(stored)["id"].replace("-", ""))
+        return f"{stream[0]}-{batch_id:012d}"
+
+    return name
+
+
+def batch_path(path: str, batch: str | int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_PREFIX}{batch}"
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Write ``df`` as micro-batch ``batch_id`` of the table at ``path``.
+def append_batch(df: DataFrame, path: str, batch: str | int) -> bool:
+    """Write ``df`` as the micro-batch named ``batch`` of the table at ``path``.
 
     Returns False (and writes nothing) when that batch is already committed.
     """
-    target = batch_path(path, batch_id)
+    target = batch_path(path, batch)
     if committed(df.sparkSession, target):
         return False
     df.write.mode("overwrite").parquet(target)

@@ -22,7 +22,7 @@ from quayside import schemas
 from quayside.operators import orders as O
 from quayside.session import ship_package
 from quayside.sources.keyed_table import KeyedTable
-from quayside.streaming.common import append_batch, read_batches, run_available, start
+from quayside.streaming.common import append_batch, batch_names, read_batches, run_available, start
 
 STATE_SCHEMA = "status string, total double, next_seq bigint, pending string"
 DECISION_ROW = T.StructType(schemas.ORDER_DECISION.fields + [
@@ -76,9 +76,10 @@ def decisions_job(commands: DataFrame, decisions_path: str, checkpoint: str,
                   budget: float = O.DEFAULT_BUDGET, trigger: dict | None = None):
     """Append every decision once per micro-batch."""
     decided = decide_stream(commands, budget)
+    name = batch_names(commands.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.select(*DECISION_COLUMNS), decisions_path, batch_id)
+        append_batch(batch.select(*DECISION_COLUMNS), decisions_path, name(batch_id))
 
     if trigger is None:
         return run_available(decided, checkpoint, batch_fn=write)
@@ -104,16 +105,17 @@ def processing_job(commands: DataFrame, decisions_path: str, journal_path: str,
     table = KeyedTable(spark, state_path, schemas.ORDER_STATE, "order_id")
     table.create()
     decided = decide_stream(commands, budget)
+    name = batch_names(commands.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_batch(batch.select(*DECISION_COLUMNS), decisions_path, batch_id)
-        append_batch(journal_events(batch), journal_path, batch_id)
+        append_batch(batch.select(*DECISION_COLUMNS), decisions_path, name(batch_id))
+        append_batch(journal_events(batch), journal_path, name(batch_id))
         with_events = batch.filter(F.col("outcome") == O.ACCEPTED).select("order_id").distinct()
         last = (batch.join(with_events, "order_id", "left_semi")
                 .groupBy("order_id").agg(F.max(F.struct("seq", "status", "total")).alias("s"))
                 .select("order_id", "s.status", "s.total"))
-        table.upsert(last, number=batch_id + 1)
+        table.upsert(last, batch=name(batch_id))
         batch.unpersist()
 
     if trigger is None:

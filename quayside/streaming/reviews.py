@@ -15,7 +15,7 @@ from quayside.operators import reviews as R
 from quayside.operators.messages import decode_values, distinct_messages
 from quayside.operators.messages import text as decode_text
 from quayside.sources.keyed_table import KeyedTable
-from quayside.streaming.common import (append_batch, batch_path, read_batches, run_available,
+from quayside.streaming.common import (batch_names, append_batch, batch_path, read_batches, run_available,
                                        start)
 
 CITY_TOTAL = T.StructType([T.StructField("city", T.StringType()),
@@ -52,9 +52,10 @@ def city_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFrame,
     table = city_table(reviews.sparkSession, table_path)
     table.create()
     totals = R.stars_by_city(R.established_reviews(R.enrich(reviews, businesses, users)))
+    name = batch_names(reviews.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, number=batch_id + 1)
+        table.upsert(batch, batch=name(batch_id))
 
     return _run(totals, checkpoint, write, trigger, "update")
 
@@ -74,9 +75,10 @@ def business_windows_job(reviews: DataFrame, businesses: DataFrame, users: DataF
     if watermark:
         enriched = enriched.withWatermark("arrived_at", watermark)
     windows = R.stars_by_business_window(enriched, size=size)
+    name = batch_names(reviews.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, number=batch_id + 1)
+        table.upsert(batch, batch=name(batch_id))
 
     return _run(windows, checkpoint, write, trigger, "update")
 
@@ -97,9 +99,10 @@ def dimension_history_job(messages: DataFrame, kind: str, history_path: str, che
     latest = latest_table(messages.sparkSession, kind, latest_path) if latest_path else None
     if latest is not None:
         latest.create()
+    name = batch_names(messages.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(D.changelog_versions(batch, schema, key, payload), history_path, batch_id)
+        append_batch(D.changelog_versions(batch, schema, key, payload), history_path, name(batch_id))
         if latest is not None:
             records, _quarantine = decode_values(
                 distinct_messages(batch).filter(F.col("value").isNotNull()), schema,
@@ -107,7 +110,7 @@ def dimension_history_job(messages: DataFrame, kind: str, history_path: str, che
             records = records.withColumn(key, F.col("__key")).drop("__key")
             tombstones = (distinct_messages(batch).filter(F.col("value").isNull())
                           .select(decode_text("key").alias(key), "offset"))
-            latest.merge(records, tombstones, order="offset", number=batch_id + 1)
+            latest.merge(records, tombstones, order="offset", batch=name(batch_id))
 
     return _run(messages, checkpoint, write, trigger)
 
@@ -133,21 +136,22 @@ def review_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFram
     each review's arrival, write the enriched rows once, then add the batch's
     qualifying stars to the city totals and its stars to the business-name
     windows (both additive tables: a batch appends only its deltas). Each
-    write is keyed by the batch id, so a replayed batch adds nothing twice;
+    write is named by stream and batch, so a replayed batch adds nothing twice;
     stored totals are never cleared on start."""
     spark = reviews.sparkSession
     cities = city_table(spark, city_path, additive=True)
     windows = window_table(spark, windows_path, additive=True)
     cities.create()
     windows.create()
+    name = batch_names(reviews.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         biz = history(spark, businesses, "businesses", business_history)
         usr = history(spark, users, "users", user_history)
-        append_batch(D.enrich_asof(batch, biz, usr), enriched_path, batch_id)
-        enriched = spark.read.parquet(batch_path(enriched_path, batch_id))
-        cities.add(R.stars_by_city(R.established_reviews(enriched)), batch_id + 1)
-        windows.add(R.stars_by_business_window(enriched, size=size), batch_id + 1)
+        append_batch(D.enrich_asof(batch, biz, usr), enriched_path, name(batch_id))
+        enriched = spark.read.parquet(batch_path(enriched_path, name(batch_id)))
+        cities.add(R.stars_by_city(R.established_reviews(enriched)), name(batch_id))
+        windows.add(R.stars_by_business_window(enriched, size=size), name(batch_id))
 
     return _run(reviews, checkpoint, write, trigger)
 
@@ -155,11 +159,13 @@ def review_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFram
 def batch_counts_job(messages: DataFrame, schema, table_path: str, checkpoint: str,
                      trigger: dict | None = None):
     """Decode a topic stream and record how many records each batch held."""
+    name = batch_names(messages.sparkSession, checkpoint)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, _quarantine = decode_values(batch.filter(F.col("value").isNotNull()), schema)
         n = rows.count()
         append_batch(batch.sparkSession.createDataFrame([(batch_id, n)], BATCH_COUNT),
-                     table_path, batch_id)
+                     table_path, name(batch_id))
 
     return _run(messages, checkpoint, write, trigger)
 

@@ -108,9 +108,9 @@ def test_lookups_on_kept_tables(spark, tmp_path):
     from quayside.streaming import reviews as SR
     cities = SR.city_table(spark, str(tmp_path / "cities"), additive=True)
     cities.create()
-    cities.add(spark.createDataFrame([("Leeds", 5)], SR.CITY_TOTAL), number=1)
-    cities.add(spark.createDataFrame([("Leeds", 2)], SR.CITY_TOTAL), number=2)
-    cities.add(spark.createDataFrame([("Leeds", 2)], SR.CITY_TOTAL), number=2)  # replayed
+    cities.add(spark.createDataFrame([("Leeds", 5)], SR.CITY_TOTAL), batch=1)
+    cities.add(spark.createDataFrame([("Leeds", 2)], SR.CITY_TOTAL), batch=2)
+    cities.add(spark.createDataFrame([("Leeds", 2)], SR.CITY_TOTAL), batch=2)  # replayed
     assert [tuple(r) for r in SR.lookup_city(cities, "Leeds").collect()] == [("Leeds", 7)]
     assert [tuple(r) for r in SR.lookup_city(cities, "York").collect()] == [("York", 0)]
     windows = SR.window_table(spark, str(tmp_path / "windows"))
@@ -118,7 +118,7 @@ def test_lookups_on_kept_tables(spark, tmp_path):
     start = dt.datetime(1970, 1, 1)
     rows = [(start, "Cafe", 9), (start + dt.timedelta(seconds=10), "Cafe", 5),
             (start, "Deli", 1)]
-    windows.upsert(spark.createDataFrame(rows, SR.WINDOW_TOTAL), number=1)
+    windows.upsert(spark.createDataFrame(rows, SR.WINDOW_TOTAL), batch=1)
     both = SR.lookup_windows(windows, "Cafe", start, start + dt.timedelta(seconds=10))
     assert [r["stars"] for r in both.collect()] == [9, 5]
     none = SR.lookup_windows(windows, "Cafe", start + dt.timedelta(seconds=1),
@@ -161,13 +161,13 @@ def test_keyed_table_changes_and_compaction(spark, tmp_path):
     def rows(*r):
         return spark.createDataFrame(list(r), SP.STORED_POST)
 
-    ordered.upsert(rows(post(1, "B", 20), post(2, "X", 5)), order="line_no", number=1)
-    ordered.upsert(rows(post(1, "A", 10)), order="line_no", number=2)  # older line arrives late
-    ordered.upsert(rows(post(1, "A", 10)), order="line_no", number=2)  # a replayed batch
+    ordered.upsert(rows(post(1, "B", 20), post(2, "X", 5)), order="line_no", batch=1)
+    ordered.upsert(rows(post(1, "A", 10)), order="line_no", batch=2)  # older line arrives late
+    ordered.upsert(rows(post(1, "A", 10)), order="line_no", batch=2)  # a replayed batch
     assert sorted((r["postid"], r["title"]) for r in ordered.read().collect()) == [(1, "B"), (2, "X")]
-    ordered.delete(spark.createDataFrame([(1,)], "postid bigint"), number=3)  # compacts
+    ordered.delete(spark.createDataFrame([(1,)], "postid bigint"), batch=3)  # compacts
     assert ordered.snapshots()[-1] == 3
-    ordered.upsert(rows(post(1, "C", 1)), order="line_no", number=4)  # re-inserted after delete
+    ordered.upsert(rows(post(1, "C", 1)), order="line_no", batch=4)  # re-inserted after delete
     assert sorted((r["postid"], r["title"]) for r in ordered.read().collect()) == [(1, "C"), (2, "X")]
 
 
