@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import materialize
+
 # Largest dimension, in rows, that is copied to every task instead of being
 # shuffled. Set ``quayside.broadcast.maxRows`` on the session to change it.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
@@ -28,12 +30,13 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     not given. Within the limit the dimension is broadcast, so a hot fact key
     (one business can hold a third of the reviews) never lands in one task.
     Beyond it both sides shuffle on ``key`` and adaptive execution splits
-    skewed partitions of the fact side.
+    skewed partitions of the fact side. It only does so if nothing but a shuffle
+    stands below the join, so the dimension is written first.
     """
     rows = dim.count() if dim_rows is None else dim_rows
     if fits_broadcast(rows, broadcast_limit(fact)):
-        dim = F.broadcast(dim)
-    return fact.join(dim, key, how)
+        return fact.join(F.broadcast(dim), key, how)
+    return fact.join(materialize(dim, "dimension"), key, how)
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:

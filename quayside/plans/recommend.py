@@ -120,6 +120,11 @@ SELECT 'user', user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER
 FROM (SELECT DISTINCT user_id FROM reviewers WHERE user_id IS NOT NULL)
 """
 
+INDEXED_USERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS user, user_id, name, yelping_since
+FROM (SELECT DISTINCT user_id, name, yelping_since FROM reviewers WHERE user_id IS NOT NULL)
+"""
+
 INDEXED_RATINGS_SQL = """
 WITH b AS (SELECT business_id, CAST(row_number() OVER (ORDER BY business_id) - 1 AS INTEGER) AS item
            FROM (SELECT DISTINCT business_id FROM businesses WHERE business_id IS NOT NULL)),
