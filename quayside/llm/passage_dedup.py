@@ -55,9 +55,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: doc_id, first and last (character offsets, the end excluded), words."""
     units = map_batches(docs.select("doc_id", "text").filter("doc_id IS NOT NULL"), _units, UNITS,
                         "units")
-    original = (units.groupBy("digest")
-                .agg(F.min(F.struct("doc_id", "number")).alias("original"), F.count(F.lit(1)).alias("n"))
-                .filter("n > 1").drop("n"))
+    # Written first, so that Spark can split a very common unit among tasks in the join.
+    original = materialize(
+        units.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "number")).alias("original"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1").drop("n"), "originals")
     later = (units.join(original, "digest")
              .filter(F.struct("doc_id", "number") > F.col("original")).drop("digest", "original"))
     in_text = Window.partitionBy("doc_id").orderBy("number")
