@@ -22,7 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.common import copied_if_small, fit_in_one_task, map_batches
@@ -36,7 +36,7 @@ FAMILIES = {
     "uralic": ["et", "fi", "hu"],
 }
 UNDETERMINED = "und"
-MAX_TRAINING_DOCUMENTS = 1500  # of each language
+TRAINING_DOCUMENTS = 1500  # of each language
 BUCKETS = 4096
 SVM_STEPS = 300
 SVM_PENALTY = 1e-4
@@ -142,14 +142,15 @@ def _fit(rows: pa.Table) -> bytes:
 def fit_model(docs: DataFrame) -> bytes:
     """Train on ``docs`` (doc_id, text, lang) with a language and a letter in the text.
 
-    At most ``MAX_TRAINING_DOCUMENTS`` of each language are used, chosen by a hash
-    of their ids.
+    About ``TRAINING_DOCUMENTS`` of each language are used, chosen by a hash of
+    their ids; all of them where a language has no more.
     """
-    in_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = materialize(
-        docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(in_language))
-        .filter(F.col("place") <= MAX_TRAINING_DOCUMENTS).select("doc_id").distinct(), "languages")
+    ids = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang").distinct()
+    sizes = materialize(ids.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "language-sizes")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = materialize(ids.join(copied_if_small(sizes), "lang")
+                         .filter(place * F.col("n") < TRAINING_DOCUMENTS).select("doc_id").distinct(),
+                         "training-ids")
     rows = (docs.select("doc_id", "text", "lang").join(copied_if_small(chosen), "doc_id")
             .filter(r"lang IS NOT NULL AND text RLIKE '\\p{L}'"))
     return fit_in_one_task(map_batches(rows.select("lang", "text"), _training_rows,

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.common import copied_if_small
+from quayside.session import materialize
 from quayside.sources.tables import read_table
 
 # SPDX identifiers and the texts by which a work is put under the licence.
@@ -58,16 +60,23 @@ def canonical_digest(line: Column) -> Column:
     return F.sha2(padded.cast("binary"), 256)
 
 
-def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Digests of known licence texts: digest and license."""
-    known = spark.createDataFrame(KNOWN_TEXTS if texts is None else texts, "license string, text string")
-    return known.select(canonical_digest(F.array_join(canonical_lines("text"), " ")).alias("digest"),
+def known_digests(texts: DataFrame) -> DataFrame:
+    """Digests of known licence texts (license and text): digest and license."""
+    return texts.select(canonical_digest(F.array_join(canonical_lines("text"), " ")).alias("digest"),
                         "license").distinct()
 
 
+def known_texts(spark: SparkSession) -> DataFrame:
+    """``KNOWN_TEXTS`` as a table."""
+    pairs = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in KNOWN_TEXTS]
+    return spark.range(1).select(F.inline(F.array(*pairs)))
+
+
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Licences of each document: doc_id, licenses (sorted) and is_license.
 
+    ``known`` is a written table of digests. While it is small, it is copied to
+    the tasks, so the lines of the documents are not shuffled.
     ``is_license`` tells that the document as a whole is a licence text.
     """
     lines = docs.select("doc_id", canonical_lines("text").alias("lines"))
@@ -76,7 +85,7 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     found = (lines.filter("size(lines) > 0")
              .select("doc_id", F.explode(F.concat(F.array(whole), single)).alias("unit"))
              .select("doc_id", "unit.whole", canonical_digest(F.col("unit.line")).alias("digest"))
-             .join(known, "digest").groupBy("doc_id")
+             .join(copied_if_small(known), "digest").groupBy("doc_id")
              .agg(F.array_sort(F.collect_set("license")).alias("licenses"),
                   F.max("whole").alias("is_license")))
     return (docs.select("doc_id").join(found, "doc_id", "left")
@@ -86,4 +95,5 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named by every document of a folder of tables."""
-    return find_licenses(read_table(spark, folder, "documents"), known_digests(spark))
+    known = materialize(known_digests(known_texts(spark)), "license-digests")
+    return find_licenses(read_table(spark, folder, "documents"), known)

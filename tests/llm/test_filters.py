@@ -105,7 +105,7 @@ def test_notices_match_in_any_spelling(spark):
             (3, "Licensed under Creative Commons BY-NC 4.0\nLicensed under the Apache License, version 2.0"),
             (4, None), (5, "not released under the MIT License"), (6, "All rights reserved.")]
     found = license_scan.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"),
-                                       license_scan.known_digests(spark))
+                                       license_scan.known_digests(license_scan.known_texts(spark)))
     assert rows(found, "doc_id", "licenses", "is_license") == [
         (1, ["MIT"], False), (2, ["MIT"], True), (3, ["Apache-2.0", "CC-BY-NC-4.0"], False), (4, [], False),
         (5, [], False), (6, [], False)]
