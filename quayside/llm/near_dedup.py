@@ -7,13 +7,13 @@ bands give 256 tables, for an eighth of the hashing. Two documents are
 candidates if any left and any right band agree, which documents with a
 similarity of 0.75 miss with a probability of 0.0003, those with 0.85 with
 less than 0.000001. Candidates are confirmed on their full shingle sets.
-Where a bucket holds several components, a pair must also agree in at least
-``MIN_AGREEING`` of its MinHash values, which similar pairs miss with a
-probability of 0.00003.
+Where a bucket holds several components, sketches of 512 further MinHash values
+rule out most pairs first: a pair must agree in at least ``MIN_AGREEING`` of them,
+which similar pairs miss with a probability of 0.00003.
 
 Documents with equal sets are merged first. Within a table, members are then
 compared with the smallest one; only members still outside the bucket's main
-component are compared further. A group of copies thus costs about its size,
+component are compared further, and each pair in one table only. A group of copies thus costs about its size,
 not its square, and no candidate pair between components is skipped.
 
 Defined results: a null text or one without words has no shingles and is
@@ -40,17 +40,25 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 16       # in each of the two collections
 BAND_HASHES = 3  # MinHash values in a band
-MIN_AGREEING = 55  # of all 96 MinHash values
+SKETCH_VALUES = 512  # two bits each
+MIN_AGREEING = 380
 
 _RANDOM = np.random.default_rng(20240)
 _POSITION = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_MULTIPLY = (_RANDOM.integers(1, 2**63, 2 * BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2)
-             + np.uint64(1))
-_ADD = _RANDOM.integers(0, 2**63, 2 * BANDS * BAND_HASHES, dtype=np.uint64)
+
+
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and summands of ``n`` hash functions."""
+    return (_RANDOM.integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1),
+            _RANDOM.integers(0, 2**63, n, dtype=np.uint64))
+
+
+_BAND_FUNCTIONS = _hash_functions(2 * BANDS * BAND_HASHES)
+_SKETCH_FUNCTIONS = _hash_functions(SKETCH_VALUES)
 _CHUNK = 1 << 16  # shingles hashed at a time, so they stay in the CPU's cache
 
 SIGNATURE = ("doc_id long, n_shingles long, set_key binary, "
-             "left_bands array<long>, right_bands array<long>, sketch array<long>")
+             "left_bands array<long>, right_bands array<long>")
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -68,9 +76,9 @@ def shingle_set(text: str | None) -> np.ndarray:
     return _mixed(np.array([(hashes * _POSITION[:len(words)]).sum()])) if words else hashes
 
 
-def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
+def min_hashes(sets: list[np.ndarray], functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """One row of MinHash values for each (non-empty) shingle set."""
-    out = np.empty((len(sets), len(_MULTIPLY)), np.uint64)
+    out = np.empty((len(sets), len(functions[0])), np.uint64)
     first = 0
     while first < len(sets):
         last, size = first, 0
@@ -79,8 +87,8 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
             last += 1
         values = np.concatenate(sets[first:last])
         starts = np.cumsum([0] + [len(s) for s in sets[first:last - 1]])
-        for i in range(len(_MULTIPLY)):
-            out[first:last, i] = np.minimum.reduceat(values * _MULTIPLY[i] + _ADD[i], starts)
+        for i, (factor, summand) in enumerate(zip(*functions)):
+            out[first:last, i] = np.minimum.reduceat(values * factor + summand, starts)
         first = last
     return out
 
@@ -88,7 +96,7 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
 def _bands(values: np.ndarray) -> np.ndarray:
     """The keys of all left and right bands, told apart by their number."""
     values = values.reshape(len(values), 2 * BANDS, BAND_HASHES)
-    keys = (_mixed(values) * _MULTIPLY[:BAND_HASHES]).sum(axis=2, dtype=np.uint64)
+    keys = (_mixed(values) * _BAND_FUNCTIONS[0][:BAND_HASHES]).sum(axis=2, dtype=np.uint64)
     return _mixed(keys + np.arange(2 * BANDS, dtype=np.uint64)).view(np.int64)
 
 
@@ -96,26 +104,30 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         full = [s for s in sets if len(s)]
-        values = min_hashes(full)
-        bands = _bands(values)
+        bands = _bands(min_hashes(full, _BAND_FUNCTIONS))
         filled = np.cumsum([0] + [len(s) > 0 for s in sets]).astype(np.int32)
-        # Six well mixed bits of each value, in a byte.
-        sketch = (_mixed(values) & np.uint64(63)).astype(np.uint8).view(np.int64)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id").cast(pa.int64()),
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             pa.ListArray.from_arrays(filled * BANDS, bands[:, :BANDS].ravel()),
             pa.ListArray.from_arrays(filled * BANDS, bands[:, BANDS:].ravel()),
-            pa.ListArray.from_arrays(filled * sketch.shape[1], sketch.ravel()),
-        ], ["doc_id", "n_shingles", "set_key", "left_bands", "right_bands", "sketch"])
+        ], ["doc_id", "n_shingles", "set_key", "left_bands", "right_bands"])
+
+
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Two bits of each of ``SKETCH_VALUES`` MinHash values: all low bits, then all high ones."""
+    values = _mixed(min_hashes(sets, _SKETCH_FUNCTIONS))
+    bits = np.stack([values & np.uint64(1), values & np.uint64(2)], axis=1) > 0
+    return np.packbits(bits, axis=2).reshape(len(sets), SKETCH_VALUES // 4).view(np.int64)
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(t).tobytes() for t in batch.column("text").to_pylist()]
+        sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
+             pa.array(list(sketches(sets)), pa.list_(pa.int64()))], ["doc_id", "shingles", "sketch"])
 
 
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,16 +173,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _agreeing(a: str, b: str) -> Column:
-    """Number of MinHash values in which two sketches agree, that is of equal bytes.
+    """Number of values in which two sketches agree."""
+    words = SKETCH_VALUES // 64
+    differing = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]).bitwiseOR(
+        F.col(a)[i + words].bitwiseXOR(F.col(b)[i + words]))) for i in range(words)]
+    return F.lit(SKETCH_VALUES) - sum(differing[1:], differing[0])
 
-    Adding 63 to a byte of six bits sets its seventh bit unless the byte is zero.
-    """
-    differing = [F.bit_count((F.col(a)[i].bitwiseXOR(F.col(b)[i]) + F.lit(0x3F3F3F3F3F3F3F3F))
-                             .bitwiseAND(F.lit(0x4040404040404040))) for i in range(len(_MULTIPLY) // 8)]
-    return F.lit(len(_MULTIPLY)) - sum(differing[1:], differing[0])
+
+def _first_shared_key() -> Column:
+    """Of the tables in which a pair meets, the key of one that both sides agree on."""
+    return F.xxhash64(*(F.array_min(F.array_intersect(side, f"stray_{side}"))
+                        for side in ("left_bands", "right_bands")))
 
 
-def _across(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+def _across(buckets: DataFrame, components: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFrame:
     """Pairs within a bucket that are not yet in one component.
 
     One side always lies outside the component that holds most of the bucket.
@@ -182,14 +198,16 @@ def _across(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataF
             .groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
                                 F.count(F.lit(1)).alias("parts"))
             .filter("parts > 1").drop("parts"))
-    members = materialize(members.join(main, "key").join(sets.select("member", "sketch"), "member"),
-                          "open-buckets")
-    strays = members.filter("component <> main").select(
-        "key", F.col("member").alias("stray"), F.col("n").alias("stray_n"),
-        F.col("component").alias("stray_component"), F.col("sketch").alias("stray_sketch"))
-    return _pairs(strays.join(members, "key").filter("component <> stray_component")
-                  .filter(_agreeing("sketch", "stray_sketch") >= MIN_AGREEING),
-                  "stray", "stray_n", "member", "n")
+    compared = sets.select("member", "left_bands", "right_bands").join(
+        shingles.select(F.col("doc_id").alias("member"), "sketch"), "member")
+    members = materialize(members.join(main, "key").join(compared, "member"), "open-buckets")
+    strays = members.filter("component <> main").drop("main")
+    strays = strays.select("key", *(F.col(c).alias(f"stray_{c}") for c in strays.columns if c != "key"))
+    return _pairs(strays.join(members, "key")
+                  .filter("component <> stray_component AND (component = main OR stray_member < member)")
+                  .filter(_agreeing("sketch", "stray_sketch") >= MIN_AGREEING)
+                  .filter(_first_shared_key() == F.col("key")),
+                  "stray_member", "stray_n", "member", "n")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -204,17 +222,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialize(
         signatures.filter("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
         .agg(F.min("doc_id").alias("member"), F.first("n_shingles").alias("n"),
-             F.first("left_bands").alias("left_bands"), F.first("right_bands").alias("right_bands"),
-             F.first("sketch").alias("sketch")),
+             F.first("left_bands").alias("left_bands"), F.first("right_bands").alias("right_bands")),
         "shingle-sets")
     buckets = _buckets(sets)
     linked = materialize(buckets.select(F.col("member").alias("doc_id")).distinct(), "members")
     shingles = map_batches(keep_ids(docs, linked, "doc_id"), _sets,
-                           "doc_id long, shingles binary", "shingles")
+                           "doc_id long, shingles binary, sketch array<long>", "shingles")
     near = materialize(_pairs(buckets.filter("member <> lowest.member"),
                               "member", "n", "lowest.member", "lowest.n"), "pairs")
     links = _confirmed(near, shingles)
-    further = _across(buckets, connected_components(links), sets).join(near, ["a", "b"], "left_anti")
+    further = _across(buckets, connected_components(links), sets, shingles).join(near, ["a", "b"], "left_anti")
     components = connected_components(links.unionByName(_confirmed(further, shingles)))
     labels = (sets.select("set_key", "member")
               .join(components.withColumnRenamed("node", "member"), "member", "left")
