@@ -125,9 +125,28 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per text, all its columns unchanged."""
-    dropped = materialize(find_copies(docs).filter("NOT kept").select("doc_id").distinct(), "copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row per text, all its columns unchanged.
+
+    Ids may repeat: a row goes because of its own text, whatever else has its id.
+    Of rows that repeat both the id and the text that stay, any one is kept.
+    """
+    copies = materialize(find_copies(docs).filter("group_size > 1")
+                         .select("doc_id", F.xxhash64("digest").alias("text_key"), "kept"), "copies")
+    dropped = materialize(copies.filter("NOT kept").drop("kept").distinct(), "dropped-copies")
+    repeated = materialize(copies.filter("kept").groupBy("doc_id", "text_key")
+                           .agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "repeated-rows")
+
+    def listed(rows: DataFrame) -> Column:
+        text_key = F.xxhash64(sha256(F.coalesce(docs["text"], F.lit(""))))
+        return docs["doc_id"].eqNullSafe(rows["doc_id"]) & (text_key == rows["text_key"])
+
+    kept = docs.join(dropped, listed(dropped), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = (docs.join(repeated, listed(repeated), "left_semi")
+            .groupBy(F.coalesce(docs["text"], F.lit("")))
+            .agg(F.first(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return kept.join(repeated, listed(repeated), "left_anti").unionByName(once)
 
 
 def text_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,13 @@ def test_largest_id_of_equal_texts_stays(spark):
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(2,), (4,), (5,), (7,)]
 
 
+def test_rows_that_repeat_an_id_go_by_their_own_text(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (1, "b"), (2, "a"), (None, "b"), (None, "c"), (None, "c"),
+                                  (3, None), (3, "")], "doc_id long, text string")
+    kept = [(doc_id, text or "") for doc_id, text in exact_dedup.drop_copies(docs).collect()]
+    assert sorted(kept, key=str) == [(1, "b"), (2, "a"), (3, ""), (None, "c")]
+
+
 def test_texts_that_share_a_digest_are_told_apart(spark):
     docs = spark.createDataFrame(ODD, SCHEMA)
     weak = exact_dedup.find_copies(docs, lambda body: F.octet_length(body).cast("string").cast("binary"))
