@@ -1,17 +1,18 @@
 """Latent semantic analysis over a sparse TF-IDF matrix.
 
-The rank-k truncated SVD (not mean-centred) comes from the Gramian AᵀA of the
-document × term matrix. Its size is set by the vocabulary (at most a few
-hundred terms), not by the corpus: every task adds up XᵀX for its block of
-documents with NumPy, the partial sums are added per entry in a grouped
-aggregation, and only the vocabulary-sized result is eigen-decomposed on the
-driver. Document coordinates U·S = A·V are then computed task by task with V
+The rank-k truncated SVD (not mean-centred) comes from the triangular factor R
+of the document × term matrix A = QR, which has the same singular values and
+term vectors. Its size is set by the vocabulary (at most a few hundred terms),
+not by the corpus: every task reduces its documents to such a factor, a second
+step combines the factors of many tasks, and only the few left are decomposed
+on the driver. Unlike AᵀA, R keeps very small singular values exact. Document coordinates U·S = A·V are then computed task by task with V
 shipped to the tasks, and search scores likewise with a per-task top-n before
 the final per-query ranking.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,10 @@ DEFAULT_K = 50
 RELATIVE_CUTOFF = 1e-9
 # Largest number of queries scored in one pass; more are taken in chunks.
 QUERY_CHUNK = 10_000
+# Queries scored at a time within a task, which bounds its score matrix.
+SCORED_TOGETHER = 256
+# Tasks that combine the factors of all others; each leaves one to the driver.
+COMBINING_TASKS = 16
 
 
 def document_rows(matrix: DataFrame, doc_ids: DataFrame, doc_col: str = "review_id") -> DataFrame:
@@ -54,51 +59,50 @@ def _dense_block(pdf: pd.DataFrame, n_terms: int) -> np.ndarray:
     return block
 
 
-def gramian(rows: DataFrame, n_terms: int) -> np.ndarray:
-    """AᵀA (n_terms × n_terms) as a NumPy array."""
-    def partial(batches):
-        g = np.zeros((n_terms, n_terms))
-        for pdf in batches:
-            x = _dense_block(pdf, n_terms)
-            g += x.T @ x
-        i, j = np.nonzero(np.triu(g))
-        yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "v": g[i, j]})
+def _reduce(blocks: Iterable[np.ndarray], n_terms: int) -> np.ndarray:
+    """R of the QR decomposition of all rows of ``blocks``, taken block by block."""
+    r = np.zeros((0, n_terms))
+    for block in blocks:
+        if len(block):
+            r = np.linalg.qr(np.vstack([r, block]), mode="r")
+    return r
+
+
+def triangular_factor(rows: DataFrame, n_terms: int) -> np.ndarray:
+    """R of A = QR: at most n_terms × n_terms."""
+    if n_terms == 0:
+        return np.zeros((0, 0))
+
+    def reduce_documents(batches):
+        r = _reduce((_dense_block(pdf, n_terms) for pdf in batches), n_terms)
+        if len(r):
+            yield pd.DataFrame({"row": list(r)})
+
+    def combine(batches):
+        r = _reduce((np.vstack(pdf["row"]) for pdf in batches if len(pdf)), n_terms)
+        if len(r):
+            yield pd.DataFrame({"row": list(r)})
 
     ship_package(rows.sparkSession)
-    parts = rows.select("term_ids", "weights").mapInPandas(partial, "i int, j int, v double")
-    # At most n_terms² entries reach the driver.
-    total = parts.groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
-    g = np.zeros((n_terms, n_terms))
-    for r in total:
-        g[r["i"], r["j"]] = r["v"]
-    return g + np.triu(g, 1).T
+    factors = (rows.select("term_ids", "weights").mapInPandas(reduce_documents, "row array<double>")
+               .repartition(COMBINING_TASKS).mapInPandas(combine, "row array<double>"))
+    # At most COMBINING_TASKS * n_terms rows reach the driver.
+    return _reduce([np.array([r["row"] for r in factors.collect()])], n_terms)
 
 
-def decompose(g: np.ndarray, k: int = DEFAULT_K) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values (descending) and term vectors V from the Gramian.
+def decompose(r: np.ndarray, k: int = DEFAULT_K) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values (descending) and term vectors V from the triangular factor.
 
-    Keeps at most k values, dropping those below 1e-9 of the largest or
-    within the numerical noise of the eigen-solver. Each vector is signed
-    so that its largest-magnitude entry is positive.
+    Keeps at most k values, dropping those below 1e-9 of the largest. Each
+    vector is signed so that its largest-magnitude entry is positive.
     """
-    n = g.shape[0]
-    if n == 0:
-        return np.zeros(0), np.zeros((0, 0))
-    vals, vecs = np.linalg.eigh(g)
-    order = np.argsort(vals)[::-1]
-    vals, vecs = vals[order], vecs[:, order]
-    top = max(vals[0], 0.0)
-    if top <= 0:
-        return np.zeros(0), np.zeros((n, 0))
-    noise = max(RELATIVE_CUTOFF ** 2, 10 * n * np.finfo(float).eps) * top
-    keep = [i for i in range(min(k, n)) if vals[i] > noise]
-    s = np.sqrt(vals[keep])
-    v = vecs[:, keep]
-    for c in range(v.shape[1]):
-        lead = np.argmax(np.abs(v[:, c]))
-        if v[lead, c] < 0:
-            v[:, c] = -v[:, c]
-    return s, v
+    if not r.any():  # no documents, or none with a weight
+        return np.zeros(0), np.zeros((r.shape[1], 0))
+    _, s, vt = np.linalg.svd(r, full_matrices=False)
+    kept = min(k, int((s >= RELATIVE_CUTOFF * s[0]).sum()))
+    v = vt[:kept].T
+    lead = np.take_along_axis(v, np.abs(v).argmax(axis=0)[None], axis=0)
+    return s[:kept], v * np.where(lead < 0, -1.0, 1.0)
 
 
 def project(rows: DataFrame, v: np.ndarray, doc_col: str = "review_id") -> DataFrame:
@@ -135,7 +139,7 @@ def fit(spark: SparkSession, vocab: DataFrame, matrix: DataFrame, doc_ids: DataF
     if location:
         rows.write.mode("overwrite").parquet(f"{location}/rows")
         rows = spark.read.parquet(f"{location}/rows")
-    s, v = decompose(gramian(rows, n_terms), k)
+    s, v = decompose(triangular_factor(rows, n_terms), k)
     values = spark.createDataFrame(
         [(int(c), float(x)) for c, x in enumerate(s)], "concept int, singular_value double")
     terms = spark.createDataFrame(
@@ -197,20 +201,19 @@ def search(model: LsaModel, query_weights: DataFrame, n: int = 10) -> DataFrame:
                     continue
                 vals = np.vstack([np.asarray(x, dtype=np.float64) if len(x) else
                                   np.zeros(qv.shape[1]) for x in pdf["values"]])
-                scores = vals @ qv.T  # docs × queries
                 ids = pdf["review_id"].to_numpy()
-                for j, qid in enumerate(chunk):
-                    col = scores[:, j]
-                    if len(col) > n:
-                        # Everything tied with the n-th best stays in, so ties
-                        # are broken by review id below, as in the final ranking.
-                        cut = np.partition(col, len(col) - n)[len(col) - n]
-                        keep = np.nonzero(col >= cut)[0]
-                    else:
+                for at in range(0, len(chunk), SCORED_TOGETHER):
+                    scores = vals @ qv[at:at + SCORED_TOGETHER].T  # docs × queries
+                    for qid, col in zip(chunk[at:at + SCORED_TOGETHER], scores.T):
                         keep = np.arange(len(col))
-                    order = keep[np.lexsort((ids[keep], -col[keep]))][:n]
-                    yield pd.DataFrame({"query_id": qid, "review_id": ids[order],
-                                        "score": col[order]})
+                        if len(col) > n:
+                            # Everything tied with the n-th best stays in, so ties
+                            # are broken by review id below, as in the final ranking.
+                            cut = np.partition(col, len(col) - n)[len(col) - n]
+                            keep = np.nonzero(col >= cut)[0]
+                        order = keep[np.lexsort((ids[keep], -col[keep]))][:n]
+                        yield pd.DataFrame({"query_id": qid, "review_id": ids[order],
+                                            "score": col[order]})
 
         results.append(model.documents.mapInPandas(score, out_schema))
     if not results:

@@ -1,7 +1,8 @@
 """Recommendation jobs: dense ids, indexed ratings, ALS model, top businesses.
 
 The fitted model is saved with its id mappings under the shared checkpoint
-folder and reused by later queries of the same session.
+folder and reused by later queries of the same session, until one of the
+tables it was fitted on changes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from quayside.operators import recommend as R
 from quayside.operators.reviews import training_ratings
 from quayside.plans import inputs
 from quayside.session import new_work_dir
+from quayside.sources.tables import table_version
 
 
 @dataclass
@@ -26,7 +28,8 @@ class Recommender:
     location: str
 
 
-_FITTED: dict[tuple, Recommender] = {}
+_TABLES = ("reviews", "businesses", "reviewers")
+_FITTED: dict[tuple, tuple[list, Recommender]] = {}  # with the versions of its tables
 
 
 def _ids(spark, folder):
@@ -58,7 +61,8 @@ def indexed_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_recommender_model(spark: SparkSession, folder: str, seed: int = R.SEED) -> Recommender:
     key = (spark.sparkContext.applicationId, folder, seed)
-    if key not in _FITTED:
+    versions = [table_version(spark, folder, name) for name in _TABLES]
+    if key not in _FITTED or _FITTED[key][0] != versions:
         location = new_work_dir(spark, "recommender")
         biz, usr = _ids(spark, folder)
         biz.write.mode("overwrite").parquet(f"{location}/business_ids")
@@ -70,8 +74,9 @@ def fit_recommender_model(spark: SparkSession, folder: str, seed: int = R.SEED)
         ratings = spark.read.parquet(f"{location}/ratings")
         model = R.fit(ratings, seed)
         model.write().overwrite().save(f"{location}/model")
-        _FITTED[key] = Recommender(ALSModel.load(f"{location}/model"), usr, biz, ratings, location)
-    return _FITTED[key]
+        _FITTED[key] = versions, Recommender(ALSModel.load(f"{location}/model"), usr, biz, ratings,
+                                             location)
+    return _FITTED[key][1]
 
 
 def fit_recommender(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The fitted model (vocabulary, idf, term vectors, singular values, document
 coordinates with their dense ids) is written under the shared checkpoint
-folder and reused by later queries of the same session and parameters.
+folder and reused by later queries of the same session and parameters, until
+one of the tables it was fitted on changes.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from quayside.operators import lsa as L
 from quayside.operators import text as X
 from quayside.plans import inputs
 from quayside.session import materialize, new_work_dir
+from quayside.sources.tables import table_version, write_table
 
 DEFAULT_AFTER = "2016-07-01"
 DEFAULT_QUERIES = [("q1", "good service")]
-_MODELS: dict[tuple, L.LsaModel] = {}
+_TABLES = ("reviews", "stopwords", "lemmas")
+_MODELS: dict[tuple, tuple[list, L.LsaModel]] = {}  # with the versions of its tables
 
 
 def _positions(spark, folder, after):
@@ -61,7 +64,8 @@ def fit_model(spark: SparkSession, folder: str, after: str = DEFAULT_AFTER,
               size: int = X.DEFAULT_VOCAB_SIZE, k: int = L.DEFAULT_K) -> L.LsaModel:
     """Fit (or reuse) the LSA model of ``folder`` for these parameters."""
     key = (spark.sparkContext.applicationId, folder, after, size, k)
-    if key not in _MODELS:
+    versions = [table_version(spark, folder, name) for name in _TABLES]
+    if key not in _MODELS or _MODELS[key][0] != versions:
         positions, vocab, doc_ids = _matrix_parts(spark, folder, after, size)
         location = new_work_dir(spark, "lsa-model")
         vocab.write.mode("overwrite").parquet(f"{location}/vocab_in")
@@ -69,8 +73,8 @@ def fit_model(spark: SparkSession, folder: str, after: str = DEFAULT_AFTER,
         doc_ids.write.mode("overwrite").parquet(f"{location}/doc_ids")
         doc_ids = spark.read.parquet(f"{location}/doc_ids")
         matrix = X.tfidf(positions, doc_ids, vocab)
-        _MODELS[key] = L.fit(spark, vocab, matrix, doc_ids, k, location)
-    return _MODELS[key]
+        _MODELS[key] = versions, L.fit(spark, vocab, matrix, doc_ids, k, location)
+    return _MODELS[key][1]
 
 
 def lsa_singular_values(spark: SparkSession, folder: str, k: int = L.DEFAULT_K) -> DataFrame:
@@ -105,10 +109,14 @@ def lsa_search(spark: SparkSession, folder: str, queries=None, n: int = 10) -> D
     return L.search(model, weights, n)
 
 
-def review_semantic_search(spark: SparkSession, folder: str, queries=None) -> DataFrame:
-    """Whole job: fit the 50-concept model, report top concept terms, answer queries."""
-    model = fit_model(spark, folder)
-    L.concept_terms(model, 10, 10).collect()  # the report of the strongest concepts
+def review_semantic_search(spark: SparkSession, folder: str, queries=None,
+                           report: str | None = None) -> DataFrame:
+    """Whole job: fit the 50-concept model, report top concept terms, answer queries.
+
+    The report, a table of the strongest concepts' top terms, is written to the
+    new path ``report``, by default below the shared checkpoint folder.
+    """
+    write_table(concept_terms(spark, folder), report or new_work_dir(spark, "concept-terms"))
     return lsa_search(spark, folder, queries, 10)
 
 

@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_path(folder, name))
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> tuple[int, int, int]:
+    """Total bytes, number of files and time of the last change of table ``name``.
+
+    Anything fitted on a table can keep this to notice later that rows came in.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(path)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(path).getModificationTime()
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet at ``path``, optionally partitioned (for

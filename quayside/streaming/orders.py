@@ -100,10 +100,12 @@ def processing_job(commands: DataFrame, decisions_path: str, journal_path: str,
                    checkpoint: str, budget: float = O.DEFAULT_BUDGET,
                    trigger: dict | None = None):
     """Decide commands, append decisions and journal events once per batch,
-    and keep the current state of every order that has events."""
+    and keep the current state of every order that has events. A job that finds
+    no state table starts with the state that the journal tells."""
     spark = commands.sparkSession
     table = KeyedTable(spark, state_path, schemas.ORDER_STATE, "order_id")
-    table.create()
+    if not table.exists():
+        table.write(rebuild_state(spark, journal_path))
     decided = decide_stream(commands, budget)
     name = batch_names(commands.sparkSession, checkpoint)
 

@@ -77,6 +77,19 @@ def test_svd_and_search_match_numpy(spark, tmp_path):
     assert hits[1]["score"] == pytest.approx(0.0, abs=1e-12)
 
 
+def test_very_small_singular_values_are_exact(spark):
+    true = np.array([1, 1e-7, 1e-8, 1e-10])
+    random = np.random.default_rng(5)
+    left, right = (np.linalg.qr(random.normal(size=(n, 4)))[0] for n in (60, 4))
+    matrix = left * true @ right.T
+    rows = spark.createDataFrame([([0, 1, 2, 3], row.tolist()) for row in matrix] + [([], [])],
+                                 "term_ids array<int>, weights array<double>").repartition(5)
+    s, v = L.decompose(L.triangular_factor(rows, 4))
+    assert s == pytest.approx(true[:3], rel=1e-6)  # the last lies below the cutoff
+    assert np.abs(v.T @ right[:, :3]) == pytest.approx(np.eye(3), abs=1e-6)
+    assert len(L.decompose(L.triangular_factor(rows.limit(0), 4))[0]) == 0
+
+
 def test_lsa_matches_numpy_on_review_matrix(spark, sf_mid):
     model = P.fit_model(spark, sf_mid)
     matrix = P.tfidf_matrix(spark, sf_mid).collect()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.functions.sql import register_functions, register_table, sql
 from quayside.sources.files import read_entity
+from quayside.sources.tables import table_version
 from quayside.sources.topics import read_topic, write_topic, write_topic_stream
 from quayside.streaming.common import read_files_stream
 
@@ -93,3 +94,12 @@ def test_topic_stream_resumes_after_restart(spark, tmp_path):
     seen = read_batches(spark, out, MESSAGE)
     assert seen.count() == 7 + 5
     assert seen.select("partition", "offset").distinct().count() == 12
+
+
+def test_table_version_changes_with_new_rows(spark, tmp_path):
+    rows = spark.range(3)
+    rows.write.parquet(str(tmp_path / "numbers.parquet"))
+    before = table_version(spark, str(tmp_path), "numbers")
+    assert before == table_version(spark, str(tmp_path), "numbers")
+    rows.write.mode("append").parquet(str(tmp_path / "numbers.parquet"))
+    assert before != table_version(spark, str(tmp_path), "numbers")

@@ -220,3 +220,21 @@ def test_late_review_updates_its_window(spark, tmp_path):
     SR.business_windows_job(read_files_stream(spark, source, REVIEW_TABLE), businesses, users, table, ckpt)
     got = sorted((r["window_start"], r["stars"]) for r in SR.window_table(spark, table).read().collect())
     assert got == [(start, 8), (start + dt.timedelta(seconds=20), 4)]
+
+
+def test_order_state_is_recovered_from_the_journal(spark, tmp_path):
+    source, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
+
+    def run(state, commands):
+        rows = [(order, seq, kind, None, quantity, "tea", 4.0, None)
+                for order, seq, kind, quantity in commands]
+        spark.createDataFrame(rows, schemas.ORDER_COMMAND).write.mode("append").parquet(source)
+        SO.processing_job(read_files_stream(spark, source, schemas.ORDER_COMMAND), str(tmp_path / "decisions"),
+                          str(tmp_path / "journal"), str(tmp_path / state), ckpt)
+        table = KeyedTable(spark, str(tmp_path / state), schemas.ORDER_STATE, "order_id")
+        return sorted(tuple(r) for r in table.read().collect())
+
+    run("state", [("a", 1, "initialize", None), ("a", 2, "add", 3), ("b", 1, "initialize", None)])
+    # The first state table counts as lost: the job goes on with another folder.
+    after = run("new-state", [("b", 2, "add", 5), ("c", 1, "add", 1)])
+    assert after == [("a", "open", 12.0), ("b", "open", 20.0)]
