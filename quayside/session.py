@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +70,26 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing_tables", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes within the block when it ends.
+
+    For streaming jobs, which would otherwise leave some with every micro-batch.
+    """
+    written: list[str] = []
+    token = _PASSING.set(written)
+    try:
+        yield
+    finally:
+        _PASSING.reset(token)
+        for table in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df, purpose: str = "table"):
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
@@ -77,6 +100,8 @@ def materialize(df, purpose: str = "table"):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
+    if (passing := _PASSING.get()) is not None:
+        passing.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -14,6 +14,7 @@ from quayside.operators import dimensions as D
 from quayside.operators import reviews as R
 from quayside.operators.messages import decode_values, distinct_messages
 from quayside.operators.messages import text as decode_text
+from quayside.session import materialize, passing_tables
 from quayside.sources.keyed_table import KeyedTable
 from quayside.streaming.common import (batch_names, append_batch, batch_path, read_batches, run_available,
                                        start)
@@ -128,32 +129,48 @@ def history(spark: SparkSession, base: DataFrame, kind: str, history_path: str)
     return first.unionByName(read_batches(spark, history_path, first.schema))
 
 
-def review_totals_job(reviews: DataFrame, businesses: DataFrame, users: DataFrame,
+def _versions_of(reviews: DataFrame, key: str, versions: DataFrame) -> DataFrame:
+    """The versions of the keys that ``reviews`` refer to.
+
+    The keys are written first, so their size is known and few of them are
+    broadcast to the versions instead of shuffling every version.
+    """
+    return versions.join(materialize(reviews.select(key).distinct(), "batch-keys"), key, "left_semi")
+
+
+def review_totals_job(messages: DataFrame, businesses: DataFrame, users: DataFrame,
                       business_history: str, user_history: str, enriched_path: str,
-                      city_path: str, windows_path: str, checkpoint: str,
+                      rejected_path: str, city_path: str, windows_path: str, checkpoint: str,
                       size: str = "10 seconds", trigger: dict | None = None):
-    """Enrich each batch of reviews against the dimension versions current at
-    each review's arrival, write the enriched rows once, then add the batch's
-    qualifying stars to the city totals and its stars to the business-name
-    windows (both additive tables: a batch appends only its deltas). Each
-    write is named by stream and batch, so a replayed batch adds nothing twice;
-    stored totals are never cleared on start."""
-    spark = reviews.sparkSession
+    """Decode each batch of a review topic and enrich the reviews against the
+    dimension versions current at their arrival (the message time), write the
+    enriched rows once, then add the batch's qualifying stars to the city
+    totals and its stars to the business-name windows (both additive tables: a
+    batch appends only its deltas). Messages that do not decode are appended
+    to ``rejected_path``. Each write is named by stream and batch, so a
+    replayed batch adds nothing twice; stored totals are never cleared on start."""
+    spark = messages.sparkSession
     cities = city_table(spark, city_path, additive=True)
     windows = window_table(spark, windows_path, additive=True)
     cities.create()
     windows.create()
-    name = batch_names(reviews.sparkSession, checkpoint)
+    name = batch_names(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        biz = history(spark, businesses, "businesses", business_history)
-        usr = history(spark, users, "users", user_history)
-        append_batch(D.enrich_asof(batch, biz, usr), enriched_path, name(batch_id))
+        rows, rejected = decode_values(batch.filter(F.col("value").isNotNull()), schemas.REVIEW,
+                                       keep=[F.col("timestamp").alias("arrived_at")])
+        append_batch(rejected, rejected_path, name(batch_id))
+        with passing_tables(spark):
+            reviews = materialize(rows, "batch-reviews")
+            biz = _versions_of(reviews, "business_id",
+                               history(spark, businesses, "businesses", business_history))
+            usr = _versions_of(reviews, "user_id", history(spark, users, "users", user_history))
+            append_batch(D.enrich_asof(reviews, biz, usr), enriched_path, name(batch_id))
         enriched = spark.read.parquet(batch_path(enriched_path, name(batch_id)))
         cities.add(R.stars_by_city(R.established_reviews(enriched)), name(batch_id))
         windows.add(R.stars_by_business_window(enriched, size=size), name(batch_id))
 
-    return _run(reviews, checkpoint, write, trigger)
+    return _run(messages, checkpoint, write, trigger)
 
 
 def batch_counts_job(messages: DataFrame, schema, table_path: str, checkpoint: str,

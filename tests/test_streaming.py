@@ -5,9 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quayside import schemas
+from quayside.operators.messages import to_messages
 from quayside.sources.keyed_table import KeyedTable
 from quayside.streaming import orders as SO
 from quayside.streaming import posts as SP
+from quayside.streaming import reviews as SR
 from quayside.streaming.common import read_files_stream
 
 
@@ -238,3 +240,46 @@ def test_order_state_is_recovered_from_the_journal(spark, tmp_path):
     # The first state table counts as lost: the job goes on with another folder.
     after = run("new-state", [("b", 2, "add", 5), ("c", 1, "add", 1)])
     assert after == [("a", "open", 12.0), ("b", "open", 20.0)]
+
+
+def test_review_totals_follow_a_business_that_moves(spark, tmp_path):
+    def path(name):
+        return str(tmp_path / name)
+
+    def at(minute):
+        return dt.datetime(2017, 6, 1, 12, minute)
+
+    def row(schema, **values):
+        return tuple(values.get(name) for name in schema.fieldNames())
+
+    shop = dict(business_id="b", name="Shop", review_count=5)
+    businesses = spark.createDataFrame([row(schemas.BUSINESS, city="Old Town", **shop)], schemas.BUSINESS)
+    users = spark.createDataFrame([row(schemas.USER, user_id="u", yelping_since="2010-01-01")], schemas.USER)
+    moved = spark.createDataFrame([row(schemas.BUSINESS, city="New Town", **shop)], schemas.BUSINESS)
+    message = [F.lit("businesses").alias("topic"), F.lit(0).alias("partition"),
+               F.lit(1).cast("long").alias("offset"), F.lit(at(30)).alias("timestamp")]
+    to_messages(moved, "business_id", schemas.BUSINESS.fieldNames(), extra=message) \
+        .write.parquet(path("business-topic"))
+    changes = spark.read.parquet(path("business-topic"))
+    SR.dimension_history_job(read_files_stream(spark, path("business-topic"), changes.schema), "businesses",
+                             path("business-history"), path("history-checkpoint"))
+
+    def arrive(minute, review_id, stars, value=None):
+        review = spark.createDataFrame([row(schemas.REVIEW, review_id=review_id, business_id="b", user_id="u",
+                                            stars=stars)], schemas.REVIEW)
+        sent = to_messages(review, "business_id", schemas.REVIEW.fieldNames(),
+                           extra=[F.lit(at(minute)).alias("timestamp")])
+        if value is not None:
+            sent = sent.withColumn("value", F.lit(value))
+        sent.write.mode("append").parquet(path("review-topic"))
+        SR.review_totals_job(read_files_stream(spark, path("review-topic"), sent.schema), businesses, users,
+                             path("business-history"), path("user-history"), path("enriched"),
+                             path("rejected"), path("cities"), path("windows"), path("checkpoint"))
+
+    arrive(10, "r1", 3)
+    arrive(40, "r2", 4)
+    arrive(20, "r3", 1)  # late, but sent before the move
+    arrive(50, "r4", 1, value=bytearray(b"not JSON"))
+    cities = SR.city_table(spark, path("cities"), additive=True).read()
+    assert sorted(tuple(r) for r in cities.collect()) == [("New Town", 4), ("Old Town", 4)]
+    assert spark.read.parquet(path("rejected")).count() == 1
