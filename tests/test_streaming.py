@@ -46,6 +46,23 @@ def test_post_store_keeps_greatest_line(spark, tmp_path):
     assert [r["title"] for r in SP.read_post_store(spark, table).collect()] == ["LATE"]
 
 
+def test_text_dumps_are_followed(spark, tmp_path):
+    dumps = tmp_path / "dumps"
+    dumps.mkdir()
+    post = '  <row Id="{}" PostTypeId="1" CreationDate="2014-07-01T00:00:00.000" Tags="&lt;x&gt;" Title="{}" />'
+    for name, titles in (("a.xml", ["one", "two"]), ("b.xml", ["three", "four"])):
+        (dumps / name).write_text("\n".join(["<posts>", *(post.format(7, t) for t in titles),
+                                             post.format("no number", "bad"), "</posts>"]))
+        lines = SP.follow_dumps(spark, str(dumps))
+        SP.post_store_job(lines, str(tmp_path / "store"), str(tmp_path / "store-checkpoint"))
+        SP.tagged_posts_job(lines, str(tmp_path / "posts"), str(tmp_path / "rejected"),
+                            str(tmp_path / "posts-checkpoint"))
+    assert [r["title"] for r in SP.read_post_store(spark, str(tmp_path / "store")).collect()] == ["FOUR"]
+    accepted = SP.read_tagged_posts(spark, str(tmp_path / "posts"))
+    assert accepted.select("line_no").distinct().count() == 4
+    assert SP.read_rejects(spark, str(tmp_path / "rejected")).count() == 2
+
+
 def test_order_stream_waits_for_missing_seq(spark, tmp_path):
     source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
 
