@@ -2,8 +2,9 @@
 
 Copies of a licence differ in case, punctuation, line breaks, copyright lines
 and spelling. All of that is normalised away, and what is left is hashed and
-joined to the digests of known texts. A document is compared as a whole, and
-so is each of its lines, where most notices stand.
+joined to the digests of known texts: short notices, and the complete licences
+in the folder ``licenses``. A document is compared as a whole, and so is each of
+its lines, where most notices stand.
 
 Defined results: null and empty texts match nothing, and neither does a text
 of nothing but copyright lines.
@@ -11,6 +12,8 @@ of nothing but copyright lines.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,15 +44,27 @@ KNOWN_TEXTS = [
 EQUIVALENT = [("licence", "license"), ("licenced", "licensed"), ("v2", "version 2"),
               ("v3", "version 3"), ("creative commons", "cc"), ("noncommercial", "nc"),
               ("non commercial", "nc"), ("sharealike", "sa"), ("share alike", "sa"),
-              ("attribution", "by"), ("programme", "program")]
+              ("attribution", "by"), ("programme", "program"), ("https", "http")]
+# Lines that differ between copies of a licence: its title, and who holds the copyright. A line
+# of running text can start with "copyright" too, depending on where it was wrapped.
+OMITTED_LINES = (
+    r"^(copyright|c) .*\d{4}|^all rights reserved$"
+    r"|^copyright (?!(notices?|holders?|owners?|laws?|line|disclaimer|permission|interest|license"
+    r"|statement|ownership|doctrines|treaty|patent|and|on|resulting|those|like|if|are|also)( |$))"
+    r"|^(the )?(mit|isc|((new|simplified|modified) )?bsd( [23] clause)?) licen[sc]e( mit| isc)?$")
+# BSD licences name their holder in the text, and number their conditions or not.
+BSD_CONDITIONS = "redistribution and use in source and binary forms"
+BSD_HOLDERS = [(r" \d (?=redistributions |neither the names? )", " "),
+               (r" neither the names? of .{1,300}? may be used to ", " neither name may be used to "),
+               (r" is provided by .{1,300}? as is ", " is provided as is "),
+               (r" in no event shall .{1,300}? be liable ", " in no event be liable ")]
 
 
 def canonical_lines(text: str) -> Column:
-    """The lines of a text in canonical form, without copyright lines and empty ones."""
+    """The lines of a text in canonical form, without titles, copyright lines and empty ones."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     lines = F.transform(F.split(plain, r"\s*\n\s*"), lambda line: F.trim(line))
-    return F.filter(lines, lambda line: (line != "") & ~line.rlike(
-        r"^(copyright|c) .*\d{4}|^copyright |^all rights reserved$"))
+    return F.filter(lines, lambda line: (line != "") & ~line.rlike(OMITTED_LINES))
 
 
 def canonical_digest(line: Column) -> Column:
@@ -57,7 +72,10 @@ def canonical_digest(line: Column) -> Column:
     padded = F.concat(F.lit(" "), line, F.lit(" "))
     for spelling, usual in EQUIVALENT:
         padded = F.replace(padded, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.sha2(padded.cast("binary"), 256)
+    unnamed = padded
+    for named, usual in BSD_HOLDERS:
+        unnamed = F.regexp_replace(unnamed, named, usual)
+    return F.sha2(F.when(padded.contains(BSD_CONDITIONS), unnamed).otherwise(padded).cast("binary"), 256)
 
 
 def known_digests(texts: DataFrame) -> DataFrame:
@@ -66,10 +84,15 @@ def known_digests(texts: DataFrame) -> DataFrame:
                         "license").distinct()
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Complete licences with their SPDX identifiers; a number after ``_`` tells editions of one apart."""
+    return [(file.name.removesuffix(".txt").partition("_")[0], file.read_text("utf-8"))
+            for file in files(__package__).joinpath("licenses").iterdir()]
+
+
 def known_texts(spark: SparkSession) -> DataFrame:
-    """``KNOWN_TEXTS`` as a table."""
-    pairs = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in KNOWN_TEXTS]
-    return spark.range(1).select(F.inline(F.array(*pairs)))
+    """``KNOWN_TEXTS`` and the complete licences as a table: license and text."""
+    return spark.createDataFrame(KNOWN_TEXTS + full_texts(), "license string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Classifiers, decontamination and licence notices."""
 
 import re
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -109,3 +110,23 @@ def test_notices_match_in_any_spelling(spark):
     assert rows(found, "doc_id", "licenses", "is_license") == [
         (1, ["MIT"], False), (2, ["MIT"], True), (3, ["Apache-2.0", "CC-BY-NC-4.0"], False), (4, [], False),
         (5, [], False), (6, [], False)]
+
+
+def test_complete_licences_match_however_they_are_wrapped(spark):
+    texts = license_scan.full_texts()
+    assert {"MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in texts}
+    docs = []
+    for name, text in texts:
+        paragraphs = re.split(r"\n\s*\n", text)
+        docs.append((name, text))
+        if name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0"):
+            docs += [(name, "\n\n".join(
+                p if p.startswith("Copyright") else textwrap.fill(p, width) for p in paragraphs))
+                for width in (50, 77, 9999)]
+    bsd = dict(texts)["BSD-3-Clause"].replace("the University", "Example Corp.").replace("THE REGENTS", "EXAMPLE CORP.")
+    docs += [("BSD-3-Clause", bsd), ("MIT", "The MIT License (MIT)\n\n" + dict(texts)["MIT"]),
+             ("none", dict(texts)["MIT"].replace("without restriction", "with restrictions"))]  # made up for the test
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id long, text string")
+    found = license_scan.find_licenses(table, license_scan.known_digests(license_scan.known_texts(spark)))
+    assert rows(found, "doc_id", "licenses", "is_license") == [
+        (i, [] if name == "none" else [name], name != "none") for i, (name, _) in enumerate(docs)]
