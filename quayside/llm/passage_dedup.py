@@ -3,9 +3,8 @@
 Texts are cut into units: lines, and sentences within lines, since shared
 passages are often pasted into a running paragraph. Units are compared by a
 digest of their words, in lower case and without punctuation. The first
-occurrence of a unit, by document id and place, stays. Later ones are
-removed where they form a passage of at least ``MIN_WORDS`` words in a row, so
-short sentences that many authors write are left alone.
+occurrence of a unit, by document id and place, stays, and every later one is
+removed, however short. On request, only passages of some length are removed.
 
 Defined results: null texts stay null. Units without a word are never
 compared and end no passage. Rows that repeat a ``doc_id`` must repeat its text.
@@ -25,8 +24,6 @@ from quayside.llm.common import copied_if_small, map_batches
 from quayside.session import materialize
 from quayside.sources.tables import read_table
 
-MIN_WORDS = 20
-
 _UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|$)\s*", re.A)
 _WORD = re.compile(r"\w+")
 UNITS = "doc_id long, number int, first int, last int, words int, digest binary"
@@ -51,8 +48,11 @@ def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "number", "first", "last", "words", "digest"])
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages to remove: doc_id, first and last (character offsets, the end excluded), words."""
+def repeated_passages(docs: DataFrame, min_words: int = 0) -> DataFrame:
+    """Passages to remove: doc_id, first and last (character offsets, the end excluded), words.
+
+    With ``min_words``, later copies stay where fewer words in a row are repeated.
+    """
     units = map_batches(docs.select("doc_id", "text").filter("doc_id IS NOT NULL"), _units, UNITS,
                         "units")
     # Written first, so that Spark can split a very common unit among tasks in the join.

@@ -102,13 +102,22 @@ def test_later_passages_are_cut_out(spark):
     docs = [(1, f"Own start here. {passage} Own end."), (2, f"Other start. {passage}\nOther end."),
             (3, "Own end."), (4, None), (5, "")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    passages = passage_dedup.repeated_passages(table)
+    passages = passage_dedup.repeated_passages(table, min_words=20)
     start = len("Other start. ")
     assert rows(passages, "doc_id", "first", "last", "words") == [(2, start, start + len(passage) + 1, 30)]
     cleaned = dict(passage_dedup.remove_passages(table, passages).select("doc_id", "text").collect())
     assert cleaned == {**dict(docs), 2: "Other start. Other end."}
 
 
+def test_every_later_copy_of_a_line_or_sentence_goes(spark):
+    docs = [(1, "Read more.\nFirst text. Thanks!"), (2, "Second text. Thanks! Bye.\nread more"), (3, "Read more."),
+            (4, "Once. Once. Twice.")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    cleaned = passage_dedup.remove_passages(table, passage_dedup.repeated_passages(table))
+    assert rows(cleaned, "doc_id", "text") == [
+        (1, docs[0][1]), (2, "Second text. Bye.\n"), (3, ""), (4, "Once. Twice.")]
+
+
 def test_kept_text_and_removed_spans_rebuild_the_document(spark, sf_small):
     docs = dict(read_table(spark, sf_small, "documents").select("doc_id", "text").collect())
     for row in passage_dedup.deduplicated_texts(spark, sf_small).collect():
