@@ -4,8 +4,9 @@ Records are compressed one by one, so each can be read by its byte range.
 The index lists every record under its URL with the host reversed
 (``com,example,blog)/path``), which keeps the pages of a site together. The
 sorted lines are stored in compressed blocks; a sparse directory holds the
-first key of each block only. A lookup searches the directory by bisection
-and then reads just the blocks that can hold the key, and the records named there.
+first key of each block only, and a list of shards their first and last keys. A
+lookup searches both by bisection and then reads just the blocks that can hold
+the key, and the records named there. One URL may fill several shards.
 
 Tasks write archives and index shards below one shared folder and report what
 they wrote. Files of tasks that were lost are never named anywhere.
@@ -44,7 +45,7 @@ RECORD_ID = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURES = "key string, page_id long, line string"
-DIRECTORY = "key string, shard string, start long, size long"
+SHARDS = "key string, page_id long, last_key string, shard string"
 BLOCKS = "shard string, start long, size long, keys array<string>"
 RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
            "refers_to long, url string")
@@ -137,29 +138,31 @@ def _write_archives(folder: str, date: str):
 
 
 def _write_shard(folder: str):
-    """Write one sorted partition of captures as compressed blocks and list their first keys."""
-    schema = pa.schema([("key", pa.string()), ("shard", pa.string()), ("start", pa.int64()),
-                        ("size", pa.int64())])
+    """Write one sorted partition of captures as compressed blocks; return the keys it spans."""
+    schema = pa.schema([("key", pa.string()), ("page_id", pa.int64()), ("last_key", pa.string()),
+                        ("shard", pa.string())])
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        name, shard, blocks = f"{uuid.uuid4().hex}.cdx.gz", None, []
+        name, shard, blocks, span = f"{uuid.uuid4().hex}.cdx.gz", None, [], {}
         for batch in batches:  # each holds at most BLOCK_LINES rows
             if not batch.num_rows:
                 continue
             if shard is None:
                 store.create_dir(root, recursive=True)
                 shard = store.open_output_stream(f"{root}/{name}", compression=None)
+                span = {"key": batch.column("key")[0].as_py(),
+                        "page_id": batch.column("page_id")[0].as_py(), "shard": name}
             keys, lines = (batch.column(c).to_pylist() for c in ("key", "line"))
             block = gzip.compress("".join(f"{k} {v}\n" for k, v in zip(keys, lines)).encode(), mtime=0)
-            blocks.append({"key": keys[0], "shard": name, "start": shard.tell(), "size": len(block)})
+            blocks.append([keys[0], shard.tell(), len(block)])
+            span["last_key"] = keys[-1]
             shard.write(block)
         if shard is not None:
             shard.close()
             with store.open_output_stream(f"{root}/{name}.directory", compression=None) as directory:
-                directory.write(json.dumps([[b[c] for c in ("key", "start", "size")]
-                                            for b in blocks]).encode())
-        yield from _rows(blocks[:1], schema)
+                directory.write(json.dumps(blocks).encode())
+            yield from _rows([span], schema)
     return step
 
 
@@ -184,7 +187,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
         _write_archives(f"{folder}/archive", date), CAPTURES, "captures", rows=500)
     # The page id spreads the captures of one very frequent URL over several shards.
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-    shards = map_batches(ordered, _write_shard(f"{folder}/index"), DIRECTORY, "shards", rows=BLOCK_LINES)
+    shards = map_batches(ordered, _write_shard(f"{folder}/index"), SHARDS, "shards", rows=BLOCK_LINES)
     shards.coalesce(1).write.parquet(f"{folder}/shards")
 
 
@@ -193,11 +196,11 @@ def _candidates(first_keys: list[str], key: str) -> range:
     return range(max(0, bisect_left(first_keys, key) - 1), bisect_right(first_keys, key))
 
 
-def _find_blocks(folder: str, shards: list[tuple[str, str]]):
-    """Bisect the shards' first keys, then a shard's directory, for each sorted key."""
+def _find_blocks(folder: str, shards: list[tuple[str, str, str]]):
+    """Bisect the shards (first key, last key, name), then their directories, for each sorted key."""
     schema = pa.schema([("shard", pa.string()), ("start", pa.int64()), ("size", pa.int64()),
                         ("keys", pa.list_(pa.string()))])
-    shard_keys = [key for key, _ in shards]
+    first_of_shards, last_of_shards = ([shard[end] for shard in shards] for end in (0, 1))
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -205,9 +208,9 @@ def _find_blocks(folder: str, shards: list[tuple[str, str]]):
         for batch in batches:
             wanted: dict[tuple, list[str]] = {}
             for key in batch.column("key").to_pylist():
-                for at in _candidates(shard_keys, key):
-                    if opened != shards[at][1]:
-                        opened = shards[at][1]
+                for at in range(bisect_left(last_of_shards, key), bisect_right(first_of_shards, key)):
+                    if opened != shards[at][2]:
+                        opened = shards[at][2]
                         with store.open_input_file(f"{root}/{opened}.directory") as file:
                             directory = json.loads(file.read())
                         first_keys = [block[0] for block in directory]
@@ -275,8 +278,8 @@ def read_captures(urls: DataFrame, folder: str) -> DataFrame:
     wanted = materialize(map_batches(urls.select("url").distinct(), keys, "key string", "url-keys",
                                      rows=10_000).distinct(), "url-keys")
     # One row for each shard, that is for each task that wrote the index.
-    shards = [(row.key, row.shard) for row in
-              spark.read.parquet(f"{folder}/shards").select("key", "shard").orderBy("key").collect()]
+    shards = [(row.key, row.last_key, row.shard) for row in
+              spark.read.parquet(f"{folder}/shards").orderBy("key", "page_id").collect()]
     blocks = map_batches(wanted.repartitionByRange("key").sortWithinPartitions("key"),
                          _find_blocks(f"{folder}/index", shards), BLOCKS, "blocks", rows=10_000)
     blocks = (blocks.groupBy("shard", "start", "size")

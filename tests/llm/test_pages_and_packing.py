@@ -27,6 +27,23 @@ def test_archive_round_trip(spark, tmp_path):
     assert sorted(r.page_id for r in web_archive.read_captures(one, str(tmp_path)).collect()) == [3, 5]
 
 
+def test_url_that_fills_several_shards_hides_no_other(spark, tmp_path):
+    # Most pages share one URL; the shard in which it ends also holds the keys after it.
+    pages = [(i, "http://m.example/", str(i)) for i in range(400)]
+    pages += [(1000 + i, f"http://m.example/{i:02}", "x") for i in range(40)] + [(2000, "http://a.example/", "y")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # so that few rows fill several shards
+    try:
+        web_archive.write_archive(table, str(tmp_path))
+    finally:
+        spark.conf.set(merging, "true")
+    shards = spark.read.parquet(f"{tmp_path}/shards")
+    assert shards.filter("key = 'example,m)/'").count() > 1
+    found = web_archive.read_captures(table, str(tmp_path)).collect()
+    assert sorted(r.page_id for r in found) == [page_id for page_id, _, _ in pages]
+
+
 def test_small_payloads_are_stored_again(spark, tmp_path):
     table = spark.createDataFrame([(1, "http://a.example", "ab"), (2, "http://b.example", "ab")],
                                   "page_id long, url string, html string")
