@@ -4,8 +4,8 @@ Pages are parsed leniently: end tags that HTML lets authors leave out are
 implied, stray ones ignored. What a browser hides (scripts, styles, the head,
 ``hidden`` elements and ``display: none``) is left out, everything else kept.
 Blocks start on new lines, paragraphs and headings stand apart, lists keep
-their markers and nesting, ``pre`` keeps its spacing, and the cells of a table
-are padded so that its columns line up.
+their markers and nesting, ``pre`` and ``textarea`` keep their spacing, and the
+cells of a table are padded so that its columns line up.
 
 Defined results: null and empty pages give an empty text. Elements may be
 nested to any depth.
@@ -14,6 +14,7 @@ nested to any depth.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -25,11 +26,16 @@ from quayside.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INVISIBLE = frozenset("head script style template noscript title datalist iframe object audio video "
-                      "canvas svg select textarea".split())
+                      "canvas".split())
+INVISIBLE_IN_SVG = frozenset("defs desc metadata symbol".split())
+# Anything else that stands in a head, text too, ends it: authors may omit </head> and <body>.
+HEAD_TAGS = frozenset("html head title base basefont bgsound link meta noframes noscript script style "
+                      "template".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table ul ol dl figure hr".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption dd details dialog div dt fieldset figcaption footer form "
-    "header html legend li main menu nav section summary tbody td tfoot th thead tr".split())
+    "header html legend li main menu nav optgroup option section summary tbody td text textarea tfoot th "
+    "thead tr".split())
 # A start tag ends open elements of these kinds, up to the nearest element that bounds them.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -37,9 +43,11 @@ IMPLIED_END = {
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr", "td", "th"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
-    "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}), "body": ({"head"}, {"html"}),
 }
-ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "tfoot", "thead", "html", "body"}
+ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "tfoot", "thead", "html", "body", "option", "optgroup",
+                           "text", "textarea"}
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -92,43 +100,71 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.path: list[tuple[str, bool]] = []  # tag, hidden
+        self.open: Counter[str] = Counter()  # how often each tag is in the path
+        self.typed: list[str] = []  # content of the open textarea
         self.canvases = [_Canvas()]
         self.tables: list[list[list[str]]] = []  # rows of cell texts of each open table
         self.lists: list[list] = []  # [tag, next number, indent outside]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open["textarea"]:  # holds no elements, so a tag in it is text
+            self.handle_data(self.get_starttag_text() or "")
+            return
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag in IMPLIED_END:
             self._end_open(*IMPLIED_END[tag])
         if tag in ENDS_PARAGRAPH:
             self._end_open({"p"}, {"table", "td", "th", "li", "div", "article", "section", "body"})
         given = dict(attrs)
         hidden = (bool(self.path) and self.path[-1][1] or tag in INVISIBLE or "hidden" in given
+                  or tag in INVISIBLE_IN_SVG and self.open["svg"] > 0
                   or bool(_HIDDEN_STYLE.search(given.get("style") or "")))
         if tag in VOID:
             if not hidden and tag in ("br", "hr"):
                 self.canvases[-1].end_line(1 if tag == "br" else 2)
             return
         self.path.append((tag, hidden))
+        self.open[tag] += 1
         if not hidden:
             self._open(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if self.open["svg"] and self.path[-1][0] == tag:  # only there does "/>" end an element
+            self._close_to(len(self.path) - 1)
+
+    def handle_comment(self, data: str) -> None:
+        if self.open["textarea"]:
+            self.handle_data(f"<!--{data}-->")
 
     def handle_endtag(self, tag: str) -> None:
+        if self.open["textarea"] and tag != "textarea":
+            self.handle_data(f"</{tag}>")
+            return
         # A cell keeps end tags of elements outside its table from ending it.
         bounds = {"table"} if tag not in ("table", "body", "html") else set()
         self._end_open({tag}, bounds, once=True)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if self.path and self.path[-1][1]:
             return
+        if self.open["textarea"]:
+            self.typed.append(data)
+            return
         canvas = self.canvases[-1]
         if any(tag == "pre" for tag, _ in self.path[-8:]):
             canvas.verbatim(data.expandtabs().splitlines())
         else:
             canvas.text(_SPACE.sub(" ", data))
 
+    def _end_head(self) -> None:
+        """End the head if it is the innermost open element."""
+        if self.path and self.path[-1][0] == "head":
+            self._end_open({"head"}, {"html"})
+
     def _end_open(self, tags: set[str], bounds: set[str], once: bool = False) -> None:
         """Close everything down to the outermost open element of ``tags`` within ``bounds``."""
         found = None
@@ -145,6 +181,7 @@ class _Page(HTMLParser):
     def _close_to(self, depth: int) -> None:
         while len(self.path) > depth:
             tag, hidden = self.path.pop()
+            self.open[tag] -= 1
             if not hidden:
                 self._finish(tag)
 
@@ -175,7 +212,10 @@ class _Page(HTMLParser):
             self.tables[-1][-1].append(cell)
             return
         canvas = self.canvases[-1]
-        if tag == "table":
+        if tag == "textarea":
+            canvas.verbatim("".join(self.typed).removeprefix("\n").expandtabs().splitlines())
+            self.typed = []
+        elif tag == "table":
             canvas.end_line(2)
             canvas.verbatim(_aligned(self.tables.pop()))
         elif tag in ("ul", "ol") and self.lists:

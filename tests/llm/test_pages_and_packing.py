@@ -62,6 +62,20 @@ def test_layout_of_a_page():
     assert html_text.visible_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_text_after_an_open_head_is_visible():
+    for start in ("<p>", "", "<br>", "<svg/>", "<body>", "</head>", "</head><body>"):
+        page = f"<html><head>\n<meta charset=utf-8><title>no</title><style>no</style>\n{start}text<p>more"
+        assert html_text.visible_text(page) == "text\n\nmore", start
+
+
+def test_form_fields_and_drawings_show_their_text():
+    page = """<p>Size <select><optgroup><option>S<option selected>M</select> please</p>
+        <textarea>\n a &amp; <b>b</b>\n   c</textarea>
+        <svg><title>no</title><desc>no</desc><defs><text>no</text></defs><desc/><path d="M0"/><text>Axis</text></svg>end"""
+    assert html_text.visible_text(page) == "Size\nS\nM\nplease\n\n a & <b>b</b>\n   c\nAxis\nend"
+    assert html_text.visible_text("<textarea>never closed") == "never closed"
+
+
 def test_rests_fill_the_first_bin_with_room():
     bins, offsets = packing.first_fit_decreasing(np.array([3, 7, 5, 2, 3]), 10)
     assert bins.tolist() == [0, 0, 1, 1, 1] and offsets.tolist() == [7, 0, 0, 8, 5]
