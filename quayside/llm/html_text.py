@@ -155,7 +155,7 @@ class _Page(HTMLParser):
             self.typed.append(data)
             return
         canvas = self.canvases[-1]
-        if any(tag == "pre" for tag, _ in self.path[-8:]):
+        if self.open["pre"]:
             canvas.verbatim(data.expandtabs().splitlines())
         else:
             canvas.text(_SPACE.sub(" ", data))

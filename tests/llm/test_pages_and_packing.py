@@ -62,6 +62,11 @@ def test_layout_of_a_page():
     assert html_text.visible_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_spacing_is_kept_at_any_depth_of_preformatted_text():
+    page = "<pre>" + "<span>" * 20 + "a\n   b" + "</span>" * 20 + "</pre>c  d"
+    assert html_text.visible_text(page) == "a\n   b\n\nc d"
+
+
 def test_text_after_an_open_head_is_visible():
     for start in ("<p>", "", "<br>", "<svg/>", "<body>", "</head>", "</head><body>"):
         page = f"<html><head>\n<meta charset=utf-8><title>no</title><style>no</style>\n{start}text<p>more"
