@@ -54,6 +54,22 @@ def keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return df.join(copied_if_small(ids), key, "left_semi")
 
 
+def drop_rows(docs: DataFrame, find: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in what ``find`` returns for them.
+
+    ``find`` gets a table with doc_id and text. Where ids are missing or repeated, it gets
+    row numbers in the order of the ids instead, so each row goes or stays by its own text.
+    """
+    if docs.agg(F.count(F.lit(1)) == F.count_distinct("doc_id")).first()[0]:
+        return docs.join(materialize(find(docs).select("doc_id").distinct(), purpose),
+                         "doc_id", "left_anti").select(docs.columns)
+    numbered = materialize(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+                           .withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = find(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = materialize(found.select(F.col("doc_id").alias("_row")).distinct(), purpose)
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
+
+
 def fit_in_one_task(rows: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes:
     """Fit a small model on ``rows``, a written sample whose size the caller bounds."""
     def step(batches):

@@ -21,7 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common import copied_if_small, keep_ids
+from quayside.llm.common import copied_if_small, drop_rows, keep_ids
 from quayside.session import materialize
 from quayside.sources.tables import read_table
 
@@ -161,9 +161,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without contaminated documents, all its columns unchanged."""
-    dropped = materialize(contamination(docs, items).filter("contaminated")
-                          .select("doc_id").distinct(), "contaminated")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return drop_rows(docs, lambda rows: contamination(rows, items).filter("contaminated"), "contaminated")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from quayside.llm.common import keep_ids, map_batches
+from quayside.llm.common import drop_rows, keep_ids, map_batches
 from quayside.llm.components import connected_components
 from quayside.session import materialize
 from quayside.sources.tables import read_table
@@ -243,9 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component, all its columns unchanged."""
-    dropped = materialize(near_duplicates(docs).filter("NOT kept").select("doc_id").distinct(),
-                          "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return drop_rows(docs, lambda rows: near_duplicates(rows).filter("NOT kept"), "near-duplicates")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

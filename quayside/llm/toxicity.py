@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quayside.llm.common import copied_if_small, fit_in_one_task, map_batches
+from quayside.llm.common import copied_if_small, drop_rows, fit_in_one_task, map_batches
 from quayside.session import materialize
 from quayside.sources.tables import read_table
 
@@ -209,9 +209,8 @@ def held_out(doc_id: str = "doc_id"):
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without documents predicted to be toxic, all their columns unchanged."""
-    scores = score_documents(docs, fit_model(docs, labels.filter(~held_out())))
-    dropped = materialize(scores.filter("predicted = 1").select("doc_id").distinct(), "toxic")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    model = fit_model(docs, labels.filter(~held_out()))
+    return drop_rows(docs, lambda rows: score_documents(rows, model).filter("predicted = 1"), "toxic")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

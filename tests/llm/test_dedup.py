@@ -97,6 +97,14 @@ def test_near_duplicates_of_edited_and_odd_texts(spark):
     assert near_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_an_id_of_their_own_go_by_their_text(spark):
+    body = " ".join(f"w{i}" for i in range(200))
+    docs = [(1, body), (1, "another text that stays as it is"), (2, body + " end"), (None, body + " stop"),
+            (None, "a text without an id that stays")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([docs[0], docs[1], docs[4]], key=str)
+
+
 def test_later_passages_are_cut_out(spark):
     passage = " ".join(f"shared{i}" for i in range(15)) + ". " + " ".join(f"more{i}" for i in range(15)) + "."
     docs = [(1, f"Own start here. {passage} Own end."), (2, f"Other start. {passage}\nOther end."),

@@ -56,6 +56,20 @@ def test_toxic_documents_are_dropped_and_clean_ones_kept(spark):
     assert toxicity.drop_toxic(table, labels.limit(0)).count() == len(docs)
 
 
+def test_rows_without_an_id_of_their_own_go_by_their_text(spark):
+    # Invented texts; "vilewordN" stands for inflected insults.
+    docs = [(i, f"plain text {i} here" + (f" vileword{i % 7}" if i % 4 == 0 else "")) for i in range(600)]
+    labels = spark.createDataFrame([(i, int("vile" in text)) for i, text in docs], "doc_id long, toxic int")
+    docs += [(None, "plain text here vileword3"), (None, "plain text here"), (7, "plain text here vileword1")]
+    kept = toxicity.drop_toxic(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted((d for d in docs if "vile" not in d[1]), key=str)
+
+    items = spark.createDataFrame([(1, "one secret question")], "item_id long, text string")
+    docs = [(1, "clean"), (1, "one secret question"), (None, "One secret question!"), (None, "clean too"), (2, None)]
+    kept = decontaminate.drop_contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([docs[0], docs[3], docs[4]], key=str)
+
+
 def brute_force_overlap(docs, items):
     def words(text):
         return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
