@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 
 from quayside.session import materialize, ship_package
 
-BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Very long texts come in smaller batches.
+MAX_BATCH_BYTES = 16 << 20
 # Largest table, measured as JSON text, that is copied to every task.
 MAX_BROADCAST_BYTES = 32 << 20
 
 
 @contextmanager
-def batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Hand Python at most ``rows`` rows at a time while the block runs."""
-    before = spark.conf.get(BATCH_CONF)
-    spark.conf.set(BATCH_CONF, str(rows))
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand Python at most ``rows`` rows and some MB at a time while the block runs."""
+    before = {name: spark.conf.get(name) for name in (BATCH_ROWS, BATCH_BYTES)}
+    spark.conf.set(BATCH_ROWS, str(rows))
+    spark.conf.set(BATCH_BYTES, str(MAX_BATCH_BYTES))
     try:
         yield
     finally:
-        spark.conf.set(BATCH_CONF, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def map_batches(df: DataFrame, step: Callable, schema: str, purpose: str,
@@ -35,7 +40,7 @@ def map_batches(df: DataFrame, step: Callable, schema: str, purpose: str,
     spares later readers the Python work.
     """
     ship_package(df.sparkSession)
-    with batch_rows(df.sparkSession, rows):
+    with small_batches(df.sparkSession, rows):
         return materialize(df.mapInArrow(step, schema), purpose)
 
 
@@ -54,20 +59,53 @@ def keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return df.join(copied_if_small(ids), key, "left_semi")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores appended until ``df`` has no such column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def _has_own_ids(docs: DataFrame) -> bool:
+    return docs.agg(F.count(F.lit(1)) == F.count_distinct("doc_id")).first()[0]
+
+
+def _numbered(docs: DataFrame, number: str) -> DataFrame:
+    """``docs`` with row numbers in the order of their ids."""
+    return materialize(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+                       .withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def by_own_ids(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``work`` returns for ``docs``: a row for each document, with its doc_id.
+
+    Where ids are missing or repeated, ``work`` gets row numbers instead, so that each row is
+    treated by its own text. The rows returned have the ids of ``docs`` again.
+    """
+    if _has_own_ids(docs):
+        return work(docs)
+    number = free_name(docs, "row_number")
+    numbered = _numbered(docs, number)
+    done = work(numbered.withColumn("doc_id", F.col(number)).drop(number))
+    ids = numbered.select(F.col(number).alias("doc_id"), F.struct("doc_id").alias(number))
+    return ids.join(done, "doc_id").select(
+        *(F.col(number)["doc_id"].alias(c) if c == "doc_id" else F.col(c) for c in done.columns))
+
+
 def drop_rows(docs: DataFrame, find: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in what ``find`` returns for them.
 
     ``find`` gets a table with doc_id and text. Where ids are missing or repeated, it gets
     row numbers in the order of the ids instead, so each row goes or stays by its own text.
     """
-    if docs.agg(F.count(F.lit(1)) == F.count_distinct("doc_id")).first()[0]:
+    if _has_own_ids(docs):
         return docs.join(materialize(find(docs).select("doc_id").distinct(), purpose),
                          "doc_id", "left_anti").select(docs.columns)
-    numbered = materialize(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-                           .withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = find(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    dropped = materialize(found.select(F.col("doc_id").alias("_row")).distinct(), purpose)
-    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
+    number = free_name(docs, "row_number")
+    numbered = _numbered(docs, number)
+    found = find(numbered.select(F.col(number).alias("doc_id"), "text"))
+    dropped = materialize(found.select(F.col("doc_id").alias(number)).distinct(), purpose)
+    return numbered.join(dropped, number, "left_anti").select(docs.columns)
 
 
 def fit_in_one_task(rows: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes:

@@ -11,7 +11,7 @@ intersected there.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower
 case. Defined results: a null text has no words. Benchmark items without id or
-words match nothing. Rows that repeat a ``doc_id`` must repeat its text.
+words match nothing. Rows without an id of their own are judged by their own text.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common import copied_if_small, drop_rows, keep_ids
+from quayside.llm.common import by_own_ids, copied_if_small, drop_rows, keep_ids
 from quayside.session import materialize
 from quayside.sources.tables import read_table
 
@@ -145,6 +145,10 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     n_items, item_ids (sorted) and contaminated.
     """
     phrases = phrase_words(items)
+    return by_own_ids(docs.select("doc_id", "text"), lambda rows: _overlap(rows, phrases))
+
+
+def _overlap(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     index = build_index(docs, phrases)
     matches = materialize(phrase_matches(index, phrases), "matches")
     hits = (matches.select("doc_id", F.explode(F.sequence("first", "last")).alias("position"))

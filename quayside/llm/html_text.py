@@ -167,6 +167,8 @@ class _Page(HTMLParser):
 
     def _end_open(self, tags: set[str], bounds: set[str], once: bool = False) -> None:
         """Close everything down to the outermost open element of ``tags`` within ``bounds``."""
+        if not any(self.open[tag] for tag in tags):
+            return
         found = None
         for depth in range(len(self.path) - 1, -1, -1):
             if self.path[depth][0] in tags:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import io
 import json
-import re
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
@@ -42,7 +41,6 @@ SVM_STEPS = 300
 SVM_PENALTY = 1e-4
 HOLD_OUT_FOLDS = 3
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FAMILY_OF = {language: family for family, members in FAMILIES.items() for language in members}
 
 
@@ -106,7 +104,7 @@ class LanguageModel:
         return best, 1 / (1 + np.exp(-3 * min(duels[best], default=np.inf)))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.groups or not text or not _LETTER.search(text):
+        if not self.groups or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         margins = self.weights[:, :-1] @ features(text) + self.weights[:, -1]
         family, sure = self._choose(list(self.groups), margins)

@@ -7,7 +7,8 @@ in the folder ``licenses``. A document is compared as a whole, and so is each of
 its lines, where most notices stand.
 
 Defined results: null and empty texts match nothing, and neither does a text
-of nothing but copyright lines.
+of nothing but copyright lines. Rows without an id of their own are judged by their
+own text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import copied_if_small
+from quayside.llm.common import by_own_ids, copied_if_small
 from quayside.session import materialize
 from quayside.sources.tables import read_table
 
@@ -102,6 +103,10 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     the tasks, so the lines of the documents are not shuffled.
     ``is_license`` tells that the document as a whole is a licence text.
     """
+    return by_own_ids(docs.select("doc_id", "text"), lambda rows: _licenses(rows, known))
+
+
+def _licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", canonical_lines("text").alias("lines"))
     whole = F.struct(F.array_join("lines", " ").alias("line"), F.lit(True).alias("whole"))
     single = F.transform("lines", lambda line: F.struct(line.alias("line"), F.lit(False).alias("whole")))

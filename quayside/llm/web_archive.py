@@ -12,7 +12,8 @@ Tasks write archives and index shards below one shared folder and report what
 they wrote. Files of tasks that were lost are never named anywhere.
 
 Defined results: a null payload is stored as an empty one, a page without URL
-is filed under the empty key. A page without id is never a revisit.
+is filed under the empty key. A page without id is never a revisit. Rows that repeat
+an id are captures of their own: each is a revisit or not by its own payload.
 """
 
 from __future__ import annotations
@@ -173,17 +174,19 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
     smallest ``page_id`` is stored; the others become revisits that refer to it.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
+    digest = F.unhex(F.sha1(payload)).alias("digest")
     digests = materialize(pages.filter("page_id IS NOT NULL").select(
-        "page_id", F.unhex(F.sha1(payload)).alias("digest"), F.octet_length(payload).alias("size"))
+        "page_id", digest, F.octet_length(payload).alias("size"))
         .filter(F.col("size") >= min_revisit_bytes), "digests")
     first = (digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"),
                                            F.count(F.lit(1)).alias("copies"))
              .filter("copies > 1").drop("copies"))
     revisits = materialize(digests.join(first, "digest").filter("page_id <> refers_to")
-                           .select("page_id", "refers_to").distinct(), "revisits")
+                           .select("page_id", "digest", "refers_to").distinct(), "revisits")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = map_batches(
-        pages.select("page_id", "url", "html").join(copied_if_small(revisits), "page_id", "left"),
+        pages.select("page_id", "url", "html", digest)
+        .join(copied_if_small(revisits), ["page_id", "digest"], "left").drop("digest"),
         _write_archives(f"{folder}/archive", date), CAPTURES, "captures", rows=500)
     # The page id spreads the captures of one very frequent URL over several shards.
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")

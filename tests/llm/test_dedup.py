@@ -1,5 +1,6 @@
 """Exact, near and passage deduplication on small rows and against brute force."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -110,18 +111,17 @@ def test_later_passages_are_cut_out(spark):
     docs = [(1, f"Own start here. {passage} Own end."), (2, f"Other start. {passage}\nOther end."),
             (3, "Own end."), (4, None), (5, "")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    passages = passage_dedup.repeated_passages(table, min_words=20)
+    found = passage_dedup.remove_repeated_passages(table, min_words=20)
     start = len("Other start. ")
-    assert rows(passages, "doc_id", "first", "last", "words") == [(2, start, start + len(passage) + 1, 30)]
-    cleaned = dict(passage_dedup.remove_passages(table, passages).select("doc_id", "text").collect())
-    assert cleaned == {**dict(docs), 2: "Other start. Other end."}
+    assert rows(found.filter("size(removed) > 0"), "doc_id", "removed") == [(2, [(start, start + len(passage) + 1)])]
+    assert dict(found.select("doc_id", "text").collect()) == {**dict(docs), 2: "Other start. Other end."}
 
 
 def test_every_later_copy_of_a_line_or_sentence_goes(spark):
     docs = [(1, "Read more.\nFirst text. Thanks!"), (2, "Second text. Thanks! Bye.\nread more"), (3, "Read more."),
             (4, "Once. Once. Twice.")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    cleaned = passage_dedup.remove_passages(table, passage_dedup.repeated_passages(table))
+    cleaned = passage_dedup.remove_repeated_passages(table)
     assert rows(cleaned, "doc_id", "text") == [
         (1, docs[0][1]), (2, "Second text. Bye.\n"), (3, ""), (4, "Once. Twice.")]
 
@@ -135,3 +135,47 @@ def test_kept_text_and_removed_spans_rebuild_the_document(spark, sf_small):
         assert row.text == kept + text[at:]
 
 
+
+
+def cut_by_hand(docs):
+    """Texts without the units that were seen before, documents taken in the order of their ids."""
+    seen, result = set(), []
+    for doc_id, text in sorted(docs):
+        kept, at, going_on = "", 0, False
+        for start, end, words in passage_dedup.split_units(text or ""):
+            repeated = tuple(words) in seen
+            if repeated:
+                kept, at = kept + ("" if going_on else text[at:start]), end
+            going_on = repeated
+            seen.add(tuple(words))
+        result.append((doc_id, None if text is None else kept + text[at:]))
+    return result
+
+
+def test_cut_texts_equal_a_pass_over_all_documents(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        docs = {row.doc_id: row.text for row in read_table(spark, folder, "documents").collect()}
+        table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+        assert rows(passage_dedup.remove_repeated_passages(table), "doc_id", "text") == cut_by_hand(docs.items())
+
+
+def test_passages_of_rows_without_an_id_of_their_own(spark):
+    line = "The same line here."
+    docs = [(1, f"One. {line}", "a"), (1, f"Two. {line}", "b"), (None, f"Three. {line}", "c"), (0, "x " * 9000, None)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, removed string")
+    found = passage_dedup.remove_repeated_passages(table)
+    assert found.columns == ["doc_id", "text", "removed", "removed_"]
+    kept = {row.removed: (row.doc_id, row.text) for row in found.collect()}
+    assert sum(line in text for _, text in kept.values()) == 1 and line not in kept["c"][1]
+    assert {k: v[0] for k, v in kept.items()} == {"a": 1, "b": 1, "c": None, None: 0}
+    assert passage_dedup.remove_repeated_passages(table.limit(0)).count() == 0
+
+
+def test_exact_copies_equal_a_grouping_by_text(spark, odd_dir):
+    texts = {}
+    for row in read_table(spark, odd_dir, "documents").collect():
+        texts.setdefault(row.text or "", []).append(row.doc_id)
+    expected = [(doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text.encode()).hexdigest())
+                for text, ids in texts.items() for doc_id in ids]
+    found = exact_dedup.text_copies(spark, odd_dir)
+    assert rows(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == sorted(expected)

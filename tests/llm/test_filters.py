@@ -1,5 +1,6 @@
 """Classifiers, decontamination and licence notices."""
 
+import hashlib
 import re
 import textwrap
 
@@ -23,7 +24,7 @@ def test_languages_of_held_out_documents(spark, sf_mid):
 
 def test_texts_without_letters_are_undetermined(spark):
     docs = spark.createDataFrame(
-        [(1, "der die das und nicht", "de"), (2, "the and of with", "en"), (3, None, "en"), (4, "12 !", None),
+        [(1, "der die das und nicht", "de"), (2, "the and of with", "en"), (3, None, "en"), (4, "12 ½ ² ① !", None),
          (5, "le la les des une", "fr")], "doc_id long, text string, lang string")
     found = language_id.identify(docs, language_id.fit_model(docs))
     assert rows(found, "doc_id", "lang_pred") == [(1, "de"), (2, "en"), (3, "und"), (4, "und"), (5, "fr")]
@@ -38,7 +39,8 @@ def test_machine_learns_what_only_a_pair_of_terms_tells():
         fool, group = random.random(2) < 0.5
         texts.append(f"w{random.integers(50)} {'fool' if fool else ''} {'group' if group else ''}")
         labels.append(int(fool and group))
-    model = toxicity.train([np.array(toxicity.terms(t), np.uint64) for t in texts], np.array(labels))
+    terms = [np.array(toxicity.terms(t), np.uint64) for t in texts]
+    model = toxicity.train(np.concatenate(terms), np.cumsum([0, *map(len, terms)]), np.array(labels))
     scores = model.score([toxicity.terms(t) for t in ("fool", "group", "fool group", "")])
     assert (scores >= 0.5).tolist() == [False, False, True, False]
 
@@ -144,3 +146,34 @@ def test_complete_licences_match_however_they_are_wrapped(spark):
     found = license_scan.find_licenses(table, license_scan.known_digests(license_scan.known_texts(spark)))
     assert rows(found, "doc_id", "licenses", "is_license") == [
         (i, [] if name == "none" else [name], name != "none") for i, (name, _) in enumerate(docs)]
+
+
+def test_benchmarks_and_licences_in_rows_without_an_id_of_their_own(spark):
+    text = "a question that only the benchmark asks"
+    docs = [(1, text), (1, text), (2, text), (2, "nothing to see"), (None, text), (None, None), (3, "clean")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontaminate.contamination(table, spark.createDataFrame([(7, text)], "item_id long, text string"))
+    hits = sorted(((row.doc_id, row.n_words, row.n_hit) for row in found.collect()), key=str)
+    assert hits == sorted([(1, 7, 7), (1, 7, 7), (2, 7, 7), (2, 3, 0), (None, 7, 7), (None, 0, 0), (3, 1, 0)], key=str)
+
+    docs = [(1, "Released under the MIT License."), (1, "no licence"), (None, "Licensed under CC0 1.0."), (None, "")]
+    found = license_scan.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       license_scan.known_digests(license_scan.known_texts(spark)))
+    assert sorted(((row.doc_id, row.licenses) for row in found.collect()), key=str) == sorted(
+        [(1, ["MIT"]), (1, []), (None, ["CC0-1.0"]), (None, [])], key=str)
+
+
+def test_item_digests_and_held_out_toxicity(spark, sf_mid):
+    docs, items = (read_table(spark, sf_mid, name).select(key, "text").collect()
+                   for name, key in (("documents", "doc_id"), ("benchmark", "item_id")))
+    expected = {doc_id: hashlib.sha256(",".join(found).encode()).hexdigest()
+                for doc_id, _, _, found, _ in brute_force_overlap(docs[:150], items)}
+    found = dict(decontaminate.benchmark_overlap(spark, sf_mid).select("doc_id", "items_sha256").collect())
+    assert {doc_id: found[doc_id] for doc_id in expected} == expected
+
+    scored = toxicity.document_toxicity(spark, sf_mid).filter("held_out").join(
+        read_table(spark, sf_mid, "labels").filter("toxic IN (0, 1)"), "doc_id")
+    toxic, caught, clean, flagged = scored.select(
+        F.sum("toxic"), F.sum(F.col("toxic") * F.col("predicted")), F.sum(1 - F.col("toxic")),
+        F.sum((1 - F.col("toxic")) * F.col("predicted"))).first()
+    assert toxic > 0 and caught >= 0.5 * toxic and flagged <= 0.02 * clean

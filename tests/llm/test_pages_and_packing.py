@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -44,6 +45,19 @@ def test_url_that_fills_several_shards_hides_no_other(spark, tmp_path):
     assert sorted(r.page_id for r in found) == [page_id for page_id, _, _ in pages]
 
 
+def test_rows_that_repeat_an_id_keep_their_own_payloads(spark, tmp_path):
+    pages = [(5, "same"), (5, "only here"), (5, "same"), (5, "shared"), (3, "same"), (9, "shared"), (None, "same")]
+    table = spark.createDataFrame([(i, "http://a.example", html) for i, html in pages],
+                                  "page_id long, url string, html string")
+    web_archive.write_archive(table, str(tmp_path))
+    found = web_archive.read_captures(table, str(tmp_path)).collect()
+    expected = [(3, "same", None), (5, "same", 3), (5, "same", 3), (5, "only here", None), (5, "shared", None),
+                (9, "shared", 5), (None, "same", None)]
+    assert sorted((str(r.page_id), r.payload_digest, str(r.refers_to)) for r in found) == sorted(
+        (str(i), base64.b32encode(hashlib.sha1(body.encode()).digest()).decode(), str(first))
+        for i, body, first in expected)
+
+
 def test_small_payloads_are_stored_again(spark, tmp_path):
     table = spark.createDataFrame([(1, "http://a.example", "ab"), (2, "http://b.example", "ab")],
                                   "page_id long, url string, html string")
@@ -100,3 +114,9 @@ def test_pieces_cover_every_token_once(spark):
     for _, rows in pieces.sort_values("offset").groupby("sequence_id"):
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum()[:-1]]
         assert rows["length"].sum() <= packing.SEQUENCE_TOKENS
+
+
+def test_stray_end_tags_take_linear_time():
+    started = time.process_time()
+    assert html_text.visible_text("<b>" * 50_000 + "text" + "</i>" * 50_000) == "text"
+    assert time.process_time() - started < 5
