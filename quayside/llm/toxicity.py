@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,14 @@ def terms(text: str | None) -> list[int]:
     return list(map(xxh3_64_intdigest, words | stems))
 
 
+def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of each hash among sorted ``known`` ones, and which are there."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return at, known[at] == hashes
+
+
 def _sum_by_document(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum the rows of each document; documents without rows get zeros."""
     padded = np.concatenate([values, np.zeros_like(values[:1], shape=(1, *values.shape[1:]))])
@@ -66,13 +75,6 @@ class FactorizationMachine:
         self.hashes = hashes  # sorted; the other arrays have a row for each
         self.bias, self.linear, self.factors = bias, linear, factors
 
-    def rows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row of each hash in the model, and which hashes it knows."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
-
     def forward(self, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scores, and the vectors' sum for each document, which training reuses."""
         vectors = self.factors[rows]
@@ -83,7 +85,7 @@ class FactorizationMachine:
 
     def score(self, documents: list[list[int]]) -> np.ndarray:
         starts = np.cumsum([0] + [len(d) for d in documents])
-        rows, known = self.rows(np.fromiter((t for d in documents for t in d), np.uint64, starts[-1]))
+        rows, known = _find(self.hashes, np.fromiter(chain.from_iterable(documents), np.uint64, starts[-1]))
         starts = np.concatenate([[0], np.cumsum(known)])[starts]
         return self.forward(rows[known], starts)[0]
 
@@ -98,49 +100,52 @@ class FactorizationMachine:
             return cls(*(arrays[name] for name in arrays.files))
 
 
-def _telling(term: np.ndarray, document: np.ndarray, toxic: np.ndarray, terms: int) -> np.ndarray:
-    """Terms (0 to ``terms`` - 1) that go with the label, by the log-likelihood ratio test.
+def _telling(terms: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
+    """Terms that go with the label, sorted, by the log-likelihood ratio test.
 
+    ``labels`` has the label of each term's document, ``share`` is that of toxic documents.
     The threshold rises with the number of terms tested, so chance passes none.
     """
-    share = toxic.mean()
     if not 0 < share < 1:
-        return np.zeros(0, np.int64)
-    seen = np.bincount(term, minlength=terms)
-    with_label = np.bincount(term, toxic[document], terms)
-    ratio = np.zeros(terms)
+        return terms[:0]
+    tested, seen = np.unique(terms, return_counts=True)
+    toxic, counts = np.unique(terms[labels > 0], return_counts=True)
+    with_label = np.zeros(len(tested))
+    with_label[np.searchsorted(tested, toxic)] = counts
+    ratio = np.zeros(len(tested))
     for found, expected in ((with_label, seen * share), (seen - with_label, seen * (1 - share))):
         ratio += 2 * found * np.log(np.maximum(found, 1e-9) / np.maximum(expected, 1e-9))
-    return np.flatnonzero(ratio > 2 * np.log(max(1, (seen > 0).sum())) + 5)
+    return tested[ratio > 2 * np.log(max(1, len(tested))) + 5]
 
 
-def train(documents: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
-    """Fit a machine on term hashes (uint64) and labels (0 or 1) with AdaGrad."""
+def train(terms: np.ndarray, ends: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
+    """Fit a machine on labelled documents (0 or 1) with AdaGrad.
+
+    ``terms`` has the hashes (uint64) of all documents, one after the other; those of
+    document i lie between ``ends[i]`` and ``ends[i + 1]``.
+    """
     rate = (toxic.sum() + 0.5) / (len(toxic) + 2)  # below one half without documents
     random = np.random.default_rng(7)
-    hashes, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *documents]), return_inverse=True)
-    document = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    chosen = np.zeros(0, np.int64)
-    if len(documents):
-        chosen = _telling(term, document, toxic, len(hashes))
-        near = np.zeros(len(documents), bool)
-        near[document[np.isin(term, chosen)]] = True
+    document = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(ends))
+    chosen = terms[:0]
+    if len(toxic):
+        chosen = _telling(terms, toxic[document], toxic.mean())
+        near = np.zeros(len(toxic), bool)
+        near[document[_find(chosen, terms)[1]]] = True
         if near.any():
             inside = near[document]
-            renumbered = np.cumsum(near) - 1
-            chosen = np.union1d(chosen, _telling(term[inside], renumbered[document[inside]],
-                                                 toxic[near], len(hashes)))
+            chosen = np.union1d(chosen, _telling(terms[inside], toxic[document[inside]], toxic[near].mean()))
     model = FactorizationMachine(
-        hashes[chosen], np.float32(np.log(rate / (1 - rate))), np.zeros(len(chosen), np.float32),
+        chosen, np.float32(np.log(rate / (1 - rate))), np.zeros(len(chosen), np.float32),
         random.normal(0, 0.01, (len(chosen), FACTORS)).astype(np.float32))
     if not len(chosen):
         return model
-    known = np.isin(term, chosen)
-    row, ends = np.searchsorted(chosen, term[known]), np.zeros(len(documents) + 1, np.int64)
-    ends[1:] = np.cumsum(np.bincount(document[known], minlength=len(documents)))
+    row, known = _find(chosen, terms)
+    row, documents = row[known], len(toxic)
+    ends = np.concatenate([[0], np.cumsum(np.bincount(document[known], minlength=documents))])
     seen = [1e-3, np.full(len(chosen), 1e-3), np.full((len(chosen), FACTORS), 1e-3)]
     for _ in range(STEPS):
-        batch = random.integers(0, len(documents), BATCH)
+        batch = random.integers(0, documents, BATCH)
         size = ends[batch + 1] - ends[batch]
         starts = np.concatenate([[0], np.cumsum(size)])
         rows = row[np.repeat(ends[batch] - starts[:-1], size) + np.arange(starts[-1])]
@@ -168,8 +173,10 @@ def _training_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _fit(rows: pa.Table) -> bytes:
-    documents = [np.array(x, np.int64).view(np.uint64) for x in rows.column("terms").to_pylist()]
-    return train(documents, rows.column("toxic").to_numpy()).to_bytes()
+    toxic, terms = (rows.column(name).combine_chunks() for name in ("toxic", "terms"))
+    return train(terms.flatten().to_numpy().view(np.uint64),
+                 np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy())]).astype(np.int64),
+                 toxic.to_numpy()).to_bytes()
 
 
 def fit_model(docs: DataFrame, labels: DataFrame) -> bytes:
