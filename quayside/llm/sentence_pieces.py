@@ -9,8 +9,8 @@ compatible with the piece before it is taken at each position. Where none is lef
 the search goes back one piece and marks the position in a bit field, so that it
 is never tried again.
 
-No piece has a space after another character. Words are therefore encoded one
-by one, and those seen before are looked up.
+No piece goes on from one word to the next, or from letters to punctuation. Words are
+therefore encoded one by one, and those seen before are looked up.
 
 Defined results: a null or empty text has no pieces. Characters that no piece
 covers become bytes. Bytes that form no character are decoded as U+FFFD.
@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from operator import add
 
@@ -37,12 +37,30 @@ from quayside.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Pieces hold either Latin letters or other characters, and spaces only at their start.
+_LATIN = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
+_WORD = re.compile(f"{SPACE}*(?:[{_LATIN}]+|[^{_LATIN}{SPACE}]+)|{SPACE}+")
 # Words and pairs that a task remembers, and the longest word among them.
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
 
 
+class Remembered(dict):
+    """Results of a function by its argument, forgotten once there are too many."""
+
+    def __init__(self, find: Callable):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key):
+        found = self.find(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = found
+        return found
+
+
 class PieceEncoder:
     """Encodes as the merge-type model in the file ``path`` does; it must know all bytes."""
 
@@ -52,16 +70,19 @@ class PieceEncoder:
         self.byte_ids = [i for i in ids if self.model.is_byte(i)]
         self.ids = {self.model.id_to_piece(i): i for i in ids
                     if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))}
-        if len(self.byte_ids) != 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids):
+        if len(self.byte_ids) != 256 or not all(map(_WORD.fullmatch, self.ids)):
             raise ValueError(f"{path} has no piece for every byte, or pieces that span words")
         self.scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
+        # Some pieces are never reached by merging.
+        reached = {piece for piece in self.ids if self.merge(piece) == [piece]}
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self.merge(piece) == [piece]:  # some pieces are never reached by merging
-                self.automaton.add_word(piece, piece)
+        self.shorter: dict[str, str] = {}  # the next shorter piece that starts a piece
+        for piece in reached:
+            self.automaton.add_word(piece, (len(piece) - 1, piece))
+            starts = (piece[:size] for size in range(len(piece) - 1, 0, -1))
+            self.shorter[piece] = next((s for s in starts if s in reached), piece[:1] if piece[1:] else "")
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.pairs, self.words = Remembered(self.compatible), Remembered(self.encode_word)
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging: the best score first, then the leftmost pair."""
@@ -74,60 +95,46 @@ class PieceEncoder:
             at = min(joint)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def compatible(self, left: str, right: str) -> bool:
+    def compatible(self, pair: tuple[str, str]) -> bool:
         """Whether merging the joint text of two pieces leaves them as they are."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merge(left + right) == [left, right]
-        return known
+        return not pair[0] or self.merge("".join(pair)) == list(pair)
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word; a character without a piece stands for itself."""
-        untried: list[list[str]] = [[] for _ in word]  # pieces that start here, the longest last
-        for end, piece in self.automaton.iter(word):
-            untried[end + 1 - len(piece)].append(piece)
-        for at, pieces in enumerate(untried):
-            if not pieces or len(pieces[0]) > 1:
-                pieces.insert(0, word[at])
-        failed, taken, at = bytearray(len(word) // 8 + 1), [], 0
-        while at < len(word):
-            while untried[at]:
-                piece = untried[at].pop()
-                end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and (
-                        not taken or self.compatible(taken[-1], piece)):
-                    taken.append(piece)
-                    at = end
-                    break
-            else:
+        longest = list(word)  # piece that starts at each position
+        for end, (back, piece) in self.automaton.iter(word):
+            longest[end - back] = piece
+        pairs, shorter, size = self.pairs, self.shorter, len(word)
+        failed, taken, left, at = bytearray(size // 8 + 1), [], "", 0
+        piece = longest[0]
+        while True:
+            end = at + len(piece)
+            if pairs[left, piece] and not failed[end >> 3] >> (end & 7) & 1:
+                taken.append(piece)
+                if end == size:
+                    return taken
+                left, at, piece = piece, end, longest[end]
+                continue
+            piece = shorter.get(piece)
+            while not piece:  # nothing fits here, so the piece before was wrong
                 failed[at >> 3] |= 1 << (at & 7)
-                at -= len(taken.pop())
-        return taken
+                at -= len(taken[-1])
+                piece = shorter.get(taken.pop())
+                left = taken[-1] if taken else ""
 
-    def encode_word(self, word: str) -> list[int]:
-        ids: list[int] = []
+    def encode_word(self, word: str) -> bytes:
+        ids = array("i")
         for piece in self.split(word):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
-                ids += [self.byte_ids[byte] for byte in piece.encode()]
-        return ids
+                ids.extend(self.byte_ids[byte] for byte in piece.encode())
+        return ids.tobytes()
 
     def encode(self, text: str) -> array:
         """Ids of a whole text."""
-        found = array("i")
-        for word in _WORD.findall(self.model.normalize(text)):
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(word) <= REMEMBERED_LENGTH:
-                    if len(self.words) >= REMEMBERED:
-                        self.words.clear()
-                    self.words[word] = ids
-            found.extend(ids)
-        return found
+        words = _WORD.findall(self.model.normalize(text))
+        return array("i", b"".join(map(self.words.__getitem__, words)))
 
 
 @lru_cache(maxsize=2)
@@ -164,7 +171,9 @@ def decode(ids: str, model: str) -> Column:
     @F.arrow_udf("string")
     def texts(column: pa.Array) -> pa.Array:
         processor = load_encoder(model).model
-        return pa.array((processor.decode(row.as_py() or []) for row in column), pa.string())
+        values, ends = column.values.to_numpy(), column.offsets.to_numpy().tolist()
+        return pa.array((processor.decode(values[start:end].tolist())
+                         for start, end in zip(ends, ends[1:])), pa.string())
 
     return texts(ids)
 
