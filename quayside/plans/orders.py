@@ -83,7 +83,7 @@ SELECT order_id, seq, kind, outcome, status, total FROM walk
 ORDER_DECISIONS_STREAM_SQL = ORDER_DECISIONS_SQL.rstrip() + " WHERE seq = i\n"
 
 
-def _events_sql(decisions: str) -> str:
+def events_sql(decisions: str) -> str:
     return f"""
 WITH d AS ({decisions}),
 c AS (SELECT DISTINCT order_id, seq, quantity, product, price FROM order_commands)
@@ -98,7 +98,7 @@ WHERE d.outcome = 'accepted'
 """
 
 
-ORDER_EVENTS_SQL = _events_sql(ORDER_DECISIONS_SQL)
+ORDER_EVENTS_SQL = events_sql(ORDER_DECISIONS_SQL)
 
 
 def _replay_sql(events: str) -> str:
@@ -114,7 +114,7 @@ FROM e GROUP BY order_id
 
 
 ORDER_STATE_REPLAY_SQL = _replay_sql(ORDER_EVENTS_SQL)
-ORDER_PROCESSING_SQL = _replay_sql(_events_sql(ORDER_DECISIONS_STREAM_SQL))
+ORDER_PROCESSING_SQL = _replay_sql(events_sql(ORDER_DECISIONS_STREAM_SQL))
 
 ORDER_FEED_SQL = ORDER_EVENTS_SQL
 

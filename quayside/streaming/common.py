@@ -11,7 +11,8 @@ exactly-once output, while other streams can write to the same place.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,6 +33,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path`` that holds something."""
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+
 def batch_names(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
     """Names for the micro-batches of the stream that keeps its state at ``checkpoint``.
 
@@ -98,6 +105,28 @@ def start(stream: DataFrame, checkpoint: str,
     return writer.start()
 
 
+# Keyed state on the executors' disks instead of in their memory.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this, every small state partition reserves disk space in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started in the block keep their state on disk."""
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def run_available(stream: DataFrame, checkpoint: str, **kwargs) -> None:
     """Process everything available now, then stop."""
     query = start(stream, checkpoint, trigger={"availableNow": True}, **kwargs)

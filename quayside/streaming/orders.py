@@ -1,89 +1,128 @@
 """Deciding order commands as they arrive, and the order processing job.
 
 Commands of an order may arrive late or twice. Per order the stream keeps
-its status, total, the next expected ``seq`` and any commands that arrived
-ahead of a missing one; a command is decided only once every lower ``seq``
-of its order is in, and a repeat of a decided command is ignored. The state
+its status, total and the next expected ``seq``, and apart from these every command
+that arrived ahead of a missing one; a command is decided only once every lower
+``seq`` of its order is in, and a repeat of a decided command is ignored. The state
 lives in Spark's checkpointed state store, so it survives restarts, and
 submitted orders stay in state to keep rejecting later commands.
+
+If the checkpoint is lost, a new stream starts from the event journal. An order goes on
+after its last event: all commands up to there were decided, and those rejected
+since then meet the same state again, so they are rejected again.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from quayside import schemas
 from quayside.operators import orders as O
-from quayside.session import ship_package
+from quayside.session import materialize, ship_package
 from quayside.sources.keyed_table import KeyedTable
-from quayside.streaming.common import append_batch, batch_names, read_batches, run_available, start
-
-STATE_SCHEMA = "status string, total double, next_seq bigint, pending string"
-DECISION_ROW = T.StructType(schemas.ORDER_DECISION.fields + [
-    T.StructField("quantity", T.IntegerType()), T.StructField("product", T.StringType()),
-    T.StructField("price", T.DoubleType())])
+from quayside.streaming.common import (
+    append_batch,
+    batch_names,
+    has_entries,
+    read_batches,
+    run_available,
+    start,
+    state_on_disk,
+)
+
+ORDER_STATE = T.StructType([T.StructField("status", T.StringType()), T.StructField("total", T.DoubleType()),
+                            T.StructField("next_seq", T.LongType())])
+SEQ = T.StructType([T.StructField("seq", T.LongType())])
+WAITING = T.StructType([T.StructField("kind", T.StringType()), T.StructField("quantity", T.IntegerType()),
+                        T.StructField("product", T.StringType()), T.StructField("price", T.DoubleType())])
+DECISION_ROW = T.StructType(schemas.ORDER_DECISION.fields + WAITING.fields[1:])
 DECISION_COLUMNS = schemas.ORDER_DECISION.fieldNames()
 
 
-def _decider(budget: float):
-    out_cols = DECISION_ROW.fieldNames()
-
-    def decide(key, batches, state):
-        order_id = key[0]
-        if state.exists:
-            status, total, next_seq, pending_text = state.get
-        else:
-            status, total, next_seq, pending_text = O.NEW, 0.0, 1, "{}"
-        pending = json.loads(pending_text)
-        for pdf in batches:
-            for seq, kind, qty, product, price in zip(pdf["seq"], pdf["kind"], pdf["quantity"],
-                                                      pdf["product"], pdf["price"]):
-                seq = int(seq)
-                if seq < next_seq or str(seq) in pending:
-                    continue
-                pending[str(seq)] = [kind, None if O.is_missing(qty) else int(qty),
-                                     None if O.is_missing(product) else product,
-                                     None if O.is_missing(price) else float(price)]
-        rows = []
-        while str(next_seq) in pending:
-            kind, qty, product, price = pending.pop(str(next_seq))
-            outcome, status, total = O.decide_one(status, total, kind, qty, price, budget)
-            rows.append((order_id, next_seq, kind, outcome, status, total, qty, product, price))
+class OrderDecider(StatefulProcessor):
+    """Decides the commands of an order in the order of their ``seq``."""
+
+    def __init__(self, budget: float):
+        self.budget = budget
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.order = handle.getValueState("order", ORDER_STATE)
+        self.waiting = handle.getMapState("waiting", SEQ, WAITING)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        for row in initialState.itertuples():
+            self.order.update((row.status, float(row.total), int(row.next_seq)))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        status, total, next_seq = self.order.get() if self.order.exists() else (O.NEW, 0.0, 1)
+        arrived, decided = {}, []
+        for part in rows:
+            for seq, *command in zip(*(part[c] for c in ("seq", *WAITING.fieldNames()))):
+                if seq >= next_seq:
+                    kind, quantity, product, price = (None if O.is_missing(v) else v for v in command)
+                    arrived.setdefault(int(seq), (kind, None if quantity is None else int(quantity),
+                                                  product, None if price is None else float(price)))
+        while True:
+            if self.waiting.containsKey((next_seq,)):
+                command = tuple(self.waiting.getValue((next_seq,)))
+                self.waiting.removeKey((next_seq,))
+                arrived.pop(next_seq, None)
+            elif next_seq in arrived:
+                command = arrived.pop(next_seq)
+            else:
+                break
+            kind, quantity, _, price = command
+            outcome, status, total = O.decide_one(status, total, kind, quantity, price, self.budget)
+            decided.append((key[0], next_seq, kind, outcome, status, total, *command[1:]))
             next_seq += 1
-        state.update((status, total, next_seq, json.dumps(pending)))
-        out = pd.DataFrame(rows, columns=out_cols)
-        out["quantity"] = out["quantity"].astype("Int32")
-        yield out
+        for seq, command in arrived.items():
+            if not self.waiting.containsKey((seq,)):
+                self.waiting.updateValue((seq,), command)
+        self.order.update((status, total, next_seq))
+        result = pd.DataFrame(decided, columns=DECISION_ROW.fieldNames())
+        result["quantity"] = result["quantity"].astype("Int32")
+        yield result
 
-    return decide
+    def close(self) -> None:
+        pass
 
 
-def decide_stream(commands: DataFrame, budget: float = O.DEFAULT_BUDGET) -> DataFrame:
-    """Decisions (plus the item fields) for a stream of commands."""
+def decide_stream(commands: DataFrame, budget: float = O.DEFAULT_BUDGET,
+                  known: DataFrame | None = None) -> DataFrame:
+    """Decisions (plus the item fields) for a stream of commands.
+
+    A stream without a checkpoint starts with the order states ``known``
+    (order_id, status, total, next_seq), if given. Start it within ``state_on_disk``.
+    """
     ship_package(commands.sparkSession)
-    cmds = commands.select("order_id", "seq", "kind", "quantity", "product", "price")
-    return cmds.groupBy("order_id").applyInPandasWithState(
-        _decider(budget), DECISION_ROW, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    cmds = commands.select("order_id", "seq", *WAITING.fieldNames())
+    return cmds.groupBy("order_id").transformWithStateInPandas(
+        OrderDecider(budget), DECISION_ROW, "append", "none",
+        None if known is None else known.groupBy("order_id"))
 
 
 def decisions_job(commands: DataFrame, decisions_path: str, checkpoint: str,
                   budget: float = O.DEFAULT_BUDGET, trigger: dict | None = None):
     """Append every decision once per micro-batch."""
-    decided = decide_stream(commands, budget)
     name = batch_names(commands.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.select(*DECISION_COLUMNS), decisions_path, name(batch_id))
 
-    if trigger is None:
-        return run_available(decided, checkpoint, batch_fn=write)
-    return start(decided, checkpoint, batch_fn=write, trigger=trigger)
+    return _run(decide_stream(commands, budget), checkpoint, write, trigger)
+
+
+def _run(decided: DataFrame, checkpoint: str, write, trigger: dict | None):
+    with state_on_disk(decided.sparkSession):
+        if trigger is None:
+            return run_available(decided, checkpoint, batch_fn=write)
+        return start(decided, checkpoint, batch_fn=write, trigger=trigger)
 
 
 def journal_events(decided: DataFrame) -> DataFrame:
@@ -100,13 +139,21 @@ def processing_job(commands: DataFrame, decisions_path: str, journal_path: str,
                    checkpoint: str, budget: float = O.DEFAULT_BUDGET,
                    trigger: dict | None = None):
     """Decide commands, append decisions and journal events once per batch,
-    and keep the current state of every order that has events. A job that finds
-    no state table starts with the state that the journal tells."""
+    and keep the current state of every order that has events.
+
+    Whatever is lost comes back from the journal: a job that finds no state table
+    rebuilds it, and one without a checkpoint goes on with the orders as their events left
+    them, and may read all commands again.
+    """
     spark = commands.sparkSession
     table = KeyedTable(spark, state_path, schemas.ORDER_STATE, "order_id")
     if not table.exists():
         table.write(rebuild_state(spark, journal_path))
-    decided = decide_stream(commands, budget)
+    known = None
+    if not has_entries(spark, f"{checkpoint}/commits"):
+        journal = read_journal(spark, journal_path)
+        if not journal.isEmpty():
+            known = materialize(recovered_orders(journal), "recovered-orders")
     name = batch_names(commands.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -120,13 +167,18 @@ def processing_job(commands: DataFrame, decisions_path: str, journal_path: str,
         table.upsert(last, batch=name(batch_id))
         batch.unpersist()
 
-    if trigger is None:
-        return run_available(decided, checkpoint, batch_fn=write)
-    return start(decided, checkpoint, batch_fn=write, trigger=trigger)
+    return _run(decide_stream(commands, budget, known), checkpoint, write, trigger)
+
+
+def recovered_orders(journal: DataFrame) -> DataFrame:
+    """Order states to go on from, by their events: order_id, status, total and next_seq."""
+    last = journal.groupBy("order_id").agg((F.max("seq") + 1).alias("next_seq"))
+    return O.replay(journal).join(last, "order_id")
 
 
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path, schemas.ORDER_DECISION)
+    """Every decision once; after a lost checkpoint some rejections are decided again."""
+    return read_batches(spark, path, schemas.ORDER_DECISION).dropDuplicates(["order_id", "seq"])
 
 
 def read_journal(spark: SparkSession, path: str) -> DataFrame:

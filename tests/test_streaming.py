@@ -259,6 +259,33 @@ def test_order_state_is_recovered_from_the_journal(spark, tmp_path):
     assert after == [("a", "open", 12.0), ("b", "open", 20.0)]
 
 
+def test_orders_go_on_from_the_journal_after_a_lost_checkpoint(spark, tmp_path):
+    def run(attempt, commands):
+        source = str(tmp_path / f"commands-{attempt}")
+        rows = [(order, seq, kind, None, quantity, "tea", price, None)
+                for order, seq, kind, quantity, price in commands]
+        spark.createDataFrame(rows, schemas.ORDER_COMMAND).write.mode("append").parquet(source)
+        SO.processing_job(read_files_stream(spark, source, schemas.ORDER_COMMAND), str(tmp_path / "decisions"),
+                          str(tmp_path / "journal"), str(tmp_path / f"state-{attempt}"),
+                          str(tmp_path / f"checkpoint-{attempt}"), budget=20.0)
+        events = SO.read_journal(spark, str(tmp_path / "journal")).collect()
+        table = KeyedTable(spark, str(tmp_path / f"state-{attempt}"), schemas.ORDER_STATE, "order_id")
+        return sorted((r.order_id, r.seq) for r in events), sorted(tuple(r) for r in table.read().collect())
+
+    first = [("a", 1, "initialize", None, None), ("a", 2, "add", 5, 5.0), ("a", 3, "add", 3, 4.0),
+             ("a", 4, "add", 3, 3.0), ("b", 1, "initialize", None, None), ("c", 2, "add", 1, 1.0)]
+    assert run(1, first) == ([("a", 1), ("a", 3), ("b", 1)], [("a", "open", 12.0), ("b", "open", 0.0)])
+    # Checkpoint and state table are gone. An item of 8 fits; the rejected ones stay rejected.
+    events, state = run(2, [("a", 5, "add", 2, 4.0)] + first + [("c", 1, "initialize", None, None)])
+    assert events == [("a", 1), ("a", 3), ("a", 5), ("b", 1), ("c", 1), ("c", 2)]
+    assert state == [("a", "open", 20.0), ("b", "open", 0.0), ("c", "open", 1.0)]
+    assert run(2, [("b", 2, "add", 1, 2.0)])[1][1] == ("b", "open", 2.0)  # the new checkpoint is kept
+    again = run(3, first)
+    assert again[0] == sorted(events + [("b", 2)]) and again[1][0] == ("a", "open", 20.0)
+    outcomes = {(r.order_id, r.seq): r.outcome for r in SO.read_decisions(spark, str(tmp_path / "decisions")).collect()}
+    assert outcomes["a", 2] == outcomes["a", 4] == "over_budget" and len(outcomes) == 9
+
+
 def test_review_totals_follow_a_business_that_moves(spark, tmp_path):
     def path(name):
         return str(tmp_path / name)
