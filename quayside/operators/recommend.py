@@ -8,11 +8,12 @@ way out, so every result names businesses and users by their own ids.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.ids import dense_ids
 from quayside.operators.joins import join_dimension
+from quayside.operators.top_items import top_items
 
 # Model settings: implicit preferences from star ratings.
 RANK, REG_PARAM, ALPHA, MAX_ITER, SEED = 10, 0.01, 1.0, 5, 42
@@ -69,11 +70,8 @@ def recommend(model: ALSModel, users: DataFrame, n: int = 5) -> DataFrame:
     Users unknown to the model give no rows; already-rated items are not
     excluded. Scores are non-increasing with rank.
     """
-    recs = model.recommendForUserSubset(users.select("user").distinct(), n)
-    exploded = recs.select("user", F.posexplode("recommendations").alias("pos", "r"))
-    out = exploded.select("user", (F.col("pos") + 1).cast("int").alias("rank"),
-                          F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
-    return out.filter(~F.isnan("score"))
+    asked = model.userFactors.join(users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
+    return top_items(asked, model.itemFactors, n).drop("compared")
 
 
 def describe(recs: DataFrame, details: DataFrame) -> DataFrame:
@@ -82,12 +80,6 @@ def describe(recs: DataFrame, details: DataFrame) -> DataFrame:
             .select("user_id", "rank", "business_id", "score", "name", "address", "city"))
 
 
-def rerank(recs: DataFrame) -> DataFrame:
-    """Ranks 1..n by score within each user (ties by business id)."""
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("business_id"))
-    return recs.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def indexed_users(users: DataFrame, user_idx: DataFrame) -> DataFrame:
     """User name and join date keyed by the users' dense ids."""
     details = users.select("user_id", "name", "yelping_since").dropDuplicates(["user_id"])

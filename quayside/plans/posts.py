@@ -189,7 +189,7 @@ def dump_report(lines: DataFrame, output: str, month: str, tag: str | None = Non
     spark = lines.sparkSession
     if "line_no" not in lines.columns:  # a raw text dump carries no line numbers
         lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
-    parsed = O.parse_records(lines)
+    parsed = materialize(O.parse_records(lines), "parsed-lines")
     store = KeyedTable(spark, f"{output}/posts", schemas.TAGGED_POST, "postid")
     store.write(parsed.filter("accepted").select(
         "postid", "typeid", O.split_tags("raw_tags").alias("tags"), "creationdate"))
