@@ -7,7 +7,8 @@ not by the corpus: every task reduces its documents to such a factor, a second
 step combines the factors of many tasks, and only the few left are decomposed
 on the driver. Unlike AᵀA, R keeps very small singular values exact. Document coordinates U·S = A·V are then computed task by task with V
 shipped to the tasks, and search scores likewise with a per-task top-n before
-the final per-query ranking.
+the final per-query ranking. Larger vocabularies take another way to the same vectors,
+see ``sparse_svd``.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.sparse_svd import ROWS_TOGETHER, largest_singular, sparse_times
 from quayside.session import ship_package
 
 DEFAULT_K = 50
 RELATIVE_CUTOFF = 1e-9
+MAX_DENSE_TERMS = 2000
 # Largest number of queries scored in one pass; more are taken in chunks.
 QUERY_CHUNK = 10_000
 # Queries scored at a time within a task, which bounds its score matrix.
@@ -100,24 +104,30 @@ def decompose(r: np.ndarray, k: int = DEFAULT_K) -> tuple[np.ndarray, np.ndarray
         return np.zeros(0), np.zeros((r.shape[1], 0))
     _, s, vt = np.linalg.svd(r, full_matrices=False)
     kept = min(k, int((s >= RELATIVE_CUTOFF * s[0]).sum()))
-    v = vt[:kept].T
+    return s[:kept], signed(vt[:kept].T)
+
+
+def signed(v: np.ndarray) -> np.ndarray:
+    """Vectors (columns) with a positive largest-magnitude entry."""
     lead = np.take_along_axis(v, np.abs(v).argmax(axis=0)[None], axis=0)
-    return s[:kept], v * np.where(lead < 0, -1.0, 1.0)
+    return v * np.where(lead < 0, -1.0, 1.0)
 
 
 def project(rows: DataFrame, v: np.ndarray, doc_col: str = "review_id") -> DataFrame:
     """``doc_id, doc_col, values``: each document's U·S = A·V coordinates."""
-    n_terms, r = v.shape
+    shared = rows.sparkSession.sparkContext.broadcast(v)
 
     def apply(batches):
-        for pdf in batches:
-            coords = _dense_block(pdf, n_terms) @ v if len(pdf) else np.zeros((0, r))
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], doc_col: pdf[doc_col],
-                                "values": list(coords)})
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_TOGETHER):
+                part = batch.slice(start, ROWS_TOGETHER)
+                values = pa.array(list(sparse_times(part, shared.value)), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), part.column(doc_col),
+                                                  values], ["doc_id", doc_col, "values"])
 
-    schema = f"doc_id bigint, {doc_col} string, values array<double>"
     ship_package(rows.sparkSession)
-    return rows.mapInPandas(apply, schema)
+    return rows.select("doc_id", doc_col, "term_ids", "weights").mapInArrow(
+        apply, f"doc_id bigint, {doc_col} string, values array<double>")
 
 
 @dataclass
@@ -131,21 +141,29 @@ class LsaModel:
 
 
 def fit(spark: SparkSession, vocab: DataFrame, matrix: DataFrame, doc_ids: DataFrame,
-        k: int = DEFAULT_K, location: str | None = None) -> LsaModel:
-    """Fit LSA and, with a ``location``, save every part of the model there."""
+        k: int = DEFAULT_K, location: str | None = None,
+        max_dense_terms: int = MAX_DENSE_TERMS) -> LsaModel:
+    """Fit LSA and, with a ``location``, save every part of the model there.
+
+    Vocabularies of more than ``max_dense_terms`` are never laid out as dense rows.
+    """
     vocab_rows = vocab.orderBy("term_id").collect()  # at most the vocabulary size
     n_terms = len(vocab_rows)
     rows = document_rows(matrix, doc_ids)
     if location:
         rows.write.mode("overwrite").parquet(f"{location}/rows")
         rows = spark.read.parquet(f"{location}/rows")
-    s, v = decompose(triangular_factor(rows, n_terms), k)
+    if n_terms <= max_dense_terms:
+        s, v = decompose(triangular_factor(rows, n_terms), k)
+    else:
+        s, v = largest_singular(rows, n_terms, k)
+        v = signed(v)
     values = spark.createDataFrame(
         [(int(c), float(x)) for c, x in enumerate(s)], "concept int, singular_value double")
     terms = spark.createDataFrame(
-        [(int(t), vocab_rows[t]["term"], int(c), float(v[t, c]))
-         for t in range(n_terms) for c in range(v.shape[1])],
-        "term_id int, term string, concept int, weight double")
+        [(t, vocab_rows[t]["term"], v[t].tolist()) for t in range(n_terms)],
+        "term_id int, term string, weights array<double>").select(
+        "term_id", "term", F.posexplode("weights").alias("concept", "weight"))
     docs = project(rows, v)
     if location:
         for name, df in (("vocab", vocab), ("singular_values", values),
