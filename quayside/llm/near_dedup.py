@@ -7,7 +7,7 @@ bands give 256 tables, for an eighth of the hashing. Two documents are
 candidates if any left and any right band agree, which documents with a
 similarity of 0.75 miss with a probability of 0.0003, those with 0.85 with
 less than 0.000001. Candidates are confirmed on their full shingle sets.
-Where a bucket holds several components, sketches of 512 further MinHash values
+Where a bucket holds several components, sketches of 1024 further MinHash values
 rule out most pairs first: a pair must agree in at least ``MIN_AGREEING`` of them,
 which similar pairs miss with a probability of 0.00003.
 
@@ -40,8 +40,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 16       # in each of the two collections
 BAND_HASHES = 3  # MinHash values in a band
-SKETCH_VALUES = 512  # two bits each
-MIN_AGREEING = 380
+SKETCH_VALUES = 1024  # two bits each
+MIN_AGREEING = 781
 
 _RANDOM = np.random.default_rng(20240)
 _POSITION = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
