@@ -41,7 +41,7 @@ SPACE = "▁"  # stands for a space in pieces
 _LATIN = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
 _WORD = re.compile(f"{SPACE}*(?:[{_LATIN}]+|[^{_LATIN}{SPACE}]+)|{SPACE}+")
 # Words and pairs that a task remembers, and the longest word among them.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 REMEMBERED_LENGTH = 64
 
 
