@@ -16,11 +16,13 @@ BUSINESS_PAYLOAD = ["address", "city", "latitude", "longitude", "name", "postal_
 USER_PAYLOAD = ["average_stars", "fans", "name", "yelping_since"]
 
 
-def changelog_versions(messages: DataFrame, schema, key: str, payload: list[str]) -> DataFrame:
+def changelog_versions(messages: DataFrame, schema, key: str, payload: list[str],
+                       distinct: bool = True) -> DataFrame:
     """Versions from a changelog topic: one per distinct message, at its
     message time and offset; a null value is a delete. Values that do not
-    decode are left out (they belong to the topic's quarantine)."""
-    distinct = M.distinct_messages(messages).select(
+    decode are left out (they belong to the topic's quarantine). With
+    ``distinct`` off, messages delivered twice give equal versions."""
+    distinct = (M.distinct_messages(messages) if distinct else messages).select(
         M.text("key").alias("__key"), "offset", "timestamp", "value")
     tombstones = distinct.filter(F.col("value").isNull()).select(
         F.col("__key").alias(key), F.unix_micros("timestamp").alias("__vt"),
