@@ -9,6 +9,9 @@ Lines that fail are kept apart as rejects rather than dropped silently.
 
 from __future__ import annotations
 
+from math import gcd
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,21 +172,37 @@ def search_by_month(posts: DataFrame, month: str, n: int = 5) -> DataFrame:
                                    F.col("typeid")])
 
 
+def sliding_counts(rows: DataFrame, key: str, time_col: str, size: str, slide: str,
+                   watermark: str | None = None) -> DataFrame:
+    """Rows per ``key`` in each sliding window: ``window_start, window_end``, the key and ``n``.
+
+    Rows are counted once, in slices that lie wholly inside or outside of every window; only
+    the counts of slices are copied into windows. On a stream this chains two
+    aggregations, which takes a ``watermark`` and append mode. A stream without a
+    watermark copies each row into its windows instead.
+    """
+    if watermark:
+        rows = rows.withWatermark(time_col, watermark)
+    count = F.count(F.lit(1))
+    if rows.isStreaming and not watermark:
+        windows = F.window(time_col, size, slide)
+    else:
+        width = gcd(*(pd.Timedelta(span) // pd.Timedelta(microseconds=1) for span in (size, slide)))
+        rows = rows.groupBy(F.window(time_col, f"{width} microseconds").alias("slice"), key).agg(count.alias("n"))
+        windows, count = F.window(F.window_time("slice"), size, slide), F.sum("n")
+    return (rows.groupBy(windows.alias("w"), key).agg(count.alias("n"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n"))
+
+
 def sliding_tag_months(posts: DataFrame, tag: str, time_col: str = "arrived_at",
                        size: str = "60 seconds", slide: str = "10 seconds",
                        watermark: str | None = None) -> DataFrame:
     """Questions with ``tag`` per sliding arrival window and creation month.
 
     On a stream, windows stay open (and in state) for late rows unless a
-    ``watermark`` delay is given.
+    ``watermark`` delay is given; see :func:`sliding_counts`.
     """
-    if watermark:
-        posts = posts.withWatermark(time_col, watermark)
-    q = with_month(questions_with_tag(posts, tag))
-    w = F.window(time_col, size, slide)
-    return (q.groupBy(w.alias("w"), "month").agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "month", "n"))
+    return sliding_counts(with_month(questions_with_tag(posts, tag)), "month", time_col, size, slide, watermark)
 
 
 def trending_tags(posts: DataFrame, time_col: str = "arrived_at", size: str = "60 seconds",
@@ -191,16 +210,11 @@ def trending_tags(posts: DataFrame, time_col: str = "arrived_at", size: str = "6
                   watermark: str | None = None) -> DataFrame:
     """Tags seen at least ``at_least`` times within a sliding arrival window.
 
-    On a stream, late rows still count unless a ``watermark`` delay is given.
+    On a stream, late rows still count unless a ``watermark`` delay is given; see
+    :func:`sliding_counts`.
     """
-    if watermark:
-        posts = posts.withWatermark(time_col, watermark)
     tags = explode_tags(posts, keep=[time_col])
-    w = F.window(time_col, size, slide)
-    return (tags.groupBy(w.alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") >= at_least)
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "tag", "n"))
+    return sliding_counts(tags, "tag", time_col, size, slide, watermark).filter(F.col("n") >= at_least)
 
 
 def label_posts(titled: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -175,14 +175,13 @@ def review_totals_job(messages: DataFrame, businesses: DataFrame, users: DataFra
 
 def batch_counts_job(messages: DataFrame, schema, table_path: str, checkpoint: str,
                      trigger: dict | None = None):
-    """Decode a topic stream and record how many records each batch held."""
+    """Decode a topic stream and record how many records each batch held, in one job a batch."""
     name = batch_names(messages.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, _quarantine = decode_values(batch.filter(F.col("value").isNotNull()), schema)
-        n = rows.count()
-        append_batch(batch.sparkSession.createDataFrame([(batch_id, n)], BATCH_COUNT),
-                     table_path, name(batch_id))
+        counted = rows.agg(F.count(F.lit(1)).alias("n"))
+        append_batch(counted.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "n"), table_path, name(batch_id))
 
     return _run(messages, checkpoint, write, trigger)
 

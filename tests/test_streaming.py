@@ -123,6 +123,31 @@ def test_sliding_windows_stream_equals_batch(spark, tmp_path, sf_small):
     assert got == want and got
 
 
+def test_windows_with_a_watermark_equal_the_batch(spark, tmp_path):
+    from quayside.operators import posts as O
+    start = dt.datetime(2017, 6, 1)
+    seconds = [0, 1, 9, 14, 15, 29, 30, 31, 59, 61, 90]
+    rows = spark.createDataFrame([(["x", "y"][:1 + s % 2], start + dt.timedelta(seconds=s)) for s in seconds],
+                                 "tags array<string>, arrived_at timestamp")
+    rows.write.parquet(str(tmp_path / "src"))
+    # A slide that does not divide the size, so that slices are shorter than both.
+    windows = dict(size="25 seconds", slide="10 seconds", at_least=2)
+    SR.run_available(O.trending_tags(read_files_stream(spark, str(tmp_path / "src"), rows.schema),
+                                     watermark="5 seconds", **windows),
+                     str(tmp_path / "ck"), fmt="parquet", path=str(tmp_path / "out"))
+    want = {}
+    for s in seconds:
+        for w in range(-20, 100, 10):
+            if w <= s < w + 25:
+                for tag in ["x", "y"][:1 + s % 2]:
+                    want[w, tag] = want.get((w, tag), 0) + 1
+    want = {(start + dt.timedelta(seconds=w), tag, n) for (w, tag), n in want.items() if n >= 2}
+    got = {(r.window_start, r.tag, r.n) for r in O.trending_tags(rows, **windows).collect()}
+    closed = {(r.window_start, r.tag, r.n) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == want
+    assert closed == {r for r in want if r[0] + dt.timedelta(seconds=25) <= start + dt.timedelta(seconds=85)}
+
+
 def test_lookups_on_kept_tables(spark, tmp_path):
     from quayside.streaming import reviews as SR
     cities = SR.city_table(spark, str(tmp_path / "cities"), additive=True)
