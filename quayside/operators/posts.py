@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import (POST_DATE_PATTERN, contains_ci, month_bounds_ms,
                                         split_tags, to_epoch_ms, year_month)
+from quayside.operators.medians import exact_medians
+from quayside.session import materialize
 
 RECORD_MARK = "<row "
 # One element on the line, self-closing or with content of any kind. Attribute
@@ -24,10 +26,12 @@ RECORD_MARK = "<row "
 # line fails this test.
 ONE_ELEMENT = r"(?s)^\s*<row\s[^<]*(/>|[^</]>((?!<row\s|</row>).)*</row>)\s*\z"
 DECIMAL = r"^-?[0-9]+\z"
-ROW_ATTRIBUTES = "_Id STRING, _PostTypeId STRING, _CreationDate STRING, _Tags STRING, _Title STRING"
+ROW_ATTRIBUTES = ("_Id STRING, _PostTypeId STRING, _ParentId STRING, _CreationDate STRING, _Tags STRING, "
+                  "_Title STRING")
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 QUESTION, ANSWER = 1, 2
+HOUR_MS = 3_600_000
 TYPE_LABELS = {QUESTION: "Question", ANSWER: "Answer"}
 
 
@@ -39,7 +43,7 @@ def record_lines(lines: DataFrame, col: str = "value") -> DataFrame:
 def parse_records(lines: DataFrame, col: str = "value") -> DataFrame:
     """Record lines with their parsed fields and an ``accepted`` flag.
 
-    Adds ``postid``, ``typeid``, ``creationdate``, ``raw_tags``, ``raw_title``
+    Adds ``postid``, ``typeid``, ``parentid``, ``creationdate``, ``raw_tags``, ``raw_title``
     and ``accepted``; the input columns are kept.
     """
     attrs = F.from_xml(F.col(col), ROW_ATTRIBUTES, XML_OPTIONS)
@@ -52,6 +56,7 @@ def parse_records(lines: DataFrame, col: str = "value") -> DataFrame:
     out = (parsed
            .withColumn("postid", postid)
            .withColumn("typeid", typeid)
+           .withColumn("parentid", F.when(r["_ParentId"].rlike(DECIMAL), r["_ParentId"].try_cast("bigint")))
            .withColumn("creationdate", created)
            .withColumn("raw_tags", r["_Tags"])
            .withColumn("raw_title", r["_Title"])
@@ -127,6 +132,28 @@ def tag_month_counts(posts: DataFrame) -> DataFrame:
             .groupBy("tag", "month").agg(F.count(F.lit(1)).alias("n")))
 
 
+def answer_times(lines: DataFrame) -> DataFrame:
+    """Per tag and month of asking: questions, how many have an answer, and the exact
+    median of the milliseconds to the first one.
+
+    The last line of a post counts. A tag counts once in a question, and an answer
+    may be older than its question.
+    """
+    detail = F.struct("line_no", "typeid", "parentid", "creationdate", split_tags("raw_tags").alias("tags"))
+    posts = (parse_records(lines).filter("accepted").groupBy("postid").agg(F.max(detail).alias("post"))
+             .select("postid", "post.*"))
+    first = (posts.filter((F.col("typeid") == ANSWER) & F.col("parentid").isNotNull())
+             .groupBy(F.col("parentid").alias("postid")).agg(F.min("creationdate").alias("answered_at")))
+    questions = with_month(posts.filter(F.col("typeid") == QUESTION)).join(first, "postid", "left")
+    asked = (questions.select(F.explode(F.array_distinct("tags")).alias("tag"), "month",
+                              (F.col("answered_at") - F.col("creationdate")).alias("wait"))
+             .filter(F.col("tag") != ""))
+    asked = materialize(asked, "answer-times")
+    counts = asked.groupBy("tag", "month").agg(F.count(F.lit(1)).alias("questions"), F.count("wait").alias("answered"))
+    medians = exact_medians(asked, ["tag", "month"], "wait", HOUR_MS).withColumnRenamed("median", "median_wait")
+    return counts.join(medians, ["tag", "month"], "left")
+
+
 def explode_tags(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per tag occurrence; a post without tags gives none."""
     return posts.select(F.explode("tags").alias("tag"), *(keep or []))

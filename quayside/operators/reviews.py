@@ -9,7 +9,7 @@ streaming micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_dimension
@@ -134,6 +134,46 @@ def training_ratings(reviews: DataFrame, min_useful: int = 3,
             .select("user_id", "business_id", "stars"))
 
 
+def current_reviews(reviews: DataFrame) -> DataFrame:
+    """Each review once, as last edited: ``review_id, business_id, stars``."""
+    return (reviews.groupBy("review_id").agg(F.max(F.struct("arrived_at", "stars", "business_id")).alias("r"))
+            .select("review_id", "r.business_id", "r.stars"))
+
+
+def rating_audit(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Each business's stated stars and review count beside those of its current reviews."""
+    actual = current_reviews(reviews).groupBy("business_id").agg(
+        F.avg("stars").alias("actual_stars"), F.count(F.lit(1)).alias("actual_count"))
+    stated = businesses.dropDuplicates(["business_id"]).select(
+        "business_id", F.col("stars").alias("stated_stars"), F.col("review_count").alias("stated_count"))
+    return stated.join(actual, "business_id", "left").select(
+        "business_id", "stated_stars", "stated_count", "actual_stars",
+        F.coalesce("actual_count", F.lit(0)).alias("actual_count"))
+
+
+def friend_picks(reviews: DataFrame, businesses: DataFrame, users: DataFrame, n: int = 5) -> DataFrame:
+    """For each user, the ``n`` businesses that most friends rated and the user has not reviewed.
+
+    Ties go by the mean of the friends' stars, then by business id. Ratings are summed
+    per friend and business before they meet the friends, and only the first
+    ``n`` of a user leave each task.
+    """
+    friend = F.explode(F.array_distinct("friends")).alias("friend")
+    friends = (users.dropDuplicates(["user_id"]).select("user_id", friend)
+               .filter(F.col("friend") != F.col("user_id")))
+    rated = (training_ratings(reviews).filter(F.col("stars").isNotNull())
+             .groupBy(F.col("user_id").alias("friend"), "business_id")
+             .agg(F.sum("stars").alias("stars"), F.count(F.lit(1)).alias("ratings"))
+             .join(businesses.select("business_id").distinct(), "business_id", "left_semi"))
+    reviewed = reviews.select("user_id", "business_id").distinct()
+    candidates = (friends.join(rated, "friend").groupBy("user_id", "business_id")
+                  .agg(F.count(F.lit(1)).alias("friends"), (F.sum("stars") / F.sum("ratings")).alias("stars"))
+                  .join(reviewed, ["user_id", "business_id"], "left_anti"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("friends"), F.desc("stars"), "business_id")
+    return (candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+            .select("user_id", "rank", "business_id", "friends", "stars"))
+
+
 def recent_texts(reviews: DataFrame, after: str = "2016-07-01") -> DataFrame:
     """Review ids and texts dated after ``after`` (text comparison)."""
     return reviews.filter(F.col("date") > F.lit(after)).select("review_id", "text")

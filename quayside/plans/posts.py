@@ -207,6 +207,11 @@ def dump_report(lines: DataFrame, output: str, month: str, tag: str | None = Non
         timeline=timeline, busiest=O.busiest_month(timeline))
 
 
+def tag_answer_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many questions each tag got in each month, and how fast they were answered."""
+    return O.answer_times(inputs.post_lines(spark, folder))
+
+
 def post_dump_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
                      tag: str | None = None, output: str | None = None) -> DataFrame:
     """Whole batch job over a dump; returns the stored posts."""
@@ -321,3 +326,16 @@ SELECT 'Question' AS posttype, count(*) AS n FROM store WHERE posttype = 'Questi
 
 STREAM_TAGGED_POSTS_SQL = POSTS_BASE_SQL + "SELECT line_no, postid, typeid, tags, creationdate FROM posts"
 RUNNING_TAG_COUNTS_SQL = f"SELECT * FROM ({TAG_COUNTS_SQL}) WHERE n > 30"
+TAG_ANSWER_TIMES_SQL = POSTS_BASE_SQL + """
+, latest AS (
+  SELECT *, TRY_CAST(regexp_extract(value, '\\sParentId="(-?[0-9]+)"', 1) AS BIGINT) AS parentid
+  FROM posts JOIN (SELECT line_no, value FROM rec) USING (line_no)
+  QUALIFY row_number() OVER (PARTITION BY postid ORDER BY line_no DESC) = 1
+), waits AS (
+  SELECT list_distinct(q.tags) AS tags, q.month,
+    (SELECT min(a.creationdate) FROM latest a WHERE a.typeid = 2 AND a.parentid = q.postid) - q.creationdate AS wait
+  FROM latest q WHERE q.typeid = 1
+)
+SELECT tag, month, count(*) AS questions, count(wait) AS answered, CAST(median(wait) AS DOUBLE) AS median_wait
+FROM (SELECT unnest(tags) AS tag, month, wait FROM waits) WHERE tag <> '' GROUP BY tag, month
+"""

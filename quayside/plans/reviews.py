@@ -95,6 +95,17 @@ def enriched_reviews_asof(spark: SparkSession, folder: str) -> DataFrame:
     return D.enrich_asof(inputs.reviews(spark, folder), biz, usr)
 
 
+def business_rating_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated and actual stars and review counts of every business."""
+    return R.rating_audit(inputs.reviews(spark, folder), inputs.businesses(spark, folder))
+
+
+def friend_picks(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Businesses that a user's friends rated; it also serves users without ratings."""
+    return R.friend_picks(inputs.reviews(spark, folder), inputs.businesses(spark, folder),
+                          inputs.users(spark, folder), n)
+
+
 def training_ratings(spark: SparkSession, folder: str, min_useful: int = 3,
                      after: str = "2007-01-01") -> DataFrame:
     return R.training_ratings(inputs.reviews(spark, folder), min_useful, after)
@@ -219,3 +230,27 @@ ORDER BY arrived_at NULLS FIRST, review_id NULLS FIRST, business_id NULLS FIRST,
          type NULLS FIRST, useful NULLS FIRST, user_id NULLS FIRST
 LIMIT 10000
 """
+
+BUSINESS_RATING_AUDIT_SQL = """
+WITH latest AS (
+  SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY
+    arrived_at DESC NULLS LAST, stars DESC NULLS LAST, business_id DESC NULLS LAST) = 1)
+SELECT b.*, avg(l.stars) AS actual_stars, count(l.review_id) AS actual_count
+FROM (SELECT DISTINCT business_id, stars AS stated_stars, review_count AS stated_count FROM businesses) b
+LEFT JOIN latest l USING (business_id) GROUP BY ALL
+"""
+
+FRIEND_PICKS_SQL = """
+WITH friends AS (
+  SELECT DISTINCT user_id, friend FROM (SELECT user_id, unnest(friends) AS friend FROM reviewers) WHERE friend <> user_id
+), picks AS (
+  SELECT f.user_id, r.business_id, count(DISTINCT f.friend) AS friends, avg(r.stars) AS stars
+  FROM friends f JOIN reviews r ON r.user_id = f.friend
+  WHERE r.useful > 3 AND r.date > '2007-01-01' AND r.stars IS NOT NULL
+    AND r.business_id IN (SELECT business_id FROM businesses)
+    AND NOT EXISTS (SELECT 1 FROM reviews o WHERE o.user_id = f.user_id AND o.business_id = r.business_id)
+  GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY friends DESC, stars DESC, business_id) AS rank,
+  business_id, friends, stars
+FROM picks QUALIFY rank <= 5
+"""

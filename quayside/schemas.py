@@ -30,6 +30,9 @@ BUSINESS = _struct(
 BUSINESS_FIELDS = BUSINESS.fieldNames()
 BUSINESS_LIST_FIELDS = ("attributes", "categories", "hours")
 
+TIP = _struct(("business_id", S), ("date", S), ("likes", L), ("text", S), ("type", S), ("user_id", S))
+CHECKIN = _struct(("business_id", S), ("time", STR_ARRAY), ("type", S))
+
 # The eleven compliment counters of a user record, in field order.
 COMPLIMENTS = ("cool", "cute", "funny", "hot", "list", "more", "note", "photos", "plain",
                "profile", "writer")
