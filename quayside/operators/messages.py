@@ -166,3 +166,30 @@ def latest_entities(messages: DataFrame, schema: T.StructType, key_field: str) -
     rows, _quarantine = decode_values(newest, schema, keep=["__key", "offset", "timestamp"])
     cols = [F.col("__key").alias(f) if f == key_field else F.col(f) for f in schema.fieldNames()]
     return rows.select(*cols, "offset", "timestamp")
+
+
+def entity_changes(records: DataFrame, messages: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+    """What a changelog topic lacks to agree with ``records``, one row per differing key.
+
+    Returns the key, ``change`` ('new', 'deleted' or 'changed'), ``changed_columns`` and the
+    ``record`` to publish, null for a delete. Repeated records are copies. Lists that are
+    null and empty count as equal; a newest message that does not decode counts as no record.
+    """
+    columns = schema.fieldNames()
+    known = latest_entities(messages.filter(F.col("key").isNotNull()), schema, key)
+    both = (records.dropDuplicates([key]).select(key, F.struct(*columns).alias("record"))
+            .join(known.select(key, F.struct(*columns).alias("known")), key, "full"))
+
+    def differs(field: T.StructField) -> Column:
+        old, new = F.col(f"known.{field.name}"), F.col(f"record.{field.name}")
+        if isinstance(field.dataType, T.ArrayType):
+            old, new = (F.when(F.size(side) > 0, side) for side in (old, new))
+        return F.when(~old.eqNullSafe(new), F.lit(field.name))
+
+    named = F.array_compact(F.array(*[differs(schema[c]) for c in sorted(columns)]))
+    one_side = F.col("known").isNull() | F.col("record").isNull()
+    change = (F.when(F.col("known").isNull(), "new").when(F.col("record").isNull(), "deleted").otherwise("changed"))
+    return (both.select(key, change.alias("change"),
+                        F.when(one_side, F.array().cast("array<string>")).otherwise(named).alias("changed_columns"),
+                        "record")
+            .filter((F.col("change") != "changed") | (F.size("changed_columns") > 0)))

@@ -10,10 +10,11 @@ from pyspark.sql import types as T
 from quayside import schemas
 from quayside.operators import messages as M
 from quayside.plans import inputs
-from quayside.session import new_work_dir
+from quayside.session import materialize, new_work_dir
 from quayside.sources.topics import read_topic as read_topic_source
 from quayside.sources.topics import write_topic
 
+VISIT_COLUMNS = ["topic", "key", "business_id", "date", "likes", "text", "time", "type", "user_id"]
 EMPLOYEE_SCHEMAS = {1: schemas.EMPLOYEE_V1, 2: schemas.EMPLOYEE_V2}
 ENTITY_TOPICS = {"businesses": ("business_id", schemas.BUSINESS_FIELDS),
                  "reviews": ("business_id", schemas.REVIEW_FIELDS),
@@ -71,6 +72,33 @@ def publish_entities(spark: SparkSession, folder: str, target: str | None = None
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def publish_visits(tips: DataFrame, checkins: DataFrame, location: str) -> DataFrame:
+    """Publish tips and check-ins, keyed by business, to the topics 'tip' and 'checkin' at
+    ``location``. Returns all that the topics hold as typed rows, with ``topic`` and ``key``."""
+    kinds = {"tip": (tips, schemas.TIP), "checkin": (checkins, schemas.CHECKIN)}
+    read = []
+    for topic, (records, schema) in kinds.items():
+        write_topic(M.to_messages(records, "business_id", schema.fieldNames()), location, topic)
+        rows, _quarantine = M.decode_values(read_topic_source(records.sparkSession, location, topic), schema,
+                                            keep=["topic", "key"])
+        read.append(rows)
+    return read[0].unionByName(read[1], allowMissingColumns=True).select(*VISIT_COLUMNS)
+
+
+def business_topic_sync(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Publish what brings the business topic in line with the business records.
+
+    The messages are appended to topic 'businesses' at ``location``, by default a new
+    folder under the shared checkpoint folder. Returns a row for each of them.
+    """
+    changes = materialize(M.entity_changes(inputs.businesses(spark, folder), _topic(spark, folder, "businesses"),
+                                           schemas.BUSINESS, "business_id"), "business-changes")
+    value = F.when(F.col("record").isNotNull(), M.utf8(F.to_json("record")))
+    write_topic(changes.select(M.utf8("business_id").alias("key"), value.alias("value")),
+                location or new_work_dir(spark, "business-sync"), "businesses")
+    return changes.drop("record")
+
+
 def _topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return inputs.feed_messages(spark, folder).filter(F.col("topic") == topic)
 
@@ -180,3 +208,16 @@ FROM (SELECT *, try(json_transform(decode(value), '{_BIZ_SPEC}')) AS j
       FROM feed_messages WHERE topic = 'businesses' AND value IS NOT NULL)
 WHERE j IS NOT NULL
 """
+
+_LISTS_AS_NULL = ", ".join(f"CASE WHEN len({c}) > 0 THEN {c} END AS {c}" for c in schemas.BUSINESS_LIST_FIELDS)
+_DIFFERENCES = ", ".join(f"CASE WHEN d.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in sorted(schemas.BUSINESS_FIELDS))
+BUSINESS_TOPIC_SYNC_SQL = f"""
+WITH d AS (SELECT DISTINCT * REPLACE ({_LISTS_AS_NULL}) FROM businesses),
+t AS (SELECT * REPLACE ({_LISTS_AS_NULL}) FROM ({LATEST_BUSINESSES_SQL}) WHERE business_id IS NOT NULL)
+SELECT business_id,
+  CASE WHEN t.type IS NULL THEN 'new' WHEN d.type IS NULL THEN 'deleted' ELSE 'changed' END AS change,
+  CASE WHEN t.type IS NULL OR d.type IS NULL THEN [] ELSE
+    list_filter([{_DIFFERENCES}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM d FULL JOIN t USING (business_id)
+WHERE change <> 'changed' OR len(changed_columns) > 0
+"""

@@ -15,6 +15,7 @@ CASES = [
     (P.latest_users, P.LATEST_USERS_SQL),
     (P.decode_versioned_employees, P.DECODE_VERSIONED_EMPLOYEES_SQL),
     (P.read_topic, P.READ_TOPIC_SQL),
+    (P.business_topic_sync, P.BUSINESS_TOPIC_SYNC_SQL),
 ]
 
 
@@ -73,3 +74,25 @@ def test_employee_quarantine(spark):
     assert [r["firstName"] for r in out.collect()] == ["A"]
     assert sorted(r["reason"] for r in bad.collect()) == [
         "bad header", "bad header", "undecodable body", "unknown schema id"]
+
+
+def test_published_changes_leave_nothing_to_change(spark, odd_dir, tmp_path):
+    P.business_topic_sync(spark, odd_dir, str(tmp_path))
+    businesses = inputs.businesses(spark, odd_dir)
+    topic = inputs.feed_messages(spark, odd_dir).filter("topic = 'businesses'")
+    # The published messages come after those that the topic had before.
+    published = spark.read.parquet(str(tmp_path / "businesses")).select(*topic.columns)
+    later = published.withColumn("offset", F.col("offset") + 1_000_000)
+    assert later.count() > 0
+    assert M.entity_changes(businesses, topic.unionByName(later), schemas.BUSINESS, "business_id").count() == 0
+
+
+def test_tips_and_checkins_come_back_unchanged(spark, tmp_path):
+    tips = [("b", "2017-01-01", 2, "  two\nlines é ", "tip", "u"), ("b", None, None, "", "tip", None)]
+    checkins = [("b", ["Mon 9", None, "Fri 1"], "checkin"), ("c", [], "checkin"), ("c", [], "checkin")]
+    rows = P.publish_visits(spark.createDataFrame(tips, schemas.TIP),
+                            spark.createDataFrame(checkins, schemas.CHECKIN), str(tmp_path)).collect()
+    assert all(bytes(r.key).decode() == r.business_id for r in rows)
+    of_kind = {kind: sorted((tuple(r[f] for f in schema.fieldNames()) for r in rows if r.topic == kind), key=repr)
+               for kind, schema in (("tip", schemas.TIP), ("checkin", schemas.CHECKIN))}
+    assert of_kind == {"tip": sorted(tips, key=repr), "checkin": sorted(checkins, key=repr)}

@@ -27,6 +27,7 @@ CASES = [
     (P.lookup_posts, P.LOOKUP_POSTS_SQL),
     (P.search_titles, P.SEARCH_TITLES_SQL),
     (P.count_by_type, P.COUNT_BY_TYPE_SQL),
+    (P.tag_answer_times, P.TAG_ANSWER_TIMES_SQL),
 ]
 
 

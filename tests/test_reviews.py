@@ -13,6 +13,8 @@ CASES = [
     (P.stars_by_business_window, P.STARS_BY_BUSINESS_WINDOW_SQL),
     (P.training_ratings, P.TRAINING_RATINGS_SQL),
     (P.recent_review_texts, P.RECENT_REVIEW_TEXTS_SQL),
+    (P.business_rating_audit, P.BUSINESS_RATING_AUDIT_SQL),
+    (P.friend_picks, P.FRIEND_PICKS_SQL),
 ]
 
 
