@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_dimension
+from quayside.session import materialize
 
 REVIEW_COLUMNS = ["business_id", "date", "review_id", "stars", "text", "user_id"]
 BUSINESS_DETAIL_COLUMNS = ["address", "city", "latitude", "longitude", "business_name",
@@ -151,27 +152,64 @@ def rating_audit(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         F.coalesce("actual_count", F.lit(0)).alias("actual_count"))
 
 
-def friend_picks(reviews: DataFrame, businesses: DataFrame, users: DataFrame, n: int = 5) -> DataFrame:
+def friend_picks(reviews: DataFrame, businesses: DataFrame, users: DataFrame, n: int = 5,
+                 many_followers: int = 1000, many_rated: int = 20) -> DataFrame:
     """For each user, the ``n`` businesses that most friends rated and the user has not reviewed.
 
-    Ties go by the mean of the friends' stars, then by business id. Ratings are summed
-    per friend and business before they meet the friends, and only the first
-    ``n`` of a user leave each task.
+    Ties go by the mean of the friends' stars, then by business id.
+
+    Friends with many followers and many rated businesses are stars. Giving all they rated to every
+    follower would grow with the square of the input, so users who follow the same
+    stars share one ranked list of it. A user reads only the start of that list: ``n``
+    places more than there are businesses that the user reviewed or that other friends rated. The
+    latter are looked up in the list by their id.
     """
     friend = F.explode(F.array_distinct("friends")).alias("friend")
-    friends = (users.dropDuplicates(["user_id"]).select("user_id", friend)
-               .filter(F.col("friend") != F.col("user_id")))
-    rated = (training_ratings(reviews).filter(F.col("stars").isNotNull())
-             .groupBy(F.col("user_id").alias("friend"), "business_id")
-             .agg(F.sum("stars").alias("stars"), F.count(F.lit(1)).alias("ratings"))
-             .join(businesses.select("business_id").distinct(), "business_id", "left_semi"))
+    friends = materialize(users.dropDuplicates(["user_id"]).select("user_id", friend)
+                          .filter(F.col("friend") != F.col("user_id")), "friends")
+    rated = materialize(training_ratings(reviews).filter(F.col("stars").isNotNull())
+                        .groupBy(F.col("user_id").alias("friend"), "business_id")
+                        .agg(F.sum("stars").alias("stars"), F.count(F.lit(1)).alias("ratings"))
+                        .join(businesses.select("business_id").distinct(), "business_id", "left_semi"),
+                        "rated-by-friends")
     reviewed = reviews.select("user_id", "business_id").distinct()
-    candidates = (friends.join(rated, "friend").groupBy("user_id", "business_id")
-                  .agg(F.count(F.lit(1)).alias("friends"), (F.sum("stars") / F.sum("ratings")).alias("stars"))
-                  .join(reviewed, ["user_id", "business_id"], "left_anti"))
-    order = Window.partitionBy("user_id").orderBy(F.desc("friends"), F.desc("stars"), "business_id")
-    return (candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
-            .select("user_id", "rank", "business_id", "friends", "stars"))
+
+    def totals(pairs: DataFrame) -> DataFrame:
+        return pairs.join(rated, "friend").groupBy("user_id", "business_id").agg(
+            F.count(F.lit(1)).alias("friends"), F.sum("stars").alias("stars"), F.sum("ratings").alias("ratings"))
+
+    def frequent(rows: DataFrame, above: int) -> DataFrame:
+        return rows.groupBy("friend").count().filter(F.col("count") > above).select("friend")
+
+    stars = materialize(frequent(rated, many_rated).join(frequent(friends, many_followers), "friend"), "stars")
+    near = materialize(totals(friends.join(stars, "friend", "left_anti")), "near-picks")
+    followed = friends.join(stars, "friend", "left_semi")
+    followers = materialize(followed.groupBy("user_id").agg(F.sort_array(F.collect_set("friend")).alias("stars")),
+                            "followers")
+    # The list of those who follow the same stars goes by the smallest id among them.
+    lists = followers.groupBy("stars").agg(F.min("user_id").alias("list"))
+    readers = followers.join(lists, "stars").select("user_id", "list")
+    best = [F.desc("friends"), F.desc(F.col("stars") / F.col("ratings")), F.asc("business_id")]
+    listed = materialize(
+        totals(followed.join(lists.select(F.col("list").alias("user_id")), "user_id", "left_semi"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(*best)))
+        .withColumnRenamed("user_id", "list"), "picks-of-stars")
+
+    sums = ["friends", "stars", "ratings"]
+    known = near.join(readers, "user_id", "left").join(
+        listed.select("list", "business_id", *[F.col(c).alias(f"listed_{c}") for c in sums]),
+        ["list", "business_id"], "left").select(
+        "user_id", "business_id", *[(F.col(c) + F.coalesce(f"listed_{c}", F.lit(0))).alias(c) for c in sums])
+    passed = (near.select("user_id").unionByName(reviewed.select("user_id"))
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("passed")))
+    places = F.explode(F.sequence(F.lit(1), (F.coalesce("passed", F.lit(0)) + n).cast("int"))).alias("place")
+    others = (readers.join(passed, "user_id", "left").select("user_id", "list", places)
+              .join(listed, ["list", "place"]).select("user_id", "business_id", *sums)
+              .join(near, ["user_id", "business_id"], "left_anti"))
+    candidates = known.unionByName(others).join(reviewed, ["user_id", "business_id"], "left_anti")
+    return (candidates.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*best)))
+            .filter(F.col("rank") <= n)
+            .select("user_id", "rank", "business_id", "friends", (F.col("stars") / F.col("ratings")).alias("stars")))
 
 
 def recent_texts(reviews: DataFrame, after: str = "2016-07-01") -> DataFrame:
