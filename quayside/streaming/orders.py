@@ -36,9 +36,12 @@ from quayside.streaming.common import (
     state_on_disk,
 )
 
+# Groups of orders that share a state, the most tasks that can decide commands at once.
+BUCKETS = 256
+ORDER_KEY = T.StructType([T.StructField("order_id", T.StringType())])
 ORDER_STATE = T.StructType([T.StructField("status", T.StringType()), T.StructField("total", T.DoubleType()),
-                            T.StructField("next_seq", T.LongType())])
-SEQ = T.StructType([T.StructField("seq", T.LongType())])
+                            T.StructField("next_seq", T.LongType()), T.StructField("waiting", T.LongType())])
+COMMAND_KEY = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("seq", T.LongType())])
 WAITING = T.StructType([T.StructField("kind", T.StringType()), T.StructField("quantity", T.IntegerType()),
                         T.StructField("product", T.StringType()), T.StructField("price", T.DoubleType())])
 DECISION_ROW = T.StructType(schemas.ORDER_DECISION.fields + WAITING.fields[1:])
@@ -46,32 +49,47 @@ DECISION_COLUMNS = schemas.ORDER_DECISION.fieldNames()
 
 
 class OrderDecider(StatefulProcessor):
-    """Decides the commands of an order in the order of their ``seq``."""
+    """Decides the commands of each order in the order of their ``seq``.
+
+    It works on a bucket of orders at a time, as calls cost more than rows.
+    """
 
     def __init__(self, budget: float):
         self.budget = budget
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.order = handle.getValueState("order", ORDER_STATE)
-        self.waiting = handle.getMapState("waiting", SEQ, WAITING)
+        self.orders = handle.getMapState("orders", ORDER_KEY, ORDER_STATE)
+        self.waiting = handle.getMapState("waiting", COMMAND_KEY, WAITING)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         for row in initialState.itertuples():
-            self.order.update((row.status, float(row.total), int(row.next_seq)))
+            self.orders.updateValue((row.order_id,), (row.status, float(row.total), int(row.next_seq), 0))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        status, total, next_seq = self.order.get() if self.order.exists() else (O.NEW, 0.0, 1)
-        arrived, decided = {}, []
         for part in rows:
-            for seq, *command in zip(*(part[c] for c in ("seq", *WAITING.fieldNames()))):
-                if seq >= next_seq:
+            arrived: dict[str, dict[int, tuple]] = {}
+            for order_id, seq, *command in zip(*(part[c] for c in ("order_id", "seq", *WAITING.fieldNames()))):
+                if seq >= 1:
                     kind, quantity, product, price = (None if O.is_missing(v) else v for v in command)
-                    arrived.setdefault(int(seq), (kind, None if quantity is None else int(quantity),
-                                                  product, None if price is None else float(price)))
+                    arrived.setdefault(order_id, {}).setdefault(
+                        int(seq), (kind, None if quantity is None else int(quantity),
+                                   product, None if price is None else float(price)))
+            decided = [row for order_id, commands in arrived.items() for row in self._decide(order_id, commands)]
+            result = pd.DataFrame(decided, columns=DECISION_ROW.fieldNames())
+            result["quantity"] = result["quantity"].astype("Int32")
+            yield result
+
+    def _decide(self, order_id: str, arrived: dict[int, tuple]) -> list[tuple]:
+        """Decisions on the commands of an order that arrived, and on those that waited for them."""
+        before = tuple(self.orders.getValue((order_id,)) or (O.NEW, 0.0, 1, 0))
+        status, total, next_seq, waiting = before
+        decided = []
         while True:
-            if self.waiting.containsKey((next_seq,)):
-                command = tuple(self.waiting.getValue((next_seq,)))
-                self.waiting.removeKey((next_seq,))
+            command = self.waiting.getValue((order_id, next_seq)) if waiting else None
+            if command is not None:
+                command = tuple(command)
+                self.waiting.removeKey((order_id, next_seq))
+                waiting -= 1
                 arrived.pop(next_seq, None)
             elif next_seq in arrived:
                 command = arrived.pop(next_seq)
@@ -79,15 +97,15 @@ class OrderDecider(StatefulProcessor):
                 break
             kind, quantity, _, price = command
             outcome, status, total = O.decide_one(status, total, kind, quantity, price, self.budget)
-            decided.append((key[0], next_seq, kind, outcome, status, total, *command[1:]))
+            decided.append((order_id, next_seq, kind, outcome, status, total, *command[1:]))
             next_seq += 1
         for seq, command in arrived.items():
-            if not self.waiting.containsKey((seq,)):
-                self.waiting.updateValue((seq,), command)
-        self.order.update((status, total, next_seq))
-        result = pd.DataFrame(decided, columns=DECISION_ROW.fieldNames())
-        result["quantity"] = result["quantity"].astype("Int32")
-        yield result
+            if seq > next_seq and not (waiting and self.waiting.containsKey((order_id, seq))):
+                self.waiting.updateValue((order_id, seq), command)
+                waiting += 1
+        if (status, total, next_seq, waiting) != before:
+            self.orders.updateValue((order_id,), (status, total, next_seq, waiting))
+        return decided
 
     def close(self) -> None:
         pass
@@ -101,10 +119,11 @@ def decide_stream(commands: DataFrame, budget: float = O.DEFAULT_BUDGET,
     (order_id, status, total, next_seq), if given. Start it within ``state_on_disk``.
     """
     ship_package(commands.sparkSession)
-    cmds = commands.select("order_id", "seq", *WAITING.fieldNames())
-    return cmds.groupBy("order_id").transformWithStateInPandas(
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    cmds = commands.select(bucket, "order_id", "seq", *WAITING.fieldNames())
+    return cmds.groupBy("bucket").transformWithStateInPandas(
         OrderDecider(budget), DECISION_ROW, "append", "none",
-        None if known is None else known.groupBy("order_id"))
+        None if known is None else known.select(bucket, "*").groupBy("bucket"))
 
 
 def decisions_job(commands: DataFrame, decisions_path: str, checkpoint: str,

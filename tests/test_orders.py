@@ -81,3 +81,30 @@ def test_long_orders_fold_as_a_stream(spark, odd_dir):
     events = O.events(O.decide(cmds, 100.0), cmds)
     assert sorted(map(tuple, O.replay(events, max_fold=2).collect())) == \
         sorted(map(tuple, O.replay(events).collect()))
+
+
+class Kept(dict):
+    """Map state held in memory."""
+
+    getValue, containsKey, updateValue, removeKey = dict.get, dict.__contains__, dict.__setitem__, dict.pop
+
+
+def test_one_call_decides_the_commands_of_many_orders():
+    import pandas as pd
+    from quayside.streaming.orders import OrderDecider
+    decider = OrderDecider(100.0)
+    decider.orders, decider.waiting = Kept(), Kept()
+
+    def decide(*commands):
+        columns = ["order_id", "seq", "kind", "quantity", "product", "price"]
+        parts = decider.handleInputRows((0,), iter([pd.DataFrame(commands, columns=columns)]), None)
+        return [tuple(row) for part in parts for row in part[["order_id", "seq", "outcome", "total"]].values]
+
+    # Orders made up for the test: the second command of b waits for the first, c repeats one.
+    assert decide(("a", 1, "initialize", None, None, None), ("b", 2, "add", 2, "pot", 10.0),
+                  ("a", 2, "add", 1, "pot", 30.0), ("c", 1, "initialize", None, None, None),
+                  ("c", 1, "submit", None, None, None)) == [
+        ("a", 1, "accepted", 0.0), ("a", 2, "accepted", 30.0), ("c", 1, "accepted", 0.0)]
+    assert decide(("b", 2, "add", 9, "pot", 10.0), ("b", 1, "initialize", None, None, None),
+                  ("a", 2, "add", 1, "pot", 1.0)) == [("b", 1, "accepted", 0.0), ("b", 2, "accepted", 20.0)]
+    assert not decider.waiting and decider.orders[("b",)][1:] == (20.0, 3, 0)
