@@ -12,10 +12,12 @@ to a quiet review topic, it releases the reviews that wait.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,15 +32,17 @@ from quayside.streaming.common import append_batch, batch_names, run_available,
 
 FACT, CHANGE, CLOCK = 0, 1, 2
 BUCKETS = 256
+# Each part of the state costs a batch about a second of one core, however little it holds.
+STATE_PARTS = 48
 PARTS = 4
-BLOCK_ROWS = 1000
-KEY_STATE = T.StructType([T.StructField("key", T.StringType())])
-VERSION = T.StructType([T.StructField("time", T.LongType()), T.StructField("order", T.LongType()),
-                        T.StructField("detail", T.StringType())])
-VERSIONS_STATE = T.StructType([T.StructField("versions", T.ArrayType(VERSION))])
-FACT_STATE = T.StructType([T.StructField("time", T.LongType()), T.StructField("key", T.StringType()),
-                           T.StructField("fact", T.StringType())])
-TIMER_STATE = T.StructType([T.StructField("due", T.LongType())])
+SHELVES = 16
+BLOCK_ROWS = 5000
+VERSION = pa.schema({"key": pa.string(), "time": pa.int64(), "order": pa.int64(), "detail": pa.string()})
+WAITING = pa.schema({"time": pa.int64(), "key": pa.string(), "fact": pa.string()})
+NUMBER_STATE = T.StructType([T.StructField("number", T.LongType())])
+BLOCK_STATE = T.StructType([T.StructField("block", T.BinaryType())])
+QUEUE_STATE = T.StructType([T.StructField("blocks", T.ArrayType(T.StructType([
+    T.StructField("first", T.LongType()), T.StructField("number", T.LongType())])))])
 SEEN = "time long, fact string, detail string"
 REVIEW_JSON = T.StructType([f for f in schemas.REVIEW.fields if f.name in REVIEW_COLUMNS])
 
@@ -60,13 +64,30 @@ def in_force(versions: list[tuple], keep_from: int) -> list[tuple]:
     return kept
 
 
+def packed(rows: pd.DataFrame, schema: pa.Schema) -> bytes:
+    batch = pa.RecordBatch.from_pandas(rows, schema=schema, preserve_index=False).replace_schema_metadata()
+    block = pa.BufferOutputStream()
+    with pa.ipc.new_stream(block, batch.schema) as writer:
+        writer.write_batch(batch)
+    return block.getvalue().to_pybytes()
+
+
+def unpacked(block: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(block).read_pandas()
+
+
+def shelves(keys: pd.Series) -> np.ndarray:
+    return np.array([crc32(key.encode()) % SHELVES for key in keys], dtype=int)
+
+
 class VersionLookup(StatefulProcessor):
     """Gives each fact the detail of its key's version in force at the fact's time.
 
-    It works on a bucket of keys at a time, as calls cost more than rows. Facts
-    without a version, or whose version is a delete, are dropped. Versions replaced more
-    than ``history_ms`` before the stream's clock are forgotten: a fact that
-    comes later than that sees the oldest version left.
+    It works on a bucket of keys at a time, and its state holds blocks of many rows, as
+    calls cost more than rows: the versions lie on shelves of keys, the waiting facts
+    in numbered blocks. Facts without a version, or whose version is a delete, are
+    dropped. Versions replaced more than ``history_ms`` before the stream's clock are
+    forgotten: a fact that comes later than that sees the oldest version left.
     """
 
     def __init__(self, history_ms: int):
@@ -74,73 +95,81 @@ class VersionLookup(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.versions = handle.getMapState("versions", KEY_STATE, VERSIONS_STATE)
-        self.waiting = handle.getListState("waiting", FACT_STATE)
-        self.timer = handle.getValueState("timer", TIMER_STATE)
-
-    def _known(self, key: str) -> list[tuple]:
-        stored = self.versions.getValue((key,))
-        return [] if stored is None else [tuple(v) for v in stored[0]]
+        self.versions = handle.getMapState("versions", NUMBER_STATE, BLOCK_STATE)
+        self.waiting = handle.getMapState("waiting", NUMBER_STATE, BLOCK_STATE)
+        self.queue = handle.getValueState("queue", QUEUE_STATE)
+
+    def _shelve(self, new: pd.DataFrame, keep_from: int) -> None:
+        for shelf, rows in new.groupby(shelves(new["key"])):
+            changed, stored = rows["key"], self.versions.getValue((shelf,))
+            if stored is not None:
+                rows = pd.concat([unpacked(stored[0]), rows])
+            several = rows["key"].isin(changed) & rows["key"].duplicated(keep=False)
+            kept = [(key, *version) for key, of_key in rows[several].groupby("key")
+                    for version in in_force(list(zip(of_key["time"], of_key["order"], of_key["detail"])), keep_from)]
+            if kept:
+                rows = pd.concat([rows[~several], pd.DataFrame(kept, columns=VERSION.names)])
+            self.versions.updateValue((shelf,), (packed(rows, VERSION),))
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        for row in initialState.itertuples():
-            self.versions.updateValue((row.key,), ([(int(row.time), int(row.order), row.detail)],))
+        self._shelve(initialState[VERSION.names], -1)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         keep_from = (timerValues.getCurrentWatermarkInMs() - self.history_ms) * 1000
-        due = None
+        before = self._queued()
+        queue = list(before)
         for part in rows:
             facts = part[part["kind"] == FACT]
-            if len(facts):
-                self.waiting.appendList(list(zip(facts["time"].tolist(), facts["key"], facts["fact"])))
-                first = int(facts["time"].min()) // 1000
-                due = first if due is None else min(due, first)
-            for changed, new in part[part["kind"] == CHANGE].groupby("key"):
-                details = (None if pd.isna(d) else d for d in new["detail"])
-                changes = list(zip(new["time"].tolist(), new["order"].tolist(), details))
-                self.versions.updateValue((changed,), (in_force(self._known(changed) + changes, keep_from),))
-        if due is not None:
-            self._wake(due)
+            for at in range(0, len(facts), BLOCK_ROWS):
+                block = facts.iloc[at:at + BLOCK_ROWS]
+                number = queue[-1][1] + 1 if queue else 0
+                self.waiting.updateValue((number,), (packed(block, WAITING),))
+                queue.append((int(block["time"].min()), number))
+            changes = part[part["kind"] == CHANGE]
+            if len(changes):
+                self._shelve(changes[VERSION.names], keep_from)
+        if len(queue) > len(before):
+            if before:
+                self.handle.deleteTimer(min(before)[0] // 1000)
+            self._keep(queue)
         return iter(())
 
-    def _wake(self, due: int) -> None:
+    def _queued(self) -> list[tuple[int, int]]:
+        """The first time and the number of each block of waiting facts, by number."""
+        return [tuple(block) for block in self.queue.get()[0]] if self.queue.exists() else []
+
+    def _keep(self, queue: list[tuple[int, int]]) -> None:
         """Keep one timer for each bucket, at the time of its first waiting fact."""
-        if self.timer.exists():
-            current = self.timer.get()[0]
-            if current <= due:
-                return
-            self.handle.deleteTimer(current)
-        self.handle.registerTimer(due)
-        self.timer.update((due,))
+        self.queue.update((queue,))
+        self.handle.registerTimer(min(queue)[0] // 1000)
+
+    def _seen(self, facts: pd.DataFrame) -> pd.DataFrame:
+        stored = [self.versions.getValue((shelf,)) for shelf in np.unique(shelves(facts["key"])).tolist()]
+        versions = pd.concat([VERSION.empty_table().to_pandas(), *(unpacked(s[0]) for s in stored if s is not None)])
+        versions = versions[versions["key"].isin(facts["key"])].astype({"time": "int64"})
+        found = pd.merge_asof(facts.sort_values("time"), versions.sort_values("time"), on="time", by="key")
+        return found.loc[found["detail"].notna(), ["time", "fact", "detail"]]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        clock = timerValues.getCurrentWatermarkInMs()
-        known: dict[str, tuple[list, list]] = {}
-        early, seen = [], []
-        for time, of_key, fact in self.waiting.get():
-            if time // 1000 > clock:
-                early.append((time, of_key, fact))
-                continue
-            if of_key not in known:
-                if len(known) >= BLOCK_ROWS:
-                    known.clear()
-                versions = self._known(of_key)
-                known[of_key] = [v[0] for v in versions], versions
-            times, versions = known[of_key]
-            at = bisect_right(times, time)
-            if at and versions[at - 1][2] is not None:
-                seen.append((time, fact, versions[at - 1][2]))
-            if len(seen) >= BLOCK_ROWS:
-                yield pd.DataFrame(seen, columns=["time", "fact", "detail"])
-                seen = []
-        self.timer.clear()
-        if early:
-            self.waiting.put(early)
-            self._wake(min(fact[0] for fact in early) // 1000)
+        end = (timerValues.getCurrentWatermarkInMs() + 1) * 1000
+        left = []
+        for first, number in self._queued():
+            if first < end:
+                facts = unpacked(self.waiting.getValue((number,))[0])
+                early = facts[facts["time"] >= end]
+                seen = self._seen(facts[facts["time"] < end])
+                if len(seen):
+                    yield seen
+                if early.empty:
+                    self.waiting.removeKey((number,))
+                    continue
+                self.waiting.updateValue((number,), (packed(early, WAITING),))
+                first = int(early["time"].min())
+            left.append((first, number))
+        if left:
+            self._keep(left)
         else:
-            self.waiting.clear()
-        if seen:
-            yield pd.DataFrame(seen, columns=["time", "fact", "detail"])
+            self.queue.clear()
 
     def close(self) -> None:
         pass
@@ -228,15 +257,19 @@ def _detail_type(schema: T.StructType, payload: list[str]) -> T.StructType:
 
 def enrichment_job(reviews: DataFrame, business_changes: DataFrame, user_changes: DataFrame,
                    businesses: DataFrame, users: DataFrame, path: str, checkpoint: str,
-                   wait: str = "10 minutes", buckets: int = BUCKETS, trigger: dict | None = None):
-    """Append the enriched reviews of :func:`enrich_stream` to ``path``, once per micro-batch."""
+                   wait: str = "10 minutes", buckets: int = BUCKETS, trigger: dict | None = None,
+                   state_parts: int = STATE_PARTS):
+    """Append the enriched reviews of :func:`enrich_stream` to ``path``, once per micro-batch.
+
+    Up to ``state_parts`` tasks share the work on the state; a checkpoint keeps their number.
+    """
     enriched = enrich_stream(reviews, business_changes, user_changes, businesses, users, wait, buckets=buckets)
     name = batch_names(reviews.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, path, name(batch_id))
 
-    with state_on_disk(reviews.sparkSession):
+    with state_on_disk(reviews.sparkSession, state_parts):
         if trigger is None:
             return run_available(enriched, checkpoint, batch_fn=write)
         return start(enriched, checkpoint, batch_fn=write, trigger=trigger)

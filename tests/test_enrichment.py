@@ -2,10 +2,13 @@
 
 import datetime as dt
 import json
+from types import SimpleNamespace
+
+import pandas as pd
 
 from quayside import schemas
 from quayside.streaming.common import read_files_stream
-from quayside.streaming.enrichment import enrichment_job, in_force
+from quayside.streaming.enrichment import CHANGE, FACT, VersionLookup, enrichment_job, in_force
 
 
 def test_versions_that_no_time_sees_are_left_out():
@@ -16,6 +19,58 @@ def test_versions_that_no_time_sees_are_left_out():
     assert in_force([first, second, third], keep_from=15) == [(0, 2, "b"), third]
 
 
+class CountedState:
+    """Stands in for the stored state of one bucket and counts the calls to it."""
+
+    def __init__(self):
+        self.calls, self.timers = 0, set()
+
+    def getMapState(self, *args):
+        stored = {}
+        return SimpleNamespace(getValue=self._counted(stored.get), updateValue=self._counted(stored.__setitem__),
+                               removeKey=self._counted(stored.pop))
+
+    def getValueState(self, *args):
+        stored = []
+        return SimpleNamespace(exists=self._counted(lambda: bool(stored)), get=self._counted(lambda: stored[-1]),
+                               update=self._counted(stored.append), clear=self._counted(stored.clear))
+
+    def _counted(self, call):
+        def counted(*args):
+            self.calls += 1
+            return call(*args)
+        return counted
+
+    def registerTimer(self, due):
+        self.timers.add(due)
+
+    def deleteTimer(self, due):
+        self.timers.remove(due)
+
+
+def test_calls_to_the_state_do_not_grow_with_each_row():
+    def at(clock):
+        return SimpleNamespace(getCurrentWatermarkInMs=lambda: clock)
+
+    keys = [f"k{n}" for n in range(4000)]
+    first = pd.DataFrame({"key": keys, "time": -1, "order": -1, "detail": "old"})
+    changes = pd.DataFrame({"kind": CHANGE, "key": keys[:3000], "time": 5_000_000, "order": 1, "fact": None,
+                            "detail": ["new"] * 2000 + [None] * 1000})
+    facts = pd.DataFrame([(FACT, key, time, 0, f"{key} {time}", None) for key in keys for time in (1_000_000, 9_000_000)],
+                         columns=["kind", "key", "time", "order", "fact", "detail"])
+    state = CountedState()
+    lookup = VersionLookup(history_ms=60_000)
+    lookup.init(state)
+    lookup.handleInitialState((0,), first, at(0))
+    lookup.handleInputRows((0,), iter([pd.concat([facts, changes])]), at(0))
+    assert state.timers == {1000}
+    early, late = (pd.concat(lookup.handleExpiredTimer((0,), at(clock), None)) for clock in (5000, 9000))
+    assert dict(zip(early["fact"], early["detail"])) == {f"{key} 1000000": "old" for key in keys}
+    assert dict(zip(late["fact"], late["detail"])) == {
+        f"{key} 9000000": "new" if n < 2000 else "old" for n, key in enumerate(keys) if not 2000 <= n < 3000}
+    assert len(early) == 4000 and len(late) == 3000 and state.calls < 400
+
+
 def test_reviews_wait_for_late_changes(spark, tmp_path):
     def at(minute):
         return dt.datetime(2017, 6, 1, 12) + dt.timedelta(minutes=minute)
